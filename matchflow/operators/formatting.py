@@ -90,10 +90,20 @@ def format_seasons(docs: DataFrame) -> DataFrame:
 
 def format_matches(docs: DataFrame) -> DataFrame:
     """One row per non-null match element of each page; the competition id comes from
-    the page envelope, and the five score pairs stay whole structs."""
+    the page envelope, and the five score pairs stay whole structs.
+
+    Besides the formatted columns it carries ``fetched_at``, ``response_id``,
+    ``competitionType``, ``lastUpdated`` and ``referees`` for the jobs that need them;
+    unused ones are pruned by the optimizer.
+    """
     m = F.col("m")
-    return _elements(docs, "matches", "m", "snapshot_date").select(
+    return _elements(docs, "matches", "m", "snapshot_date", "fetched_at", "response_id").select(
         "snapshot_date",
+        "fetched_at",
+        "response_id",
+        F.col("doc.competition.type").alias("competitionType"),
+        m["lastUpdated"].alias("lastUpdated"),
+        m["referees"].alias("referees"),
         m["id"].alias("matchId"),
         F.col("doc.competition.id").alias("competitionId"),
         m["homeTeam"]["id"].alias("homeTeamId"),
@@ -118,6 +128,6 @@ def format_teams(docs: DataFrame) -> DataFrame:
     """One row per non-null team of each listing page, ten attributes; ``venue`` is read
     from ``venue``."""
     t = F.col("t")
-    return _elements(docs, "teams", "t", "snapshot_date").select(
-        "snapshot_date", *[t[c].alias(c) for c in TEAM_COLUMNS]
+    return _elements(docs, "teams", "t", "snapshot_date", "fetched_at", "response_id").select(
+        "snapshot_date", "fetched_at", "response_id", *[t[c].alias(c) for c in TEAM_COLUMNS]
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.dates import parse_run_date
+from matchflow.operators import quality, results
 from matchflow.operators.formatting import COMPETITION_COLUMNS, MATCH_COLUMNS, SEASON_COLUMNS, TEAM_COLUMNS
 from matchflow.operators.summary import ENRICHED_COLUMNS, SUMMARY_COLUMNS
 from matchflow.plans import formatted as fmt
@@ -67,3 +68,69 @@ def preview(spark: SparkSession, source_dir: str, run_date=None, rows: int = 20)
         .limit(rows)
         .select("matchId", "competitionId", "status", "date")
     )
+
+
+def _finished(spark, source_dir, run_date):
+    d = _run_date(spark, source_dir, run_date)
+    return results.finished_matches(fmt.formatted_matches(spark, source_dir, d))
+
+
+def league_table(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Standings per competition and group from a date's finished matches."""
+    return results.league_table(_finished(spark, source_dir, run_date)).drop("snapshot_date")
+
+
+def team_form(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Each team's last five finished results as of a date, newest first."""
+    return results.team_form(_finished(spark, source_dir, run_date)).drop("snapshot_date")
+
+
+def head_to_head(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Every pair of teams that met in a date's finished matches."""
+    return results.head_to_head(_finished(spark, source_dir, run_date)).drop("snapshot_date")
+
+
+def goals_rollup(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Finished matches and goals by competition and matchday, with subtotals and total."""
+    return results.goals_rollup(_finished(spark, source_dir, run_date)).drop("snapshot_date")
+
+
+def status_cube(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """A date's match elements over every combination of competition type and status."""
+    d = _run_date(spark, source_dir, run_date)
+    return results.status_cube(fmt.formatted_matches(spark, source_dir, d)).drop("snapshot_date")
+
+
+def home_advantage(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Home wins, draws, away wins and mean goals per side, per competition."""
+    return results.home_advantage(_finished(spark, source_dir, run_date)).drop("snapshot_date")
+
+
+def top_scoring_matches(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """The three highest-scoring finished matches of each competition."""
+    return results.top_scoring_matches(_finished(spark, source_dir, run_date)).drop("snapshot_date")
+
+
+def upcoming_fixtures(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Each team's next three scheduled matches as seen on a date."""
+    d = _run_date(spark, source_dir, run_date)
+    return results.upcoming_fixtures(fmt.formatted_matches(spark, source_dir, d)).drop("snapshot_date")
+
+
+def title_counts(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Titles per team and competition from a date's season history."""
+    d = _run_date(spark, source_dir, run_date, "competition")
+    return results.title_counts(fmt.formatted_seasons(spark, source_dir, d)).drop("snapshot_date")
+
+
+def orphan_references(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Matches of a date whose home or away team is missing from that date's team listing."""
+    d = _run_date(spark, source_dir, run_date)
+    return quality.orphan_references(fmt.formatted_matches(spark, source_dir, d),
+                                     fmt.formatted_teams(spark, source_dir, d)).drop("snapshot_date")
+
+
+def score_consistency_check(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Rule violations among a date's finished match scores."""
+    d = _run_date(spark, source_dir, run_date)
+    return quality.score_violations(fmt.formatted_matches(spark, source_dir, d)).drop("snapshot_date")

@@ -181,6 +181,171 @@ ORDER BY matchId ASC NULLS LAST, competitionId ASC NULLS LAST, status ASC NULLS
 LIMIT 20
 """
 
+# Finished matches of the default date: one per matchId.
+FINISHED_OF_DAY = f"""(
+  SELECT * EXCLUDE (k), scoreFullTime.home AS home_goals, scoreFullTime.away AS away_goals FROM (
+    SELECT *, row_number() OVER (PARTITION BY matchId ORDER BY fetched_at DESC, response_id DESC) AS k
+    FROM {MATCHES_OF_DAY}
+    WHERE status IN ('FINISHED', 'AWARDED') AND scoreFullTime.home IS NOT NULL AND scoreFullTime.away IS NOT NULL
+  ) WHERE k = 1
+)"""
+
+TEAM_RESULTS_OF_DAY = f"""(
+  SELECT matchId, competitionId, "group", date, teamId, opponentId, home, goals_for, goals_against,
+         CASE WHEN goals_for > goals_against THEN 'W' WHEN goals_for = goals_against THEN 'D' ELSE 'L' END AS result
+  FROM (
+    SELECT matchId, competitionId, "group", date, homeTeamId AS teamId, awayTeamId AS opponentId, true AS home,
+           home_goals AS goals_for, away_goals AS goals_against FROM {FINISHED_OF_DAY}
+    UNION ALL
+    SELECT matchId, competitionId, "group", date, awayTeamId, homeTeamId, false, away_goals, home_goals
+    FROM {FINISHED_OF_DAY}
+  ) WHERE teamId IS NOT NULL
+)"""
+
+LEAGUE_TABLE = f"""
+WITH t AS (
+  SELECT competitionId, "group", teamId, count(*) AS played,
+         count(*) FILTER (WHERE result = 'W') AS won, count(*) FILTER (WHERE result = 'D') AS drawn,
+         count(*) FILTER (WHERE result = 'L') AS lost,
+         CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against
+  FROM {TEAM_RESULTS_OF_DAY} GROUP BY ALL
+)
+SELECT competitionId, "group", teamId,
+       CAST(row_number() OVER (PARTITION BY competitionId, "group"
+                               ORDER BY won * 3 + drawn DESC, goals_for - goals_against DESC, goals_for DESC,
+                                        teamId ASC) AS INTEGER) AS position,
+       played, won, drawn, lost, goals_for, goals_against, goals_for - goals_against AS goal_difference,
+       won * 3 + drawn AS points
+FROM t
+"""
+
+TEAM_FORM = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY teamId ORDER BY date DESC, matchId DESC) AS n
+  FROM {TEAM_RESULTS_OF_DAY}
+)
+SELECT teamId, CAST(count(*) AS INTEGER) AS matches, string_agg(result, '' ORDER BY n) AS form,
+       CAST(sum(CASE result WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END) AS INTEGER) AS points
+FROM r WHERE n <= 5 GROUP BY teamId
+"""
+
+HEAD_TO_HEAD = f"""
+WITH p AS (
+  SELECT least(homeTeamId, awayTeamId) AS team_a, greatest(homeTeamId, awayTeamId) AS team_b,
+         CASE WHEN homeTeamId < awayTeamId THEN home_goals ELSE away_goals END AS ga,
+         CASE WHEN homeTeamId < awayTeamId THEN away_goals ELSE home_goals END AS gb
+  FROM {FINISHED_OF_DAY}
+  WHERE homeTeamId IS NOT NULL AND awayTeamId IS NOT NULL AND homeTeamId <> awayTeamId
+)
+SELECT team_a, team_b, count(*) AS played, count(*) FILTER (WHERE ga > gb) AS a_wins,
+       count(*) FILTER (WHERE ga < gb) AS b_wins, count(*) FILTER (WHERE ga = gb) AS draws,
+       CAST(sum(ga) AS BIGINT) AS a_goals, CAST(sum(gb) AS BIGINT) AS b_goals
+FROM p GROUP BY team_a, team_b
+"""
+
+GOALS_ROLLUP = f"""
+SELECT 'detail' AS level, competitionId, matchDay, count(*) AS matches,
+       CAST(sum(home_goals + away_goals) AS BIGINT) AS goals
+FROM {FINISHED_OF_DAY} GROUP BY competitionId, matchDay
+UNION ALL
+SELECT 'competition', competitionId, NULL, count(*), CAST(sum(home_goals + away_goals) AS BIGINT)
+FROM {FINISHED_OF_DAY} GROUP BY competitionId
+UNION ALL
+SELECT 'all', NULL, NULL, count(*), CAST(sum(home_goals + away_goals) AS BIGINT) FROM {FINISHED_OF_DAY}
+"""
+
+STATUS_CUBE = f"""
+SELECT competitionType AS competition_type, status, false AS all_types, false AS all_statuses, count(*) AS matches
+FROM {MATCHES_OF_DAY} GROUP BY competitionType, status
+UNION ALL
+SELECT competitionType, NULL, false, true, count(*) FROM {MATCHES_OF_DAY} GROUP BY competitionType
+UNION ALL
+SELECT NULL, status, true, false, count(*) FROM {MATCHES_OF_DAY} GROUP BY status
+UNION ALL
+SELECT NULL, NULL, true, true, count(*) FROM {MATCHES_OF_DAY}
+"""
+
+HOME_ADVANTAGE = f"""
+SELECT competitionId, count(*) AS matches, count(*) FILTER (WHERE home_goals > away_goals) AS home_wins,
+       count(*) FILTER (WHERE home_goals = away_goals) AS draws,
+       count(*) FILTER (WHERE home_goals < away_goals) AS away_wins,
+       avg(home_goals) AS mean_home_goals, avg(away_goals) AS mean_away_goals
+FROM {FINISHED_OF_DAY} GROUP BY competitionId
+"""
+
+TOP_SCORING_MATCHES = f"""
+SELECT competitionId, rank, matchId, goals FROM (
+  SELECT competitionId, matchId, home_goals + away_goals AS goals,
+         CAST(row_number() OVER (PARTITION BY competitionId ORDER BY home_goals + away_goals DESC, matchId ASC)
+              AS INTEGER) AS rank
+  FROM {FINISHED_OF_DAY}
+) WHERE rank <= 3
+"""
+
+UPCOMING_FIXTURES = f"""
+WITH up AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY matchId ORDER BY fetched_at DESC, response_id DESC) AS k
+    FROM {MATCHES_OF_DAY} WHERE status IN ('SCHEDULED', 'TIMED') AND date IS NOT NULL
+  ) WHERE k = 1
+), sides AS (
+  SELECT homeTeamId AS teamId, matchId, date, awayTeamId AS opponentId, true AS home FROM up
+  UNION ALL
+  SELECT awayTeamId, matchId, date, homeTeamId, false FROM up
+)
+SELECT teamId, n, matchId, date, opponentId, home FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY teamId ORDER BY date ASC, matchId ASC) AS INTEGER) AS n
+  FROM sides WHERE teamId IS NOT NULL
+) WHERE n <= 3
+"""
+
+TITLE_COUNTS = f"""
+WITH s AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY competitionId, id
+                                 ORDER BY winnerTeamId ASC, endDate DESC NULLS LAST) AS k
+    FROM {SEASONS_OF_DAY} WHERE winnerTeamId IS NOT NULL
+  ) WHERE k = 1
+)
+SELECT competitionId, winnerTeamId, count(*) AS titles, max(endDate) AS last_title
+FROM s GROUP BY competitionId, winnerTeamId
+"""
+
+_T = _team_elements(_usable("team_responses", _MATCH_DAY))
+
+ORPHAN_REFERENCES = f"""
+WITH refs AS (
+  SELECT matchId, competitionId, 'home' AS side, homeTeamId AS teamId FROM {MATCHES_OF_DAY}
+  UNION ALL
+  SELECT matchId, competitionId, 'away', awayTeamId FROM {MATCHES_OF_DAY}
+)
+SELECT DISTINCT matchId, competitionId, side, teamId FROM refs
+WHERE teamId IS NOT NULL AND teamId NOT IN (SELECT id FROM {_T} WHERE id IS NOT NULL)
+"""
+
+SCORE_CONSISTENCY_CHECK = f"""
+WITH f AS (SELECT * FROM {MATCHES_OF_DAY} WHERE status IN ('FINISHED', 'AWARDED')),
+r AS (
+  SELECT matchId, competitionId, 'missing_full_time' AS rule FROM f
+  WHERE scoreFullTime.home IS NULL OR scoreFullTime.away IS NULL
+  UNION ALL
+  SELECT matchId, competitionId, 'half_exceeds_full' FROM f
+  WHERE coalesce(scoreHalfTime.home > scoreFullTime.home, false)
+     OR coalesce(scoreHalfTime.away > scoreFullTime.away, false)
+  UNION ALL
+  SELECT matchId, competitionId, 'winner_mismatch' FROM f
+  WHERE scoreFullTime.home IS NOT NULL AND scoreFullTime.away IS NOT NULL
+    AND winner IS DISTINCT FROM (CASE WHEN scoreFullTime.home > scoreFullTime.away THEN 'HOME_TEAM'
+                                      WHEN scoreFullTime.home < scoreFullTime.away THEN 'AWAY_TEAM'
+                                      ELSE 'DRAW' END)
+  UNION ALL
+  SELECT matchId, competitionId, 'duration_mismatch' FROM f
+  WHERE (scoreDuration = 'REGULAR' AND (scoreExtraTime IS NOT NULL OR penalties IS NOT NULL))
+     OR (scoreDuration = 'PENALTY_SHOOTOUT' AND penalties IS NULL)
+)
+SELECT DISTINCT matchId, competitionId, rule FROM r
+"""
+
 DEFINITIONS = {
     "format_matches": FORMAT_MATCHES,
     "format_competitions": FORMAT_COMPETITIONS,
@@ -189,4 +354,15 @@ DEFINITIONS = {
     "enrich_matches": ENRICH_MATCHES,
     "competition_summary": COMPETITION_SUMMARY,
     "preview": PREVIEW,
+    "league_table": LEAGUE_TABLE,
+    "team_form": TEAM_FORM,
+    "head_to_head": HEAD_TO_HEAD,
+    "goals_rollup": GOALS_ROLLUP,
+    "status_cube": STATUS_CUBE,
+    "home_advantage": HOME_ADVANTAGE,
+    "top_scoring_matches": TOP_SCORING_MATCHES,
+    "upcoming_fixtures": UPCOMING_FIXTURES,
+    "title_counts": TITLE_COUNTS,
+    "orphan_references": ORPHAN_REFERENCES,
+    "score_consistency_check": SCORE_CONSISTENCY_CHECK,
 }
