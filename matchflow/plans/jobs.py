@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.dates import parse_run_date
-from matchflow.operators import quality, results
+from matchflow.operators import history, quality, results
 from matchflow.operators.formatting import COMPETITION_COLUMNS, MATCH_COLUMNS, SEASON_COLUMNS, TEAM_COLUMNS
 from matchflow.operators.summary import ENRICHED_COLUMNS, SUMMARY_COLUMNS
 from matchflow.plans import formatted as fmt
-from matchflow.sources.responses import latest_run_date
+from matchflow.sources.responses import latest_run_date, read_responses, run_date_range
 
 
 def _run_date(spark: SparkSession, source_dir: str, run_date, dataset: str = "matches"):
@@ -134,3 +134,59 @@ def score_consistency_check(spark: SparkSession, source_dir: str, run_date=None)
     """Rule violations among a date's finished match scores."""
     d = _run_date(spark, source_dir, run_date)
     return quality.score_violations(fmt.formatted_matches(spark, source_dir, d)).drop("snapshot_date")
+
+
+def _match_versions(spark, source_dir):
+    return history.match_versions(read_responses(spark, source_dir, "matches"))
+
+
+def _current_matches(spark, source_dir):
+    return history.current_matches(_match_versions(spark, source_dir))
+
+
+def matches_current_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current state of every match: its newest fetched version over all run dates."""
+    return _current_matches(spark, source_dir).select(*history.CURRENT_MATCH_COLUMNS)
+
+
+def competition_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest known state of every competition over all run dates."""
+    return history.competition_latest(read_responses(spark, source_dir, "competition"))
+
+
+def team_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest known attributes of every team, with the last date it was listed."""
+    return history.team_latest(history.team_versions(read_responses(spark, source_dir, "teams")))
+
+
+def match_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Insert and update events of matches between consecutive run dates."""
+    return history.match_change_log(_match_versions(spark, source_dir))
+
+
+def result_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finished matches whose published full-time score changed afterwards."""
+    return history.result_corrections(_match_versions(spark, source_dir))
+
+
+def postponement_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches ever shown postponed, suspended or cancelled, with first sighting and latest state."""
+    return history.postponement_report(_match_versions(spark, source_dir))
+
+
+def referee_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches per referee and competition over the current state of every match."""
+    return history.referee_workload(_current_matches(spark, source_dir))
+
+
+def match_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current match state with competition and team names, for dashboards and search."""
+    return history.match_facts(_current_matches(spark, source_dir), competition_latest(spark, source_dir),
+                               team_latest(spark, source_dir))
+
+
+def team_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated versions of team attributes over all run dates."""
+    first, last = run_date_range(spark, source_dir, "teams")
+    teams = fmt.formatted_teams(spark, source_dir, first, last)
+    return history.team_history(history.daily_team_states(teams))

@@ -346,6 +346,144 @@ r AS (
 SELECT DISTINCT matchId, competitionId, rule FROM r
 """
 
+# Every match element of every usable match page of any date.
+MATCH_VERSIONS = _match_elements(_objects("match_responses"))
+
+CURRENT_MATCHES = f"""(
+  SELECT * EXCLUDE (k) FROM (
+    SELECT *, row_number() OVER (PARTITION BY matchId
+                                 ORDER BY fetched_at DESC, response_id DESC, snapshot_date DESC) AS k
+    FROM {MATCH_VERSIONS} WHERE matchId IS NOT NULL
+  ) WHERE k = 1
+)"""
+
+MATCHES_CURRENT_UPSERT = f"""
+SELECT matchId, competitionId, status, date, scoreFullTime, scoreHalfTime, lastUpdated, snapshot_date, response_id
+FROM {CURRENT_MATCHES}
+"""
+
+COMPETITION_LATEST = f"""
+SELECT id, code, name, currentSeasonId, currentMatchDay, lastUpdated, snapshot_date, response_id FROM (
+  SELECT (body->>'$.id')::BIGINT AS id, body->>'$.code' AS code, body->>'$.name' AS name,
+         (body->>'$.currentSeason.id')::BIGINT AS currentSeasonId,
+         coalesce((body->>'$.currentSeason.currentMatchDay')::BIGINT,
+                  (body->>'$.currentSeason.currentMatchday')::BIGINT) AS currentMatchDay,
+         body->>'$.lastUpdated' AS lastUpdated, snapshot_date, response_id,
+         row_number() OVER (PARTITION BY (body->>'$.id')::BIGINT ORDER BY fetched_at DESC, response_id DESC) AS k
+  FROM {_objects("competition_responses")}
+  WHERE (body->>'$.id') IS NOT NULL
+) WHERE k = 1
+"""
+
+TEAM_VERSIONS = _team_elements(_objects("team_responses"))
+
+TEAM_LATEST = f"""
+SELECT id, name, shortName, tla, venue, founded, last_seen FROM (
+  SELECT *, max(snapshot_date) OVER (PARTITION BY id) AS last_seen,
+         row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC) AS k
+  FROM {TEAM_VERSIONS} WHERE id IS NOT NULL
+) WHERE k = 1
+"""
+
+MATCH_CHANGE_LOG = f"""
+WITH daily AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY matchId, snapshot_date ORDER BY fetched_at DESC, response_id DESC) AS k
+    FROM {MATCH_VERSIONS} WHERE matchId IS NOT NULL
+  ) WHERE k = 1
+), l AS (
+  SELECT matchId, snapshot_date, status, date, scoreFullTime,
+         lag(snapshot_date) OVER w AS prev_snapshot, lag(status) OVER w AS prev_status,
+         lag(date) OVER w AS prev_date, lag(scoreFullTime) OVER w AS prev_full_time
+  FROM daily WINDOW w AS (PARTITION BY matchId ORDER BY snapshot_date)
+)
+SELECT matchId, snapshot_date, CASE WHEN prev_snapshot IS NULL THEN 'insert' ELSE 'update' END AS change,
+       prev_status, status, prev_date, date, prev_full_time, scoreFullTime AS full_time
+FROM l
+WHERE prev_snapshot IS NULL OR status IS DISTINCT FROM prev_status OR date IS DISTINCT FROM prev_date
+   OR scoreFullTime IS DISTINCT FROM prev_full_time
+"""
+
+RESULT_CORRECTIONS = f"""
+WITH f AS (
+  SELECT matchId, scoreFullTime, fetched_at, response_id,
+         row_number() OVER w AS n, lag(scoreFullTime) OVER w AS prev
+  FROM {MATCH_VERSIONS} WHERE status = 'FINISHED' AND matchId IS NOT NULL
+  WINDOW w AS (PARTITION BY matchId ORDER BY fetched_at, response_id)
+)
+SELECT matchId, arg_min(scoreFullTime, (fetched_at, response_id)) AS first_full_time,
+       arg_max(scoreFullTime, (fetched_at, response_id)) AS final_full_time,
+       count(*) FILTER (WHERE n > 1 AND scoreFullTime IS DISTINCT FROM prev) AS changes
+FROM f GROUP BY matchId
+HAVING count(DISTINCT coalesce(CAST(scoreFullTime AS VARCHAR), 'none')) > 1
+"""
+
+POSTPONEMENT_REPORT = f"""
+WITH v AS (SELECT * FROM {MATCH_VERSIONS} WHERE matchId IS NOT NULL),
+flag AS (
+  SELECT matchId, snapshot_date AS first_flagged, status AS first_flag FROM (
+    SELECT *, row_number() OVER (PARTITION BY matchId ORDER BY snapshot_date ASC, fetched_at DESC,
+                                                               response_id DESC) AS k
+    FROM v WHERE status IN ('POSTPONED', 'SUSPENDED', 'CANCELLED')
+  ) WHERE k = 1
+), latest AS (
+  SELECT matchId, status AS latest_status, date AS latest_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY matchId ORDER BY fetched_at DESC, response_id DESC) AS k FROM v
+  ) WHERE k = 1
+)
+SELECT f.matchId, f.first_flagged, f.first_flag, l.latest_status, l.latest_date
+FROM flag f JOIN latest l USING (matchId)
+"""
+
+REFEREE_WORKLOAD = f"""
+WITH c AS (SELECT matchId, competitionId, status, element FROM {CURRENT_MATCHES}),
+r AS (
+  SELECT matchId, competitionId, status, (x->>'$.id')::BIGINT AS refereeId, x->>'$.name' AS name
+  FROM (SELECT *, unnest(json_extract(element, '$.referees[*]')) AS x FROM c)
+  WHERE x->>'$.type' = 'REFEREE' AND (x->>'$.id') IS NOT NULL
+), per_match AS (
+  SELECT matchId, competitionId, refereeId, any_value(status) AS status, min(name) AS name
+  FROM r GROUP BY ALL
+)
+SELECT competitionId, refereeId, arg_max(name, matchId) AS name, count(*) AS matches,
+       count(*) FILTER (WHERE status = 'FINISHED') AS finished
+FROM per_match GROUP BY competitionId, refereeId
+"""
+
+MATCH_FACTS = f"""
+WITH comp AS ({COMPETITION_LATEST}), team AS ({TEAM_LATEST})
+SELECT m.matchId, m.competitionId, c.name AS competitionName, c.code AS competitionCode, m.date, m.status,
+       m.homeTeamId, h.name AS homeTeamName, m.awayTeamId, a.name AS awayTeamName,
+       m.scoreFullTime.home AS full_home, m.scoreFullTime.away AS full_away
+FROM {CURRENT_MATCHES} m
+LEFT JOIN comp c ON c.id = m.competitionId
+LEFT JOIN team h ON h.id = m.homeTeamId
+LEFT JOIN team a ON a.id = m.awayTeamId
+"""
+
+TEAM_HISTORY_SCD2 = f"""
+WITH daily AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, snapshot_date ORDER BY fetched_at DESC, response_id DESC) AS k
+    FROM {_team_elements(_usable("team_responses"))} WHERE id IS NOT NULL
+  ) WHERE k = 1
+), marked AS (
+  SELECT *, row_number() OVER w AS n,
+         lag({{'name': name, 'shortName': shortName, 'tla': tla, 'crest': crest, 'address': address,
+              'website': website, 'founded': founded, 'clubColors': clubColors, 'venue': venue}}) OVER w AS prev
+  FROM daily WINDOW w AS (PARTITION BY id ORDER BY snapshot_date)
+), starts AS (
+  SELECT * FROM marked
+  WHERE n = 1 OR prev IS DISTINCT FROM {{'name': name, 'shortName': shortName, 'tla': tla, 'crest': crest,
+                                        'address': address, 'website': website, 'founded': founded,
+                                        'clubColors': clubColors, 'venue': venue}}
+)
+SELECT id, snapshot_date AS valid_from,
+       CAST(lead(snapshot_date) OVER (PARTITION BY id ORDER BY snapshot_date) - INTERVAL 1 DAY AS DATE) AS valid_to,
+       name, shortName, tla, crest, address, website, founded, clubColors, venue
+FROM starts
+"""
+
 DEFINITIONS = {
     "format_matches": FORMAT_MATCHES,
     "format_competitions": FORMAT_COMPETITIONS,
@@ -365,4 +503,13 @@ DEFINITIONS = {
     "title_counts": TITLE_COUNTS,
     "orphan_references": ORPHAN_REFERENCES,
     "score_consistency_check": SCORE_CONSISTENCY_CHECK,
+    "matches_current_upsert": MATCHES_CURRENT_UPSERT,
+    "competition_latest": COMPETITION_LATEST,
+    "team_latest": TEAM_LATEST,
+    "match_change_log": MATCH_CHANGE_LOG,
+    "result_corrections": RESULT_CORRECTIONS,
+    "postponement_report": POSTPONEMENT_REPORT,
+    "referee_workload": REFEREE_WORKLOAD,
+    "match_facts": MATCH_FACTS,
+    "team_history_scd2": TEAM_HISTORY_SCD2,
 }

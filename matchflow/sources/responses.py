@@ -45,6 +45,19 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than task slots.
+
+    Response bodies compress about twenty to one, so a small file can hold more JSON
+    than one task should parse. When the scan already has enough splits (any large
+    input) this returns it unchanged and adds no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_responses(spark: SparkSession, source_dir: str, dataset: str,
                    dates: tuple | None = None) -> DataFrame:
     """Responses of one dataset, optionally only run dates in ``dates`` = (first, last).
@@ -56,7 +69,7 @@ def read_responses(spark: SparkSession, source_dir: str, dataset: str,
     if dates is not None:
         first, last = dates
         df = df.where(F.col("snapshot_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    return df
+    return spread(df)
 
 
 def read_all_responses(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -76,11 +89,15 @@ def decode_bodies(responses: DataFrame, schema, doc: str = "doc") -> DataFrame:
     """Status-200 rows with their body decoded into ``doc`` and a ``usable`` flag.
 
     The body is parsed once, before any shuffle, so only the declared fields travel
-    further; the raw text is dropped.
+    further; the raw text is dropped. The parse sits inside a one-element generator:
+    a filter on the decoded value can then not be rewritten into a second parse
+    below it (the optimizer would otherwise inline the decode into the filter).
     """
-    decoded = responses.where(F.col("status") == 200).withColumn("_decoded", decode(F.col("body"), schema))
+    rows = responses.where(F.col("status") == 200)
+    keep = [c for c in rows.columns if c != "body"]
+    parsed = rows.select(*keep, "body", F.explode(F.array(decode(F.col("body"), schema))).alias("_decoded"))
     return (
-        decoded.withColumn("usable", decoded_is_object(F.col("body"), F.col("_decoded")))
+        parsed.withColumn("usable", decoded_is_object(F.col("body"), F.col("_decoded")))
         .withColumn(doc, F.col("_decoded").dropFields(CORRUPT))
         .drop("_decoded", "body")
     )
@@ -116,7 +133,7 @@ def usable_documents(responses: DataFrame, dataset: str, schema=None) -> DataFra
 
 def latest_run_date(spark: SparkSession, source_dir: str, dataset: str = "matches") -> dt.date:
     """The most recent run date present in a dataset's responses."""
-    row = read_responses(spark, source_dir, dataset).agg(F.max("snapshot_date")).first()
+    row = read_table(spark, source_dir, TABLES[dataset]).agg(F.max("snapshot_date")).first()
     if row is None or row[0] is None:
         raise ValueError(f"no {dataset} responses under {source_dir}")
     return row[0]
@@ -124,7 +141,7 @@ def latest_run_date(spark: SparkSession, source_dir: str, dataset: str = "matche
 
 def run_date_range(spark: SparkSession, source_dir: str, dataset: str = "matches") -> tuple[dt.date, dt.date]:
     """First and last run date present in a dataset's responses."""
-    row = read_responses(spark, source_dir, dataset).agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    row = read_table(spark, source_dir, TABLES[dataset]).agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
     if row is None or row[0] is None:
         raise ValueError(f"no {dataset} responses under {source_dir}")
     return row[0], row[1]
