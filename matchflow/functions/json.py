@@ -89,5 +89,7 @@ def encode(col: Column, keep_nulls: bool = True) -> Column:
 
 def canonical(body: Column | str) -> Column:
     """A canonical text of a JSON value: member order, white space and escape style
-    do not matter, array order does. NULL when the text is not JSON."""
-    return F.to_json(F.try_parse_json(body))
+    do not matter, array order does."""
+    body = F.col(body) if isinstance(body, str) else body
+    # Objects with a repeated key do not parse as variants; their text stands as is.
+    return F.coalesce(F.to_json(F.try_parse_json(body)), body)

@@ -10,12 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.functions.dates import parse_run_date
+from matchflow.functions.dates import parse_date_range, parse_run_date
 from matchflow.operators import history, quality, results
 from matchflow.operators.formatting import COMPETITION_COLUMNS, MATCH_COLUMNS, SEASON_COLUMNS, TEAM_COLUMNS
 from matchflow.operators.summary import ENRICHED_COLUMNS, SUMMARY_COLUMNS
 from matchflow.plans import formatted as fmt
-from matchflow.sources.responses import latest_run_date, read_responses, run_date_range
+from matchflow.functions.json import is_json_object
+from matchflow.functions.schemas import DOCUMENTED_KEYS
+from matchflow.sources import remote
+from matchflow.sources.responses import (
+    SLOT,
+    TABLES,
+    keep_first,
+    latest_first,
+    latest_run_date,
+    read_all_responses,
+    read_responses,
+    read_table,
+    run_date_range,
+    spread,
+    usable_documents,
+)
+
+
+def _all_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spread(read_all_responses(spark, source_dir))
 
 
 def _run_date(spark: SparkSession, source_dir: str, run_date, dataset: str = "matches"):
@@ -190,3 +209,70 @@ def team_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     first, last = run_date_range(spark, source_dir, "teams")
     teams = fmt.formatted_teams(spark, source_dir, first, last)
     return history.team_history(history.daily_team_states(teams))
+
+
+def split_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every match response split into accepted (status 200) or rejected with the reason."""
+    return quality.split_responses(read_table(spark, source_dir, TABLES["matches"])).select(
+        "response_id", "accepted", "reason")
+
+
+def quarantine_bad_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Success responses whose body cannot be read, with the reason (raw body kept by the operator)."""
+    return quality.quarantine(_all_responses(spark, source_dir)).select(
+        "dataset", "response_id", "snapshot_date", "resource_key", "file_name", "reason")
+
+
+def late_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Success responses fetched on a later day than their run date."""
+    return quality.late_landings(read_all_responses(spark, source_dir))
+
+
+def response_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily landing health per dataset and run date."""
+    return quality.response_quality(_all_responses(spark, source_dir))
+
+
+def rerun_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Slots landed more than once on a date and whether the documents agree."""
+    return quality.rerun_conflicts(_all_responses(spark, source_dir))
+
+
+def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top-level document keys outside the documented set, per dataset and date."""
+    r = _all_responses(spark, source_dir).where(F.col("status") == 200)
+    keyed = (r.where(is_json_object(F.col("body")))
+             .select("dataset", *SLOT, "fetched_at", "response_id", F.json_object_keys("body").alias("keys")))
+    standing = keep_first(keyed, ["dataset"] + SLOT, latest_first())
+    return quality.undocumented_keys(standing, DOCUMENTED_KEYS)
+
+
+def _catalogue_codes(spark, source_dir, dates=None, standing=True):
+    r = read_responses(spark, source_dir, "catalogue", dates)
+    docs = usable_documents(r, "catalogue") if standing else history.usable_rows(r, "catalogue")
+    return remote.catalogue_codes(docs)
+
+
+def pending_inputs(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Raw inputs still missing for each run date of a range (default: every landed date)."""
+    first, last = (parse_date_range(start, end) if start is not None
+                   else run_date_range(spark, source_dir, "catalogue"))
+    codes = _catalogue_codes(spark, source_dir, (first, last), standing=False)
+    landed = (_all_responses(spark, source_dir)
+              .where(F.col("snapshot_date").between(F.lit(first), F.lit(last))
+                     & (F.col("status") == 200) & is_json_object(F.col("body"))))
+    return quality.pending_inputs(codes, landed, first, last)
+
+
+DEFAULT_BASE_URL = "https://api.example.org/v4"
+
+
+def plan_requests(spark: SparkSession, source_dir: str, run_date=None, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The requests of a run date: detail, standings and matches per catalogue code, plus teams."""
+    d = _run_date(spark, source_dir, run_date, "catalogue")
+    return remote.plan_requests(_catalogue_codes(spark, source_dir, (d, d)), base_url)
+
+
+def extract_and_land(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per request slot: attempts, last status and the response that stands, if any."""
+    return quality.slot_report(_all_responses(spark, source_dir))

@@ -484,6 +484,121 @@ SELECT id, snapshot_date AS valid_from,
 FROM starts
 """
 
+ALL_RESPONSES = """(
+  SELECT 'catalogue' AS dataset, * FROM catalogue_responses
+  UNION ALL SELECT 'competition', * FROM competition_responses
+  UNION ALL SELECT 'teams', * FROM team_responses
+  UNION ALL SELECT 'matches', * FROM match_responses
+)"""
+
+_IS_OBJECT = ("(coalesce(json_valid(body), false) AND "
+              "(CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT')")
+
+SPLIT_RESPONSES = """
+SELECT response_id, coalesce(status = 200, false) AS accepted,
+       CASE WHEN status = 200 THEN NULL WHEN status IS NULL THEN 'status missing'
+            ELSE 'status ' || CAST(status AS VARCHAR) END AS reason
+FROM match_responses
+"""
+
+QUARANTINE_BAD_DOCUMENTS = f"""
+SELECT dataset, response_id, snapshot_date, resource_key, file_name,
+       CASE WHEN body IS NULL OR regexp_replace(body, '\\s', '', 'g') = '' THEN 'empty'
+            WHEN NOT coalesce(json_valid(body), false) THEN 'not_json'
+            ELSE 'not_object' END AS reason
+FROM {ALL_RESPONSES}
+WHERE status = 200 AND NOT {_IS_OBJECT}
+"""
+
+LATE_LANDINGS = f"""
+SELECT dataset, response_id, snapshot_date, resource_key, CAST(fetched_at AS DATE) AS fetched_date,
+       CAST(CAST(fetched_at AS DATE) - snapshot_date AS INTEGER) AS days_late
+FROM {ALL_RESPONSES}
+WHERE status = 200 AND CAST(fetched_at AS DATE) > snapshot_date
+"""
+
+RESPONSE_QUALITY_REPORT = f"""
+WITH slot AS (
+  SELECT dataset, snapshot_date, resource_key, page, count(*) AS responses,
+         count(*) FILTER (WHERE status = 200) AS ok,
+         count(*) FILTER (WHERE status = 429) AS rate_limited,
+         count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+         count(*) FILTER (WHERE status = 200 AND NOT {_IS_OBJECT}) AS unparsable,
+         count(*) FILTER (WHERE status = 200 AND CAST(fetched_at AS DATE) > snapshot_date) AS late
+  FROM {ALL_RESPONSES} GROUP BY ALL
+)
+SELECT dataset, snapshot_date, CAST(sum(responses) AS BIGINT) AS responses, CAST(sum(ok) AS BIGINT) AS ok,
+       CAST(sum(rate_limited) AS BIGINT) AS rate_limited, CAST(sum(server_errors) AS BIGINT) AS server_errors,
+       CAST(sum(unparsable) AS BIGINT) AS unparsable, CAST(sum(greatest(ok - 1, 0)) AS BIGINT) AS reruns,
+       CAST(sum(late) AS BIGINT) AS late
+FROM slot GROUP BY dataset, snapshot_date
+"""
+
+SCHEMA_DRIFT_REPORT = f"""
+WITH standing AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY dataset, snapshot_date, resource_key, page
+                                 ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM {ALL_RESPONSES} WHERE status = 200 AND {_IS_OBJECT}
+  ) WHERE rn = 1
+), documented(dataset, field) AS (
+  VALUES ('catalogue', 'count'), ('catalogue', 'filters'), ('catalogue', 'competitions'),
+         ('competition', 'area'), ('competition', 'id'), ('competition', 'name'), ('competition', 'code'),
+         ('competition', 'type'), ('competition', 'emblem'), ('competition', 'currentSeason'),
+         ('competition', 'seasons'), ('competition', 'lastUpdated'),
+         ('teams', 'count'), ('teams', 'filters'), ('teams', 'teams'),
+         ('matches', 'filters'), ('matches', 'resultSet'), ('matches', 'competition'), ('matches', 'matches')
+), keys AS (
+  SELECT DISTINCT dataset, snapshot_date, resource_key, page, unnest(json_keys(body)) AS field FROM standing
+)
+SELECT k.dataset, k.snapshot_date, k.field, count(*) AS documents
+FROM keys k ANTI JOIN documented d ON d.dataset = k.dataset AND d.field = k.field
+GROUP BY ALL
+"""
+
+_CODES_ALL = f"""(
+  SELECT DISTINCT c->>'$.code' AS code
+  FROM (SELECT unnest(json_extract(body, '$.competitions[*]')) AS c FROM {_objects("catalogue_responses")})
+  WHERE (c->>'$.code') IS NOT NULL
+)"""
+
+PENDING_INPUTS = f"""
+WITH bounds AS (SELECT min(snapshot_date) AS s, max(snapshot_date) AS e FROM catalogue_responses),
+days AS (SELECT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS snapshot_date FROM bounds),
+expected AS (
+  SELECT d.snapshot_date, x.dataset, x.resource_key FROM days d,
+    (SELECT 'catalogue' AS dataset, 'competitions' AS resource_key UNION ALL SELECT 'teams', 'teams'
+     UNION ALL SELECT 'competition', code FROM {_CODES_ALL} UNION ALL SELECT 'matches', code FROM {_CODES_ALL}) x
+), landed AS (
+  SELECT DISTINCT dataset, snapshot_date, resource_key FROM {ALL_RESPONSES} WHERE status = 200 AND {_IS_OBJECT}
+)
+SELECT e.snapshot_date, e.dataset, e.resource_key FROM expected e
+ANTI JOIN landed l ON l.dataset = e.dataset AND l.snapshot_date = e.snapshot_date AND l.resource_key = e.resource_key
+"""
+
+PLAN_REQUESTS = f"""
+WITH codes AS (
+  SELECT DISTINCT c->>'$.code' AS code
+  FROM (SELECT unnest(json_extract(body, '$.competitions[*]')) AS c
+        FROM {_usable("catalogue_responses", "snapshot_date = " + _latest("catalogue_responses"))})
+  WHERE (c->>'$.code') IS NOT NULL
+)
+SELECT 'competition' AS dataset, code AS resource_key, 'https://api.example.org/v4/competitions/' || code AS url
+FROM codes
+UNION ALL SELECT 'standings', code, 'https://api.example.org/v4/competitions/' || code || '/standings' FROM codes
+UNION ALL SELECT 'matches', code, 'https://api.example.org/v4/competitions/' || code || '/matches' FROM codes
+UNION ALL SELECT 'teams', 'teams', 'https://api.example.org/v4/teams'
+"""
+
+EXTRACT_AND_LAND = f"""
+SELECT dataset, snapshot_date, resource_key, page, count(*) AS attempts,
+       arg_max(status, (fetched_at, response_id)) AS last_status,
+       arg_max(response_id, (fetched_at, response_id)) FILTER (WHERE status = 200 AND {_IS_OBJECT})
+         AS landed_response_id
+FROM {ALL_RESPONSES}
+GROUP BY dataset, snapshot_date, resource_key, page
+"""
+
 DEFINITIONS = {
     "format_matches": FORMAT_MATCHES,
     "format_competitions": FORMAT_COMPETITIONS,
@@ -512,4 +627,12 @@ DEFINITIONS = {
     "referee_workload": REFEREE_WORKLOAD,
     "match_facts": MATCH_FACTS,
     "team_history_scd2": TEAM_HISTORY_SCD2,
+    "split_responses": SPLIT_RESPONSES,
+    "quarantine_bad_documents": QUARANTINE_BAD_DOCUMENTS,
+    "late_landings": LATE_LANDINGS,
+    "response_quality_report": RESPONSE_QUALITY_REPORT,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT,
+    "pending_inputs": PENDING_INPUTS,
+    "plan_requests": PLAN_REQUESTS,
+    "extract_and_land": EXTRACT_AND_LAND,
 }
