@@ -93,3 +93,14 @@ def canonical(body: Column | str) -> Column:
     body = F.col(body) if isinstance(body, str) else body
     # Objects with a repeated key do not parse as variants; their text stands as is.
     return F.coalesce(F.to_json(F.try_parse_json(body)), body)
+
+
+def decode_fenced(df, text: str, schema: T.StructType, out: str):
+    """Add ``out`` (the decoded struct) and ``<out>_ok`` (text is one JSON object) to ``df``.
+
+    The parse runs once per row inside a one-element generator, so later filters on
+    the decoded value cannot be rewritten into a second parse below it.
+    """
+    parsed = df.select("*", F.explode(F.array(decode(F.col(text), schema))).alias("_decoded"))
+    return (parsed.withColumn(f"{out}_ok", decoded_is_object(F.col(text), F.col("_decoded")))
+            .withColumn(out, F.col("_decoded").dropFields(CORRUPT)).drop("_decoded"))

@@ -115,5 +115,9 @@ def resolvable(schema: T.DataType) -> T.DataType:
 LIVE_EVENT = _ordered(
     ("event_id", S), ("match_id", L), ("competition_id", L), ("type", S), ("minute", L), ("ts", S),
     ("team_id", L), ("score", PAIR), ("player", S), ("penalty", T.BooleanType()),
-    ("own_goal", T.BooleanType()), ("card", S), ("player_in", S), ("player_out", S), ("provider", S),
+    ("own_goal", T.BooleanType()), ("card", S), ("player_in", S), ("player_out", S),
 )
+
+# Columns of the live feed table (one row per delivery).
+LIVE_MESSAGE = _ordered(("msg_offset", L), ("channel", T.IntegerType()), ("received_at", T.TimestampType()),
+                        ("value", S))

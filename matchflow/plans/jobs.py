@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.dates import parse_date_range, parse_run_date
-from matchflow.operators import history, quality, results
+from matchflow.operators import history, live, quality, results
 from matchflow.operators.formatting import COMPETITION_COLUMNS, MATCH_COLUMNS, SEASON_COLUMNS, TEAM_COLUMNS
 from matchflow.operators.summary import ENRICHED_COLUMNS, SUMMARY_COLUMNS
 from matchflow.plans import formatted as fmt
 from matchflow.functions.json import is_json_object
 from matchflow.functions.schemas import DOCUMENTED_KEYS
+from matchflow.session import work_dir
 from matchflow.sources import remote
+from matchflow.streaming import live as live_stream
 from matchflow.sources.responses import (
     SLOT,
     TABLES,
@@ -276,3 +278,100 @@ def plan_requests(spark: SparkSession, source_dir: str, run_date=None, base_url:
 def extract_and_land(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per request slot: attempts, last status and the response that stands, if any."""
     return quality.slot_report(_all_responses(spark, source_dir))
+
+
+# Live feed ---------------------------------------------------------------------------
+
+
+def _feed(spark, source_dir):
+    return live_stream.read_feed(spark, source_dir)
+
+
+def _live_events_batch(spark, source_dir):
+    """Decoded live messages with an event id, one per event id (earliest delivery)."""
+    messages = spread(read_table(spark, source_dir, "live_messages"))
+    return live.first_deliveries(live.any_event_id(live.decode_messages(messages)))
+
+
+def live_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decoded events of the live feed, landed by a checkpointed stream (copies land once)."""
+    work = work_dir(spark, "live-ingest")
+    live_stream.ingest(_feed(spark, source_dir), f"{work}/events", f"{work}/rejects", f"{work}/checkpoint")
+    return live_stream.read_appended(spark, f"{work}/events").select(*live.EVENT_COLUMNS)
+
+
+def live_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live messages that cannot be decoded, with their raw text and the reason."""
+    work = work_dir(spark, "live-rejects")
+    live_stream.ingest(_feed(spark, source_dir), f"{work}/events", f"{work}/rejects", f"{work}/checkpoint")
+    return live_stream.read_appended(spark, f"{work}/rejects")
+
+
+def _first_deliveries_streamed(spark, source_dir):
+    work = work_dir(spark, "live-dedup")
+    live_stream.first_delivery_state(_feed(spark, source_dir), f"{work}/state", f"{work}/checkpoint")
+    return live_stream.read_state(spark, f"{work}/state", ["event_id"])
+
+
+def live_event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per live event id: its earliest delivery, kept as streaming state."""
+    return _first_deliveries_streamed(spark, source_dir).select(
+        "event_id", "match_id", "type", "minute", "event_ts", "received_at", "msg_offset")
+
+
+def live_score_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each match's last known live state: goals, score, finished flag and last event time."""
+    work = work_dir(spark, "live-score")
+    live_stream.score_state(_feed(spark, source_dir), f"{work}/state", f"{work}/checkpoint")
+    return live_stream.read_state(spark, f"{work}/state", ["match_id"])
+
+
+def live_goals_windowed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goals per match in 15-minute event-time windows."""
+    work = work_dir(spark, "live-goals")
+    live_stream.goals_windowed(_feed(spark, source_dir), f"{work}/state", f"{work}/checkpoint")
+    return live_stream.read_state(spark, f"{work}/state", ["match_id", "window_start"])
+
+
+def live_latency_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate delivery-delay percentiles per channel and day."""
+    work = work_dir(spark, "live-latency")
+    live_stream.latency_state(_feed(spark, source_dir), f"{work}/state", f"{work}/checkpoint")
+    return live_stream.read_state(spark, f"{work}/state", ["channel", "day"])
+
+
+def live_match_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity sessions of each match's live events (gaps over ten minutes split them)."""
+    return live.sessions(_first_deliveries_streamed(spark, source_dir))
+
+
+def live_vs_final_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches whose live full-time score disagrees with, or lacks, the published final score."""
+    work = work_dir(spark, "live-reconcile")
+    live_stream.live_finals(_feed(spark, source_dir), f"{work}/finals", f"{work}/checkpoint")
+    finals = live_stream.read_state(spark, f"{work}/finals", ["match_id"])
+    work2 = work_dir(spark, "live-bounds")
+    live_stream.ingest(_feed(spark, source_dir), f"{work2}/events", f"{work2}/rejects", f"{work2}/checkpoint")
+    bounds = live_stream.read_appended(spark, f"{work2}/events").agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+    published = (_current_matches(spark, source_dir)
+                 .where((F.col("status") == "FINISHED") & (F.col("scoreDuration") == "REGULAR"))
+                 .select(F.col("matchId").alias("match_id"), "date",
+                         F.col("scoreFullTime.home").alias("final_home"),
+                         F.col("scoreFullTime.away").alias("final_away")))
+    return live.reconcile(finals, published, bounds.select("first").scalar(), bounds.select("last").scalar())
+
+
+def scorers_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten goal scorers per competition from the live feed, each goal event once."""
+    return live.scorers_leaderboard(_live_events_batch(spark, source_dir))
+
+
+def cards_per_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow and red cards per team and competition from the live feed."""
+    return live.cards_per_team(_live_events_batch(spark, source_dir))
+
+
+def scorer_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players scoring at least half a percent of all live-feed goals."""
+    return live.heavy_hitters(_live_events_batch(spark, source_dir))

@@ -599,6 +599,136 @@ FROM {ALL_RESPONSES}
 GROUP BY dataset, snapshot_date, resource_key, page
 """
 
+# Live feed: one row per (channel, msg_offset), decoded.
+LIVE_DECODED = """(
+  SELECT channel, msg_offset, received_at, value, j,
+         CASE WHEN j IS NULL THEN 'not_json'
+              WHEN (j->>'$.event_id') IS NULL AND (j->>'$.type') IS DISTINCT FROM 'heartbeat' THEN 'no_event_id'
+              WHEN (j->>'$.event_id') IS NOT NULL AND (j->>'$.type') IS DISTINCT FROM 'heartbeat' THEN 'event'
+              ELSE 'heartbeat' END AS kind,
+         j->>'$.event_id' AS event_id, TRY_CAST(j->>'$.match_id' AS BIGINT) AS match_id,
+         TRY_CAST(j->>'$.competition_id' AS BIGINT) AS competition_id, j->>'$.type' AS type,
+         TRY_CAST(j->>'$.minute' AS BIGINT) AS minute, TRY_CAST(j->>'$.team_id' AS BIGINT) AS team_id,
+         TRY_CAST(j->>'$.ts' AS TIMESTAMPTZ) AS event_ts,
+         TRY_CAST(j->>'$.score.home' AS BIGINT) AS score_home, TRY_CAST(j->>'$.score.away' AS BIGINT) AS score_away,
+         json_type(j, '$.score') = 'OBJECT' AS has_score,
+         j->>'$.player' AS player, TRY_CAST(j->>'$.own_goal' AS BOOLEAN) AS own_goal, j->>'$.card' AS card
+  FROM (
+    SELECT DISTINCT channel, msg_offset, received_at, value,
+           CASE WHEN coalesce(json_valid(value), false)
+                 AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT' THEN value END AS j
+    FROM live_messages
+  )
+)"""
+
+LIVE_EVENTS = f"(SELECT * FROM {LIVE_DECODED} WHERE kind = 'event')"
+
+# Events deduplicated by event id: the earliest delivery.
+LIVE_FIRST = f"""(
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, msg_offset) AS k FROM {LIVE_EVENTS}
+  ) WHERE k = 1
+)"""
+
+# Objects with an event id of any type, first delivery per event id (all deliveries, copies included).
+LIVE_ANY_FIRST = f"""(
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, msg_offset) AS k
+    FROM {LIVE_DECODED} WHERE j IS NOT NULL AND event_id IS NOT NULL
+  ) WHERE k = 1
+)"""
+
+LIVE_FEED_INGEST = f"""
+SELECT channel, msg_offset, received_at, event_id, match_id, competition_id, type, minute, team_id, event_ts,
+       score_home, score_away
+FROM {LIVE_EVENTS}
+"""
+
+LIVE_REJECTS = f"""
+SELECT channel, msg_offset, received_at, value, kind AS reason FROM {LIVE_DECODED}
+WHERE kind IN ('not_json', 'no_event_id')
+"""
+
+LIVE_EVENT_DEDUP = f"""
+SELECT event_id, match_id, type, minute, event_ts, received_at, msg_offset FROM {LIVE_FIRST}
+"""
+
+LIVE_SCORE_STATE = f"""
+SELECT match_id, count(DISTINCT event_id) FILTER (WHERE type = 'goal') AS goals,
+       arg_max(score_home, (minute, event_ts, event_id)) FILTER (WHERE has_score) AS score_home,
+       arg_max(score_away, (minute, event_ts, event_id)) FILTER (WHERE has_score) AS score_away,
+       coalesce(bool_or(type = 'full_time'), false) AS finished, max(event_ts) AS last_event_ts
+FROM {LIVE_FIRST} WHERE match_id IS NOT NULL GROUP BY match_id
+"""
+
+LIVE_GOALS_WINDOWED = f"""
+SELECT match_id, window_start, window_start + INTERVAL 15 MINUTE AS window_end, count(DISTINCT event_id) AS goals
+FROM (
+  SELECT match_id, event_id, to_timestamp(floor(epoch(event_ts) / 900) * 900) AS window_start
+  FROM {LIVE_FIRST} WHERE type = 'goal' AND match_id IS NOT NULL AND event_ts IS NOT NULL
+) GROUP BY match_id, window_start
+"""
+
+LIVE_MATCH_SESSIONS = f"""
+WITH e AS (
+  SELECT match_id, event_ts, event_id,
+         CASE WHEN lag(event_ts) OVER w IS NULL OR event_ts - lag(event_ts) OVER w > INTERVAL 10 MINUTE
+              THEN 1 ELSE 0 END AS new
+  FROM {LIVE_FIRST} WHERE match_id IS NOT NULL AND event_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY match_id ORDER BY event_ts, event_id)
+), s AS (
+  SELECT *, sum(new) OVER (PARTITION BY match_id ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING) AS sid FROM e
+)
+SELECT match_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events
+FROM s GROUP BY match_id, sid
+"""
+
+LIVE_VS_FINAL_RECONCILE = f"""
+WITH finals AS (
+  SELECT match_id, arg_max(score_home, (event_ts, event_id)) AS live_home,
+         arg_max(score_away, (event_ts, event_id)) AS live_away
+  FROM {LIVE_FIRST} WHERE type = 'full_time' AND match_id IS NOT NULL GROUP BY match_id
+), bounds AS (SELECT min(event_ts) AS lo, max(event_ts) AS hi FROM {LIVE_EVENTS}),
+pub AS (
+  SELECT matchId AS match_id, date, scoreFullTime.home AS final_home, scoreFullTime.away AS final_away
+  FROM {CURRENT_MATCHES} WHERE status = 'FINISHED' AND scoreDuration = 'REGULAR'
+)
+SELECT coalesce(f.match_id, p.match_id) AS match_id,
+       CASE WHEN f.match_id IS NOT NULL AND p.match_id IS NOT NULL THEN 'mismatch'
+            WHEN p.match_id IS NULL THEN 'missing_published' ELSE 'missing_live' END AS kind,
+       f.live_home, f.live_away, p.final_home, p.final_away
+FROM finals f FULL OUTER JOIN pub p ON f.match_id = p.match_id, bounds b
+WHERE (f.match_id IS NOT NULL AND p.match_id IS NOT NULL
+       AND (f.live_home IS DISTINCT FROM p.final_home OR f.live_away IS DISTINCT FROM p.final_away))
+   OR (p.match_id IS NULL)
+   OR (f.match_id IS NULL AND TRY_CAST(p.date AS TIMESTAMPTZ) BETWEEN b.lo AND b.hi)
+"""
+
+_LIVE_GOALS = f"""(
+  SELECT competition_id, regexp_replace(player, '^\\s+|\\s+$', '', 'g') AS player
+  FROM {LIVE_ANY_FIRST}
+  WHERE type = 'goal' AND own_goal IS DISTINCT FROM true AND player IS NOT NULL
+)"""
+
+SCORERS_LEADERBOARD = f"""
+SELECT competition_id, rank, player, goals FROM (
+  SELECT competition_id, player, count(*) AS goals,
+         CAST(row_number() OVER (PARTITION BY competition_id ORDER BY count(*) DESC, player ASC) AS INTEGER) AS rank
+  FROM {_LIVE_GOALS} GROUP BY competition_id, player
+) WHERE rank <= 10
+"""
+
+CARDS_PER_TEAM = f"""
+SELECT competition_id, team_id, count(*) FILTER (WHERE card = 'yellow') AS yellow,
+       count(*) FILTER (WHERE card = 'red') AS red
+FROM {LIVE_ANY_FIRST} WHERE type = 'card' AND team_id IS NOT NULL GROUP BY competition_id, team_id
+"""
+
+SCORER_HEAVY_HITTERS = f"""
+SELECT player, count(*) AS goals FROM {_LIVE_GOALS} GROUP BY player
+HAVING count(*) >= 0.005 * (SELECT count(*) FROM {_LIVE_GOALS})
+"""
+
 DEFINITIONS = {
     "format_matches": FORMAT_MATCHES,
     "format_competitions": FORMAT_COMPETITIONS,
@@ -635,4 +765,14 @@ DEFINITIONS = {
     "pending_inputs": PENDING_INPUTS,
     "plan_requests": PLAN_REQUESTS,
     "extract_and_land": EXTRACT_AND_LAND,
+    "live_feed_ingest": LIVE_FEED_INGEST,
+    "live_rejects": LIVE_REJECTS,
+    "live_event_dedup": LIVE_EVENT_DEDUP,
+    "live_score_state": LIVE_SCORE_STATE,
+    "live_goals_windowed": LIVE_GOALS_WINDOWED,
+    "live_match_sessions": LIVE_MATCH_SESSIONS,
+    "live_vs_final_reconcile": LIVE_VS_FINAL_RECONCILE,
+    "scorers_leaderboard": SCORERS_LEADERBOARD,
+    "cards_per_team": CARDS_PER_TEAM,
+    "scorer_heavy_hitters": SCORER_HEAVY_HITTERS,
 }
