@@ -17,7 +17,12 @@ from matchflow.operators.summary import ENRICHED_COLUMNS, SUMMARY_COLUMNS
 from matchflow.plans import formatted as fmt
 from matchflow.functions.json import is_json_object
 from matchflow.functions.schemas import DOCUMENTED_KEYS
-from matchflow.session import work_dir
+from matchflow.functions.json import decode_fenced
+from matchflow.functions.schemas import TEAM_PAGE
+from matchflow.plans import daily
+from matchflow.session import lake_root, work_dir
+from matchflow.sinks import lake as lake_sink
+from matchflow.sinks import search
 from matchflow.sources import remote
 from matchflow.streaming import live as live_stream
 from matchflow.sources.responses import (
@@ -275,9 +280,23 @@ def plan_requests(spark: SparkSession, source_dir: str, run_date=None, base_url:
     return remote.plan_requests(_catalogue_codes(spark, source_dir, (d, d)), base_url)
 
 
-def extract_and_land(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per request slot: attempts, last status and the response that stands, if any."""
-    return quality.slot_report(_all_responses(spark, source_dir))
+def extract_and_land(spark: SparkSession, source_dir: str, raw_root: str | None = None) -> DataFrame:
+    """Ingest every recorded request slot once: land the standing usable body of each slot
+    in the raw zone (body unchanged, fetch time kept), keep failed slots in a reject
+    table with their error, and report attempts and outcome per slot."""
+    raw = raw_root or f"{lake_root(spark)}/raw/football_data"
+    responses = _all_responses(spark, source_dir).withColumn("_usable", (F.col("status") == 200)
+                                                            & is_json_object(F.col("body")))
+    lake_sink.land_responses(responses.where("_usable").drop("_usable"), f"{raw}/landed")
+    report = quality.slot_report(responses.drop("_usable"))
+    order = F.struct("fetched_at", "response_id")
+    failed = (responses.groupBy("dataset", "snapshot_date", "resource_key", "page")
+              .agg(F.max(F.col("_usable").cast("int")).alias("_ok"), F.max_by("error", order).alias("error"),
+                   F.max_by("status", order).alias("last_status"))
+              .where(F.col("_ok") == 0).drop("_ok"))
+    failed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "snapshot_date").parquet(f"{raw}/rejected_slots")
+    return report
 
 
 # Live feed ---------------------------------------------------------------------------
@@ -375,3 +394,133 @@ def cards_per_team(spark: SparkSession, source_dir: str) -> DataFrame:
 def scorer_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Players scoring at least half a percent of all live-feed goals."""
     return live.heavy_hitters(_live_events_batch(spark, source_dir))
+
+
+# Pipeline, landing and publishing -------------------------------------------------------
+
+
+def raw_to_formatted(spark: SparkSession, source_dir: str, run_date=None, lake: str | None = None) -> DataFrame:
+    """Write a run date's four formatted tables (and rejects); row count per table."""
+    d = _run_date(spark, source_dir, run_date)
+    return daily.raw_to_formatted(spark, source_dir, lake or lake_root(spark), d)
+
+
+def formatted_to_usage(spark: SparkSession, source_dir: str, run_date=None, lake: str | None = None) -> DataFrame:
+    """Format a run date, then summarise its formatted tables into the usage zone and publish."""
+    d = _run_date(spark, source_dir, run_date)
+    root = lake or lake_root(spark)
+    daily.raw_to_formatted(spark, source_dir, root, d)
+    return daily.formatted_to_usage(spark, root, d)
+
+
+def refresh_snapshot(spark: SparkSession, source_dir: str, run_date=None, lake: str | None = None) -> DataFrame:
+    """The daily refresh of one run date: formatted tables, then the usage summary."""
+    d = _run_date(spark, source_dir, run_date)
+    return daily.refresh_snapshot(spark, source_dir, lake or lake_root(spark), d)
+
+
+def _range(spark, source_dir, start, end, dataset="matches"):
+    return parse_date_range(start, end) if start is not None else run_date_range(spark, source_dir, dataset)
+
+
+def backfill_snapshots(spark: SparkSession, source_dir: str, start=None, end=None,
+                       lake: str | None = None) -> DataFrame:
+    """Formatted tables and summaries for a range of run dates (default: every landed date)."""
+    first, last = _range(spark, source_dir, start, end)
+    return daily.backfill_snapshots(spark, source_dir, lake or lake_root(spark), first, last)
+
+
+def summary_daily_delta(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """How each competition's totals move from one run date to the next."""
+    return daily.summary_daily_delta(backfill_snapshots(spark, source_dir, start, end))
+
+
+def index_export(spark: SparkSession, source_dir: str, dataset_path: str | None = None,
+                 index: str = "football_usage", id_columns=("snapshot_date", "competitionId")) -> DataFrame:
+    """Export a Parquet dataset to a search index as documents with stable ids.
+
+    Without a dataset path, the usage summary of every landed date is built first.
+    Returns the documents as the index holds them.
+    """
+    if dataset_path is None:
+        root = lake_root(spark)
+        first, last = run_date_range(spark, source_dir, "matches")
+        daily.backfill_snapshots(spark, source_dir, root, first, last)
+        dataset_path = daily.Zones(root).usage
+    target = work_dir(spark, "index")
+    docs = search.documents(spark.read.parquet(dataset_path), list(id_columns))
+    search.publish(docs, index, target)
+    return search.read_bulk(spark, target, index)
+
+
+def land_keyed(spark: SparkSession, source_dir: str, raw_root: str | None = None) -> DataFrame:
+    """Land competition details and match pages by dataset, date, key and page; read the zone back."""
+    raw = raw_root or f"{lake_root(spark)}/raw/football_data/keyed"
+    for dataset in ("competition", "matches"):
+        r = read_responses(spark, source_dir, dataset).where(F.col("status") == 200)
+        lake_sink.land_responses(r.withColumn("dataset", F.lit(dataset)), raw)
+    zone = spark.read.parquet(raw)
+    return zone.select("dataset", "snapshot_date", "resource_key", "page", "response_id",
+                       F.coalesce(F.char_length("body"), F.lit(0)).cast("long").alias("body_chars"))
+
+
+def land_daily(spark: SparkSession, source_dir: str, raw_root: str | None = None) -> DataFrame:
+    """Land each date's team listing pages as that date's collection; read back per date."""
+    raw = raw_root or f"{lake_root(spark)}/raw/football_data"
+    r = read_responses(spark, source_dir, "teams").where(F.col("status") == 200)
+    lake_sink.land_daily(r, raw, "teams")
+    landed = spark.read.parquet(f"{raw}/teams")
+    decoded = decode_fenced(landed, "body", TEAM_PAGE, "doc")
+    n_teams = F.size(F.filter(F.coalesce(F.col("doc.teams"), F.array()), lambda t: t.isNotNull()))
+    return decoded.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count(F.when(F.col("doc_ok"), 1)).alias("parsed_pages"),
+        F.sum(F.when(F.col("doc_ok"), n_teams).otherwise(0)).cast("long").alias("teams"),
+    )
+
+
+def write_replicated(spark: SparkSession, source_dir: str, run_date=None, roots: list[str] | None = None) -> DataFrame:
+    """Write a date's formatted matches under two storage roots, computed once."""
+    d = _run_date(spark, source_dir, run_date)
+    roots = roots or [work_dir(spark, "replica-a"), work_dir(spark, "replica-b")]
+    rows = fmt.formatted_matches(spark, source_dir, d, d).select("snapshot_date", *MATCH_COLUMNS)
+    outcomes = lake_sink.write_replicated(rows, roots, "formatted/football_data/matches", d)
+    report = []
+    for root, ok, _error in outcomes:
+        count = (lake_sink.read_dates(spark, f"{root}/formatted/football_data/matches", d).count() if ok else None)
+        report.append((root, count, ok))
+    failed = [(root, err) for root, ok, err in outcomes if not ok]
+    if failed:
+        raise RuntimeError(f"replicated write failed at {len(failed)} of {len(outcomes)} roots: {failed}; "
+                           f"report: {report}")
+    return spark.createDataFrame(report, "root string, row_count bigint, succeeded boolean")
+
+
+def _recorded(spark, source_dir, d):
+    frames = [read_responses(spark, source_dir, ds, (d, d)).withColumn("dataset", F.lit(ds))
+              for ds in ("catalogue", "competition", "matches", "teams")]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def fetch_keyed(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Fetch detail, standings and matches of every catalogue code of a date.
+
+    Offline, the recorded responses of that date answer the requests (replay);
+    ``sources.remote.fetch`` with ``http_transport`` does the same against the API.
+    """
+    d = _run_date(spark, source_dir, run_date, "catalogue")
+    requests = remote.plan_requests(_catalogue_codes(spark, source_dir, (d, d)), DEFAULT_BASE_URL)
+    return remote.replay(requests.where(F.col("dataset") != "teams"), _recorded(spark, source_dir, d))
+
+
+def fetch_collection(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Fetch the paged team listing of a date as page rows (replayed from recorded responses)."""
+    d = _run_date(spark, source_dir, run_date, "teams")
+    requests = spark.range(1).select(F.lit("teams").alias("dataset"), F.lit("teams").alias("resource_key"),
+                                     F.lit(f"{DEFAULT_BASE_URL}/teams").alias("url"))
+    recorded = read_responses(spark, source_dir, "teams", (d, d)).withColumn("dataset", F.lit("teams")).withColumn(
+        "resource_key", F.lit("teams"))
+    return remote.replay(requests, recorded)

@@ -729,6 +729,67 @@ SELECT player, count(*) AS goals FROM {_LIVE_GOALS} GROUP BY player
 HAVING count(*) >= 0.005 * (SELECT count(*) FROM {_LIVE_GOALS})
 """
 
+# Formatted tables over every date (for ranges).
+_M_ALL = _match_elements(_usable("match_responses"))
+_C_ALL = _competition_rows(_usable("competition_responses"))
+_S_ALL = _season_elements(_usable("competition_responses"))
+
+BACKFILL_SNAPSHOTS = f"""
+SELECT m.snapshot_date, m.competitionId, c.name,
+       CAST(sum(m.scoreHalfTime.home + m.scoreHalfTime.away) AS BIGINT) AS totalHalfTimeScore,
+       CAST(sum(m.scoreFullTime.home + m.scoreFullTime.away) AS BIGINT) AS totalFullTimeScore,
+       count(m.matchId) AS totalMatch, count(DISTINCT m.awayTeamId) AS totalTeams
+FROM {_M_ALL} m
+JOIN {_C_ALL} c ON m.snapshot_date = c.snapshot_date AND m.competitionId = c.id
+JOIN {_S_ALL} s ON c.snapshot_date = s.snapshot_date AND c.seasonId = s.id
+GROUP BY m.snapshot_date, m.competitionId, c.name
+"""
+
+SUMMARY_DAILY_DELTA = f"""
+SELECT snapshot_date, competitionId, totalMatch,
+       totalMatch - lag(totalMatch) OVER w AS delta_match, totalFullTimeScore,
+       totalFullTimeScore - lag(totalFullTimeScore) OVER w AS delta_full_time, totalTeams,
+       totalTeams - lag(totalTeams) OVER w AS delta_teams
+FROM ({BACKFILL_SNAPSHOTS})
+WINDOW w AS (PARTITION BY competitionId ORDER BY snapshot_date)
+"""
+
+RAW_TO_FORMATTED = f"""
+SELECT 'competition' AS table_name, count(*) AS row_count FROM {_C}
+UNION ALL SELECT 'season', count(*) FROM {_S}
+UNION ALL SELECT 'matches', count(*) FROM {_M}
+UNION ALL SELECT 'teams', count(*) FROM {_T}
+"""
+
+LAND_KEYED = """
+SELECT dataset, snapshot_date, resource_key, page, response_id, CAST(coalesce(length(body), 0) AS BIGINT) AS body_chars
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset, snapshot_date, resource_key, page
+                               ORDER BY fetched_at DESC, response_id DESC) AS k
+  FROM (SELECT 'competition' AS dataset, * FROM competition_responses WHERE status = 200
+        UNION ALL SELECT 'matches', * FROM match_responses WHERE status = 200)
+) WHERE k = 1
+"""
+
+LAND_DAILY = """
+WITH pages AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_date, page ORDER BY fetched_at DESC, response_id DESC) AS k
+    FROM team_responses WHERE status = 200
+  ) WHERE k = 1
+), parsed AS (
+  SELECT snapshot_date,
+         CASE WHEN coalesce(json_valid(body), false)
+               AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT' THEN body END AS j
+  FROM pages
+)
+SELECT snapshot_date, count(*) AS pages, count(j) AS parsed_pages,
+       CAST(coalesce(sum(CASE WHEN j IS NOT NULL THEN
+         len(list_filter(json_extract(j, '$.teams[*]'), lambda x: json_type(x) <> 'NULL')) ELSE 0 END), 0) AS BIGINT)
+         AS teams
+FROM parsed GROUP BY snapshot_date
+"""
+
 DEFINITIONS = {
     "format_matches": FORMAT_MATCHES,
     "format_competitions": FORMAT_COMPETITIONS,
@@ -775,4 +836,11 @@ DEFINITIONS = {
     "scorers_leaderboard": SCORERS_LEADERBOARD,
     "cards_per_team": CARDS_PER_TEAM,
     "scorer_heavy_hitters": SCORER_HEAVY_HITTERS,
+    "raw_to_formatted": RAW_TO_FORMATTED,
+    "formatted_to_usage": COMPETITION_SUMMARY,
+    "refresh_snapshot": COMPETITION_SUMMARY,
+    "backfill_snapshots": BACKFILL_SNAPSHOTS,
+    "summary_daily_delta": SUMMARY_DAILY_DELTA,
+    "land_keyed": LAND_KEYED,
+    "land_daily": LAND_DAILY,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,19 @@ def build_session(master: str | None = None, app_name: str = "matchflow",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or need scratch tables write below it. It must be set:
-    a machine-local default would break on a cluster.
+    Jobs that cut lineage or need scratch tables write below it. On a cluster it
+    must be set (a machine-local folder would not be shared). Only when the whole
+    application runs on one machine (a ``local`` master) and nothing is set, a
+    fresh temporary folder is taken and registered for the session.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = tempfile.mkdtemp(prefix="matchflow-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
