@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.dates import parse_date_range, parse_run_date
-from matchflow.operators import history, live, quality, results
+from matchflow.operators import graph, history, live, model, quality, results, sketches
 from matchflow.operators.formatting import COMPETITION_COLUMNS, MATCH_COLUMNS, SEASON_COLUMNS, TEAM_COLUMNS
 from matchflow.operators.summary import ENRICHED_COLUMNS, SUMMARY_COLUMNS
 from matchflow.plans import formatted as fmt
@@ -524,3 +524,52 @@ def fetch_collection(spark: SparkSession, source_dir: str, run_date=None) -> Dat
     recorded = read_responses(spark, source_dir, "teams", (d, d)).withColumn("dataset", F.lit("teams")).withColumn(
         "resource_key", F.lit("teams"))
     return remote.replay(requests, recorded)
+
+
+# Sketches, graphs and models -------------------------------------------------------------
+
+
+def _results(spark, source_dir):
+    return sketches.results(_current_matches(spark, source_dir))
+
+
+def approx_distinct_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated number of distinct teams per competition over all match versions."""
+    return sketches.approx_distinct_teams(_match_versions(spark, source_dir))
+
+
+def goal_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quantiles of goals per finished match, per competition."""
+    return sketches.goal_quantiles(_results(spark, source_dir))
+
+
+def sample_matches_stratified(spark: SparkSession, source_dir: str, seed: int = 42,
+                              fraction: float = 0.01) -> DataFrame:
+    """A reproducible one-percent random sample of current matches per competition."""
+    population = _current_matches(spark, source_dir).select("matchId", "competitionId")
+    return sketches.stratified_sample(population, "matchId", "competitionId", fraction, seed)
+
+
+def team_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected components of teams linked by any match they played."""
+    return graph.connected_components(graph.team_edges(_match_versions(spark, source_dir)))
+
+
+def team_power_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of teams over the results graph (losers hand weight to winners)."""
+    res = _results(spark, source_dir)
+    nodes = (res.select(F.explode(F.array("homeTeamId", "awayTeamId")).alias("node"))
+             .where(F.col("node").isNotNull()).distinct())
+    scores = graph.pagerank(nodes, graph.result_weights(res))
+    ranked = graph.global_position(scores, [F.col("score").desc(), F.col("node").asc()])
+    return ranked.select(F.col("node").alias("teamId"), "score", "position")
+
+
+def elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elo rating and matches played of every team over all results in kick-off order."""
+    return graph.elo(_results(spark, source_dir))
+
+
+def outcome_model(spark: SparkSession, source_dir: str, cutoff: str = "2025-10-01") -> DataFrame:
+    """Home/draw/away probabilities for results from ``cutoff`` on, learned from earlier ones."""
+    return model.fit_and_score(model.prematch_features(_results(spark, source_dir)), cutoff)
