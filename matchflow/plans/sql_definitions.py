@@ -411,8 +411,8 @@ WITH f AS (
   FROM {MATCH_VERSIONS} WHERE status = 'FINISHED' AND matchId IS NOT NULL
   WINDOW w AS (PARTITION BY matchId ORDER BY fetched_at, response_id)
 )
-SELECT matchId, arg_min(scoreFullTime, (fetched_at, response_id)) AS first_full_time,
-       arg_max(scoreFullTime, (fetched_at, response_id)) AS final_full_time,
+SELECT matchId, arg_min_null(scoreFullTime, (fetched_at, response_id)) AS first_full_time,
+       arg_max_null(scoreFullTime, (fetched_at, response_id)) AS final_full_time,
        count(*) FILTER (WHERE n > 1 AND scoreFullTime IS DISTINCT FROM prev) AS changes
 FROM f GROUP BY matchId
 HAVING count(DISTINCT coalesce(CAST(scoreFullTime AS VARCHAR), 'none')) > 1
@@ -445,7 +445,7 @@ r AS (
   SELECT matchId, competitionId, refereeId, any_value(status) AS status, min(name) AS name
   FROM r GROUP BY ALL
 )
-SELECT competitionId, refereeId, arg_max(name, matchId) AS name, count(*) AS matches,
+SELECT competitionId, refereeId, arg_max_null(name, matchId) AS name, count(*) AS matches,
        count(*) FILTER (WHERE status = 'FINISHED') AS finished
 FROM per_match GROUP BY competitionId, refereeId
 """
@@ -592,8 +592,8 @@ UNION ALL SELECT 'teams', 'teams', 'https://api.example.org/v4/teams'
 
 EXTRACT_AND_LAND = f"""
 SELECT dataset, snapshot_date, resource_key, page, count(*) AS attempts,
-       arg_max(status, (fetched_at, response_id)) AS last_status,
-       arg_max(response_id, (fetched_at, response_id)) FILTER (WHERE status = 200 AND {_IS_OBJECT})
+       arg_max_null(status, (fetched_at, response_id)) AS last_status,
+       arg_max_null(response_id, (fetched_at, response_id)) FILTER (WHERE status = 200 AND {_IS_OBJECT})
          AS landed_response_id
 FROM {ALL_RESPONSES}
 GROUP BY dataset, snapshot_date, resource_key, page
@@ -655,8 +655,8 @@ SELECT event_id, match_id, type, minute, event_ts, received_at, msg_offset FROM
 
 LIVE_SCORE_STATE = f"""
 SELECT match_id, count(DISTINCT event_id) FILTER (WHERE type = 'goal') AS goals,
-       arg_max(score_home, (minute, event_ts, event_id)) FILTER (WHERE has_score) AS score_home,
-       arg_max(score_away, (minute, event_ts, event_id)) FILTER (WHERE has_score) AS score_away,
+       arg_max_null(score_home, (minute, event_ts, event_id)) FILTER (WHERE has_score) AS score_home,
+       arg_max_null(score_away, (minute, event_ts, event_id)) FILTER (WHERE has_score) AS score_away,
        coalesce(bool_or(type = 'full_time'), false) AS finished, max(event_ts) AS last_event_ts
 FROM {LIVE_FIRST} WHERE match_id IS NOT NULL GROUP BY match_id
 """
@@ -685,8 +685,8 @@ FROM s GROUP BY match_id, sid
 
 LIVE_VS_FINAL_RECONCILE = f"""
 WITH finals AS (
-  SELECT match_id, arg_max(score_home, (event_ts, event_id)) AS live_home,
-         arg_max(score_away, (event_ts, event_id)) AS live_away
+  SELECT match_id, arg_max_null(score_home, (event_ts, event_id)) AS live_home,
+         arg_max_null(score_away, (event_ts, event_id)) AS live_away
   FROM {LIVE_FIRST} WHERE type = 'full_time' AND match_id IS NOT NULL GROUP BY match_id
 ), bounds AS (SELECT min(event_ts) AS lo, max(event_ts) AS hi FROM {LIVE_EVENTS}),
 pub AS (
