@@ -5,7 +5,8 @@ earlier (a time-ranged window per team): games played, points, goals for and
 against per game. A multinomial logistic regression (Spark ML, trained on the
 cluster) gives probabilities, blended with the training outcome shares; the
 regularisation and the blend weight are chosen on the last fifth of the training
-period, so the model falls back to the shares when the features carry no signal.
+period, and the model is used only when its log-loss gain over the shares there
+exceeds two standard errors; otherwise the shares are predicted.
 """
 
 from __future__ import annotations
@@ -56,9 +57,11 @@ def prematch_features(res: DataFrame) -> DataFrame:
 
 
 def _shares(train: DataFrame) -> list[float]:
+    """Outcome shares of the training rows (a class never seen gets a tiny floor)."""
     counts = {int(r[0]): r[1] for r in train.groupBy("label").count().collect()}
     total = sum(counts.values())
-    return [(counts.get(i, 0) + 1.0) / (total + 3.0) for i in range(3)]
+    raw = [max(counts.get(i, 0) / total, 1e-9) for i in range(3)]
+    return [x / sum(raw) for x in raw]
 
 
 def _blended(pred: DataFrame, prior: list[float], weight: float) -> DataFrame:
@@ -67,11 +70,20 @@ def _blended(pred: DataFrame, prior: list[float], weight: float) -> DataFrame:
     return pred.select("*", *cols)
 
 
-def _log_loss(scored: DataFrame) -> float:
-    pick = (F.when(F.col("label") == 0, F.col("p0")).when(F.col("label") == 1, F.col("p1"))
-            .otherwise(F.col("p2")))
-    value = scored.agg(F.avg(-F.log(F.greatest(pick, F.lit(1e-15))))).first()[0]
-    return math.inf if value is None else value
+def _pick(prefix: str = "p"):
+    return (F.when(F.col("label") == 0, F.col(f"{prefix}0")).when(F.col("label") == 1, F.col(f"{prefix}1"))
+            .otherwise(F.col(f"{prefix}2")))
+
+
+def _gain(scored: DataFrame, prior: list[float]) -> tuple[float, float]:
+    """Mean log-loss reduction against the shares on hold-out rows, and its standard error."""
+    prior_p = (F.when(F.col("label") == 0, F.lit(prior[0])).when(F.col("label") == 1, F.lit(prior[1]))
+               .otherwise(F.lit(prior[2])))
+    diff = -F.log(prior_p) + F.log(F.greatest(_pick(), F.lit(1e-15)))
+    row = scored.agg(F.avg(diff), F.stddev_samp(diff), F.count(F.lit(1))).first()
+    if row is None or row[0] is None or not row[2]:
+        return -math.inf, math.inf
+    return row[0], (row[1] or 0.0) / math.sqrt(row[2])
 
 
 def fit_and_score(features: DataFrame, cutoff, reg_params=(0.1, 0.01), weights=(0.0, 0.25, 0.5, 0.75, 1.0)) -> DataFrame:
@@ -87,15 +99,18 @@ def fit_and_score(features: DataFrame, cutoff, reg_params=(0.1, 0.01), weights=(
         split = train.approxQuantile("t", [0.8], 0.001)[0]
         fit_part, hold = train.where(F.col("t") < split), train.where(F.col("t") >= split)
         prior_fit = _shares(fit_part) if fit_part.limit(1).count() else _shares(train)
-        best, best_loss = (None, 0.0), math.inf
+        best, best_gain = (None, 0.0), 0.0
         if fit_part.limit(1).count() and hold.limit(1).count():
             for reg in reg_params:
                 model = LogisticRegression(family="multinomial", regParam=reg, maxIter=100).fit(fit_part)
                 scored = model.transform(hold)
                 for w in weights:
-                    loss = _log_loss(_blended(scored, prior_fit, w))
-                    if loss < best_loss - 1e-12:
-                        best, best_loss = (reg, w), loss
+                    if w == 0.0:
+                        continue
+                    gain, stderr = _gain(_blended(scored, prior_fit, w), prior_fit)
+                    # Use the model only where it beats the shares by more than noise.
+                    if gain - 2 * stderr > best_gain:
+                        best, best_gain = (reg, w), gain - 2 * stderr
         prior = _shares(train)
     reg, weight = best
     if reg is None or weight == 0.0:
