@@ -67,40 +67,59 @@ def result_weights(res: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.sum("w").alias("w")))
 
 
+# Largest node count whose score vector is broadcast to every task (about 16 bytes a node).
+BROADCAST_NODES = 2_000_000
+
+
 def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             steps_per_check: int = 5) -> DataFrame:
+             steps_per_check: int = 20) -> DataFrame:
     """Weighted PageRank (node, score) with uniform teleport; scores sum to 1.
 
     Out-weights are normalised per node; the mass of nodes without out-weight is
-    spread evenly over all nodes. Power iteration until the L1 change over
-    ``steps_per_check`` steps is below ``tol``; state is materialised once per check.
+    spread evenly over all nodes. Teleport and that spread add the same amount to
+    every node, so the scores are proportional to the solution of
+    ``y = damping * P'y + 1`` (P' the normalised links): each power step is one join
+    and one aggregation with no global term, and the scores are ``y / sum(y)``.
+    Iterates until the L1 change of the normalised scores over ``steps_per_check``
+    steps is below ``tol``; state is materialised once per check. The score vector
+    is broadcast to the link tasks only when the node count is within
+    ``BROADCAST_NODES``; beyond it the links and scores are joined by shuffle.
     """
-    n = nodes.count()
     out = weights.groupBy("src").agg(F.sum("w").alias("out"))
     norm = _cut(weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
-    dangling_nodes = _cut(nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti"))
-    ranks = _cut(nodes.select("node", F.lit(1.0 / n).alias("score")))
-    base = (1.0 - damping) / n
-
-    def step(ranks: DataFrame) -> DataFrame:
-        flow = (norm.join(ranks, norm["src"] == ranks["node"])
-                .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("inflow")))
-        dangling = ranks.join(dangling_nodes, "node").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        return (ranks.select("node").join(flow, ranks["node"] == flow["dst"], "left")
-                .select("node", (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0))
-                                                                  + dangling / F.lit(n))).alias("score")))
+    base = _cut(nodes.select("node"))
+    small = base.count() <= BROADCAST_NODES
+
+    def fit(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    def y_of(inflow_col):
+        # y = 1 + damping * inflow; a node without inflow has y = 1.
+        return F.lit(1.0) + F.lit(damping) * F.coalesce(inflow_col, F.lit(0.0))
 
+    def step(state: DataFrame) -> DataFrame:
+        prev = state.select(F.col("node").alias("_src"), F.col("inflow").alias("_in"))
+        joined = norm.join(fit(prev), norm["src"] == prev["_src"], "left")
+        return joined.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * y_of(F.col("_in"))).alias("inflow"))
+
+    def normalised(state: DataFrame) -> DataFrame:
+        y = base.join(state, "node", "left").select("node", y_of(F.col("inflow")).alias("y"))
+        return y.select("node", (F.col("y") / y.agg(F.sum("y")).scalar()).alias("score"))
+
+    inflow = _cut(base.limit(0).select("node", F.lit(0.0).alias("inflow")))
+    scores = _cut(normalised(inflow))
     while True:
-        new = ranks
+        new = inflow
         for _ in range(steps_per_check):
             new = step(new)
-        new = _cut(new)
-        delta = (new.join(ranks.withColumnRenamed("score", "old"), "node")
+        inflow = _cut(new)
+        new_scores = _cut(normalised(inflow))
+        delta = (new_scores.join(scores.withColumnRenamed("score", "old"), "node")
                  .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
-        ranks = new
+        scores = new_scores
         if delta is None or delta < tol:
             break
-    return ranks
+    return scores
 
 
 def global_position(df: DataFrame, order: list) -> DataFrame:
