@@ -94,6 +94,32 @@ DOCUMENTED_KEYS = {
     "matches": ["filters", "resultSet", "competition", "matches"],
 }
 
+def prune(schema: T.StructType, paths: list[str]) -> T.StructType:
+    """The part of ``schema`` holding only the dotted ``paths`` (arrays are stepped through).
+
+    A narrower schema makes the JSON reader skip everything else, and keeps the
+    decoded rows that travel through shuffles small.
+    """
+    wanted: dict[str, list[str]] = {}
+    for path in paths:
+        head, _, rest = path.partition(".")
+        wanted.setdefault(head, [])
+        if rest:
+            wanted[head].append(rest)
+    fields = []
+    for f in schema.fields:
+        if f.name not in wanted:
+            continue
+        sub = wanted[f.name]
+        dtype = f.dataType
+        if sub and isinstance(dtype, T.StructType):
+            dtype = prune(dtype, sub)
+        elif sub and isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+            dtype = T.ArrayType(prune(dtype.elementType, sub), dtype.containsNull)
+        fields.append(T.StructField(f.name, dtype, f.nullable))
+    return T.StructType(fields)
+
+
 # Field names the analyzer could confuse with another field of the same struct
 # (it resolves names ignoring case): parsed under the first name, then renamed.
 ALTERNATE_SPELLINGS = {"currentMatchday": "currentMatchDayAlt"}

@@ -9,10 +9,10 @@ deduplication of competitions by id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from matchflow.functions.json import matchday_of
 from matchflow.sources.responses import keep_first
 
 COMPETITION_COLUMNS = [
@@ -30,6 +30,27 @@ TEAM_COLUMNS = ["id", "name", "shortName", "tla", "crest", "address", "website",
                 "venue"]
 
 
+def pick(col: Column, dtype: T.DataType, path: str, default: T.DataType = T.StringType()) -> Column:
+    """``col.<path>`` when the declared type has it, else a typed NULL.
+
+    Lets the formatters run over documents decoded with a pruned schema.
+    """
+    for name in path.split("."):
+        if isinstance(dtype, T.StructType) and name in dtype.fieldNames():
+            col, dtype = col[name], dtype[name].dataType
+        else:
+            return F.lit(None).cast(default)
+    return col
+
+
+def _doc_type(docs: DataFrame) -> T.StructType:
+    return docs.schema["doc"].dataType
+
+
+def _element_type(docs: DataFrame, array_field: str) -> T.DataType:
+    return _doc_type(docs)[array_field].dataType.elementType
+
+
 def _elements(docs: DataFrame, array_field: str, alias: str, *keep: str) -> DataFrame:
     """One row per non-null element of ``doc.<array_field>``; NULL or empty arrays give none."""
     return (
@@ -45,26 +66,31 @@ def format_competitions(docs: DataFrame) -> DataFrame:
     sharing an id, the greatest ``lastUpdated`` text wins, then the latest fetch.
     The first array element is taken directly, without exploding the seasons.
     """
-    d = F.col("doc")
-    first_season = d["seasons"].getItem(0)
+    d, dt = F.col("doc"), _doc_type(docs)
+    L = T.LongType()
+    season_type = dt["seasons"].dataType.elementType
+    first = d["seasons"].getItem(0)
+    current_type = dt["currentSeason"].dataType if "currentSeason" in dt.fieldNames() else T.NullType()
+    current = d["currentSeason"] if "currentSeason" in dt.fieldNames() else F.lit(None)
     flat = docs.where((F.size(d["seasons"]) > 0) & d["id"].isNotNull()).select(
         "snapshot_date",
         "fetched_at",
         "response_id",
         d["id"].alias("id"),
-        d["code"].alias("code"),
-        d["name"].alias("name"),
-        d["type"].alias("type"),
-        d["emblem"].alias("emblem"),
-        d["lastUpdated"].alias("lastUpdated"),
-        d["area"]["id"].alias("areaId"),
-        d["area"]["code"].alias("areaCode"),
-        d["area"]["name"].alias("areaName"),
-        d["area"]["flag"].alias("areaFlag"),
-        d["currentSeason"]["id"].alias("currentSeasonId"),
-        matchday_of(d["currentSeason"]).alias("currentMatchDay"),
-        first_season["id"].alias("seasonId"),
-        first_season["winner"]["id"].alias("seasonWinnerId"),
+        pick(d, dt, "code").alias("code"),
+        pick(d, dt, "name").alias("name"),
+        pick(d, dt, "type").alias("type"),
+        pick(d, dt, "emblem").alias("emblem"),
+        pick(d, dt, "lastUpdated").alias("lastUpdated"),
+        pick(d, dt, "area.id", L).alias("areaId"),
+        pick(d, dt, "area.code").alias("areaCode"),
+        pick(d, dt, "area.name").alias("areaName"),
+        pick(d, dt, "area.flag").alias("areaFlag"),
+        pick(d, dt, "currentSeason.id", L).alias("currentSeasonId"),
+        F.coalesce(pick(current, current_type, "currentMatchDay", L),
+                   pick(current, current_type, "currentMatchDayAlt", L)).alias("currentMatchDay"),
+        pick(first, season_type, "id", L).alias("seasonId"),
+        pick(first, season_type, "winner.id", L).alias("seasonWinnerId"),
     )
     order = [F.col("lastUpdated").desc_nulls_last(), F.col("fetched_at").desc(), F.col("response_id").desc()]
     return keep_first(flat, ["snapshot_date", "id"], order).select("snapshot_date", *COMPETITION_COLUMNS)
@@ -75,16 +101,17 @@ def format_seasons(docs: DataFrame) -> DataFrame:
 
     Not deduplicated: a season listed twice gives two rows.
     """
-    s = F.col("season")
+    s, st = F.col("season"), _element_type(docs, "seasons")
+    L = T.LongType()
     return _elements(docs, "seasons", "season", "snapshot_date").select(
         "snapshot_date",
         F.col("doc.id").alias("competitionId"),
-        F.col("doc.code").alias("competitionCode"),
-        s["id"].alias("id"),
-        s["startDate"].alias("startDate"),
-        s["endDate"].alias("endDate"),
-        s["winner"]["id"].alias("winnerTeamId"),
-        matchday_of(s).alias("currentMatchDay"),
+        pick(F.col("doc"), _doc_type(docs), "code").alias("competitionCode"),
+        pick(s, st, "id", L).alias("id"),
+        pick(s, st, "startDate").alias("startDate"),
+        pick(s, st, "endDate").alias("endDate"),
+        pick(s, st, "winner.id", L).alias("winnerTeamId"),
+        F.coalesce(pick(s, st, "currentMatchDay", L), pick(s, st, "currentMatchDayAlt", L)).alias("currentMatchDay"),
     )
 
 
@@ -96,31 +123,35 @@ def format_matches(docs: DataFrame) -> DataFrame:
     ``competitionType``, ``lastUpdated`` and ``referees`` for the jobs that need them;
     unused ones are pruned by the optimizer.
     """
-    m = F.col("m")
+    m, mt = F.col("m"), _element_type(docs, "matches")
+    d, dt = F.col("doc"), _doc_type(docs)
+    L = T.LongType()
+    pair = T.StructType([T.StructField("home", L), T.StructField("away", L)])
     return _elements(docs, "matches", "m", "snapshot_date", "fetched_at", "response_id").select(
         "snapshot_date",
         "fetched_at",
         "response_id",
-        F.col("doc.competition.type").alias("competitionType"),
-        m["lastUpdated"].alias("lastUpdated"),
-        m["referees"].alias("referees"),
-        m["id"].alias("matchId"),
-        F.col("doc.competition.id").alias("competitionId"),
-        m["homeTeam"]["id"].alias("homeTeamId"),
-        m["awayTeam"]["id"].alias("awayTeamId"),
-        m["group"].alias("group"),
-        m["matchday"].alias("matchDay"),
-        m["stage"].alias("stage"),
-        m["utcDate"].alias("date"),
-        m["status"].alias("status"),
-        m["area"]["id"].alias("areaId"),
-        m["score"]["winner"].alias("winner"),
-        m["score"]["duration"].alias("scoreDuration"),
-        m["score"]["fullTime"].alias("scoreFullTime"),
-        m["score"]["halfTime"].alias("scoreHalfTime"),
-        m["score"]["regularTime"].alias("scoreRegularTime"),
-        m["score"]["extraTime"].alias("scoreExtraTime"),
-        m["score"]["penalties"].alias("penalties"),
+        pick(d, dt, "competition.type").alias("competitionType"),
+        pick(m, mt, "lastUpdated").alias("lastUpdated"),
+        pick(m, mt, "referees", T.ArrayType(T.StructType([T.StructField("id", L), T.StructField("name", T.StringType()),
+                                                          T.StructField("type", T.StringType())]))).alias("referees"),
+        pick(m, mt, "id", L).alias("matchId"),
+        pick(d, dt, "competition.id", L).alias("competitionId"),
+        pick(m, mt, "homeTeam.id", L).alias("homeTeamId"),
+        pick(m, mt, "awayTeam.id", L).alias("awayTeamId"),
+        pick(m, mt, "group").alias("group"),
+        pick(m, mt, "matchday", L).alias("matchDay"),
+        pick(m, mt, "stage").alias("stage"),
+        pick(m, mt, "utcDate").alias("date"),
+        pick(m, mt, "status").alias("status"),
+        pick(m, mt, "area.id", L).alias("areaId"),
+        pick(m, mt, "score.winner").alias("winner"),
+        pick(m, mt, "score.duration").alias("scoreDuration"),
+        pick(m, mt, "score.fullTime", pair).alias("scoreFullTime"),
+        pick(m, mt, "score.halfTime", pair).alias("scoreHalfTime"),
+        pick(m, mt, "score.regularTime", pair).alias("scoreRegularTime"),
+        pick(m, mt, "score.extraTime", pair).alias("scoreExtraTime"),
+        pick(m, mt, "score.penalties", pair).alias("penalties"),
     )
 
 

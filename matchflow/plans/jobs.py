@@ -75,13 +75,13 @@ def format_teams(spark: SparkSession, source_dir: str, run_date=None) -> DataFra
 def enrich_matches(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     """A date's matches with their competition and its first listed season."""
     d = _run_date(spark, source_dir, run_date)
-    return fmt.formatted(spark, source_dir, d).enriched().select(*ENRICHED_COLUMNS)
+    return fmt.formatted(spark, source_dir, d, summary_only=True).enriched().select(*ENRICHED_COLUMNS)
 
 
 def competition_summary(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     """Per competition of a date: matches, half- and full-time goals and distinct away teams."""
     d = _run_date(spark, source_dir, run_date)
-    return fmt.formatted(spark, source_dir, d).summary().select(*SUMMARY_COLUMNS)
+    return fmt.formatted(spark, source_dir, d, summary_only=True).summary().select(*SUMMARY_COLUMNS)
 
 
 def preview(spark: SparkSession, source_dir: str, run_date=None, rows: int = 20) -> DataFrame:
@@ -96,9 +96,13 @@ def preview(spark: SparkSession, source_dir: str, run_date=None, rows: int = 20)
     )
 
 
+def _result_matches(spark, source_dir, d):
+    return fmt.formatted_matches(spark, source_dir, d, fields=fmt.RESULT_MATCH_FIELDS)
+
+
 def _finished(spark, source_dir, run_date):
     d = _run_date(spark, source_dir, run_date)
-    return results.finished_matches(fmt.formatted_matches(spark, source_dir, d))
+    return results.finished_matches(_result_matches(spark, source_dir, d))
 
 
 def league_table(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
@@ -124,7 +128,7 @@ def goals_rollup(spark: SparkSession, source_dir: str, run_date=None) -> DataFra
 def status_cube(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     """A date's match elements over every combination of competition type and status."""
     d = _run_date(spark, source_dir, run_date)
-    return results.status_cube(fmt.formatted_matches(spark, source_dir, d)).drop("snapshot_date")
+    return results.status_cube(_result_matches(spark, source_dir, d)).drop("snapshot_date")
 
 
 def home_advantage(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
@@ -140,7 +144,7 @@ def top_scoring_matches(spark: SparkSession, source_dir: str, run_date=None) ->
 def upcoming_fixtures(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     """Each team's next three scheduled matches as seen on a date."""
     d = _run_date(spark, source_dir, run_date)
-    return results.upcoming_fixtures(fmt.formatted_matches(spark, source_dir, d)).drop("snapshot_date")
+    return results.upcoming_fixtures(_result_matches(spark, source_dir, d)).drop("snapshot_date")
 
 
 def title_counts(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
@@ -152,14 +156,14 @@ def title_counts(spark: SparkSession, source_dir: str, run_date=None) -> DataFra
 def orphan_references(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     """Matches of a date whose home or away team is missing from that date's team listing."""
     d = _run_date(spark, source_dir, run_date)
-    return quality.orphan_references(fmt.formatted_matches(spark, source_dir, d),
+    return quality.orphan_references(_result_matches(spark, source_dir, d),
                                      fmt.formatted_teams(spark, source_dir, d)).drop("snapshot_date")
 
 
 def score_consistency_check(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     """Rule violations among a date's finished match scores."""
     d = _run_date(spark, source_dir, run_date)
-    return quality.score_violations(fmt.formatted_matches(spark, source_dir, d)).drop("snapshot_date")
+    return quality.score_violations(_result_matches(spark, source_dir, d)).drop("snapshot_date")
 
 
 def _match_versions(spark, source_dir):
