@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,17 @@ from matchflow.sources.responses import read_responses, usable_documents
 
 @dataclass
 class Formatted:
-    """The four formatted tables (each with ``snapshot_date``) of a date range."""
+    """The four formatted tables (each with ``snapshot_date``) of a date range; the team
+    table is only planned when asked for."""
 
     competition: DataFrame
     season: DataFrame
     matches: DataFrame
-    teams: DataFrame
+    make_teams: Callable[[], DataFrame]
+
+    @property
+    def teams(self) -> DataFrame:
+        return self.make_teams()
 
     def enriched(self) -> DataFrame:
         return enrich_matches(self.matches, self.competition, self.season)
@@ -80,5 +86,5 @@ def formatted(spark: SparkSession, source_dir: str, first, last=None, summary_on
         competition=formatting.format_competitions(docs),
         season=formatting.format_seasons(docs),
         matches=formatted_matches(spark, source_dir, first, last, match_fields),
-        teams=formatted_teams(spark, source_dir, first, last),
+        make_teams=lambda: formatted_teams(spark, source_dir, first, last),
     )

@@ -45,15 +45,26 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table))
 
 
-def spread(df: DataFrame) -> DataFrame:
+_SPLITS: dict[tuple[str, str], int] = {}
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a scan over the cluster when it yields fewer splits than task slots.
 
     Response bodies compress about twenty to one, so a small file can hold more JSON
     than one task should parse. When the scan already has enough splits (any large
-    input) this returns it unchanged and adds no shuffle.
+    input) this returns it unchanged and adds no shuffle. The split count of a table
+    (``key``, its path) is looked up once per application.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    sc = df.sparkSession.sparkContext
+    slots = sc.defaultParallelism
+    cache_key = (sc.applicationId, key) if key else None
+    splits = _SPLITS.get(cache_key) if cache_key else None
+    if splits is None:
+        splits = df.rdd.getNumPartitions()
+        if cache_key:
+            _SPLITS[cache_key] = splits
+    if splits < slots:
         return df.repartition(slots)
     return df
 
@@ -66,10 +77,12 @@ def read_responses(spark: SparkSession, source_dir: str, dataset: str,
     pushed filter (and prunes partitions when the zone is partitioned by date).
     """
     df = read_table(spark, source_dir, TABLES[dataset])
+    splits_key = table_path(source_dir, TABLES[dataset])
+    spread(df, splits_key)
     if dates is not None:
         first, last = dates
         df = df.where(F.col("snapshot_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    return spread(df)
+    return spread(df, splits_key)
 
 
 def read_all_responses(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
