@@ -58,9 +58,12 @@ def snapshot_path(root: str, zone: str, table: str, run_date) -> str:
     return f"{zone_path(root, zone, table)}/snapshot_date={parse_run_date(run_date).isoformat()}"
 
 
-def request_url(base: Column | str, *parts) -> Column:
-    """``base/part/...`` as a column; parts may be columns or text."""
-    cols = [F.col(base) if isinstance(base, str) and not base.startswith(("http", "file")) else F.lit(base)
-            if isinstance(base, str) else base]
-    cols += [p if isinstance(p, Column) else F.lit(p) for p in parts]
-    return F.concat_ws("/", *cols)
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_midnight_seconds(day) -> Column:
+    """Epoch seconds of 00:00 UTC of a date given as ``yyyy-MM-dd`` text or a date."""
+    return F.unix_seconds(F.lit(f"{parse_run_date(str(day)[:10]).isoformat()}T00:00:00Z").cast("timestamp"))

@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchflow.functions.dates import utc_midnight_seconds
+
 FEATURES = ["h_n", "h_ppg", "h_gf", "h_ga", "a_n", "a_ppg", "a_gf", "a_ga", "h_new", "a_new"]
 
 
@@ -88,7 +90,7 @@ def _gain(scored: DataFrame, prior: list[float]) -> tuple[float, float]:
 
 def fit_and_score(features: DataFrame, cutoff, reg_params=(0.1, 0.01), weights=(0.0, 0.25, 0.5, 0.75, 1.0)) -> DataFrame:
     """Train on results kicked off before ``cutoff``; probabilities for results on or after it."""
-    cut = F.unix_seconds(F.lit(str(cutoff)).cast("timestamp"))
+    cut = utc_midnight_seconds(cutoff)
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features.fillna(0.0, FEATURES))
     train = data.where(F.col("t") < cut).persist()
     test = data.where(F.col("t") >= cut)

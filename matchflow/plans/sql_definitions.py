@@ -511,10 +511,10 @@ WHERE status = 200 AND NOT {_IS_OBJECT}
 """
 
 LATE_LANDINGS = f"""
-SELECT dataset, response_id, snapshot_date, resource_key, CAST(fetched_at AS DATE) AS fetched_date,
-       CAST(CAST(fetched_at AS DATE) - snapshot_date AS INTEGER) AS days_late
+SELECT dataset, response_id, snapshot_date, resource_key, CAST(timezone('UTC', fetched_at) AS DATE) AS fetched_date,
+       CAST(CAST(timezone('UTC', fetched_at) AS DATE) - snapshot_date AS INTEGER) AS days_late
 FROM {ALL_RESPONSES}
-WHERE status = 200 AND CAST(fetched_at AS DATE) > snapshot_date
+WHERE status = 200 AND CAST(timezone('UTC', fetched_at) AS DATE) > snapshot_date
 """
 
 RESPONSE_QUALITY_REPORT = f"""
@@ -524,7 +524,7 @@ WITH slot AS (
          count(*) FILTER (WHERE status = 429) AS rate_limited,
          count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
          count(*) FILTER (WHERE status = 200 AND NOT {_IS_OBJECT}) AS unparsable,
-         count(*) FILTER (WHERE status = 200 AND CAST(fetched_at AS DATE) > snapshot_date) AS late
+         count(*) FILTER (WHERE status = 200 AND CAST(timezone('UTC', fetched_at) AS DATE) > snapshot_date) AS late
   FROM {ALL_RESPONSES} GROUP BY ALL
 )
 SELECT dataset, snapshot_date, CAST(sum(responses) AS BIGINT) AS responses, CAST(sum(ok) AS BIGINT) AS ok,

@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for dates and timestamps, adaptive
 # execution for runtime re-planning (partition coalescing, skew splits, broadcast
-# conversion only when the measured side is small), and no web UI.
+# conversion only when the measured side is small), streaming state in RocksDB (the
+# per-event deduplication state grows with the feed), and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

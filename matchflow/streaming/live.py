@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matchflow.functions.dates import utc_date
 from matchflow.functions.schemas import LIVE_MESSAGE
 from matchflow.operators import live
 from matchflow.sources.responses import keep_first
@@ -56,12 +57,24 @@ def _batch_writer(outputs: dict[str, callable]):
 
 
 def start(stream: DataFrame, outputs: dict[str, callable], checkpoint: str, mode: str = "append",
-          available_now: bool = True) -> StreamingQuery:
-    """Start a query writing ``outputs`` (path -> batch selector) with a checkpoint."""
+          available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query writing ``outputs`` (path -> batch selector) with a checkpoint.
+
+    A new checkpoint fixes the number of state partitions for good; it is taken as
+    ``state_partitions`` (default: the cluster's parallelism) rather than whatever
+    shuffle setting the session happens to carry. A restarted query keeps its own.
+    """
+    spark = stream.sparkSession
     writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(outputs)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions",
+                   str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run(stream: DataFrame, outputs: dict[str, callable], checkpoint: str, mode: str = "append") -> None:
@@ -134,7 +147,7 @@ def latency_state(messages: DataFrame, path: str, checkpoint: str, accuracy: int
     """Delivery delay percentiles per channel and UTC day of arrival (every delivery counts)."""
     ev = live.events(live.decode_messages(messages)).where(F.col("event_ts").isNotNull())
     delay = (F.unix_micros("received_at") - F.unix_micros("event_ts")) / 1e6
-    agg = (ev.select("channel", F.to_date("received_at").alias("day"), delay.alias("delay"))
+    agg = (ev.select("channel", utc_date("received_at").alias("day"), delay.alias("delay"))
            .groupBy("channel", "day")
            .agg(F.count(F.lit(1)).alias("n"),
                 F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy).alias("p"))
