@@ -16,25 +16,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow.functions.json import matchday_of
+from matchflow.functions.schemas import DOCUMENT_SCHEMAS, prune
 from matchflow.sources.responses import decode_bodies, keep_first, latest_first
 
 FLAGGED = ["POSTPONED", "SUSPENDED", "CANCELLED"]
 TEAM_ATTRIBUTES = ["name", "shortName", "tla", "crest", "address", "website", "founded", "clubColors", "venue"]
 
 
-def usable_rows(responses: DataFrame, dataset: str) -> DataFrame:
-    """Every usable response with its decoded ``doc`` (no slot selection)."""
-    from matchflow.functions.schemas import DOCUMENT_SCHEMAS
+def usable_rows(responses: DataFrame, dataset: str, fields: list[str] | None = None) -> DataFrame:
+    """Every usable response with its decoded ``doc`` (no slot selection), decoded with
+    only ``fields`` when given."""
+    schema = DOCUMENT_SCHEMAS[dataset]
+    return decode_bodies(responses, prune(schema, fields) if fields else schema).where("usable").drop("usable")
 
-    return decode_bodies(responses, DOCUMENT_SCHEMAS[dataset]).where("usable").drop("usable")
 
+# Fields of match pages the version-based jobs read.
+VERSION_FIELDS = ["competition.id", "matches.id", "matches.status", "matches.utcDate", "matches.lastUpdated",
+                  "matches.homeTeam.id", "matches.awayTeam.id", "matches.score.fullTime", "matches.score.halfTime",
+                  "matches.score.duration"]
 
-def match_versions(match_responses: DataFrame) -> DataFrame:
+
+def match_versions(match_responses: DataFrame, with_referees: bool = False) -> DataFrame:
     """One row per match element of every usable match page of any date."""
     m = F.col("m")
+    fields = VERSION_FIELDS + (["matches.referees"] if with_referees else [])
+    docs = usable_rows(match_responses, "matches", fields)
+    referees = (m["referees"] if with_referees
+                else F.lit(None).cast("array<struct<id:bigint,name:string,type:string,nationality:string>>"))
     return (
-        usable_rows(match_responses, "matches")
-        .select("snapshot_date", "fetched_at", "response_id", "doc", F.explode("doc.matches").alias("m"))
+        docs.select("snapshot_date", "fetched_at", "response_id", "doc", F.explode("doc.matches").alias("m"))
         .where(m.isNotNull())
         .select(
             "snapshot_date", "fetched_at", "response_id",
@@ -48,7 +58,7 @@ def match_versions(match_responses: DataFrame) -> DataFrame:
             m["lastUpdated"].alias("lastUpdated"),
             m["homeTeam"]["id"].alias("homeTeamId"),
             m["awayTeam"]["id"].alias("awayTeamId"),
-            m["referees"].alias("referees"),
+            referees.alias("referees"),
         )
     )
 

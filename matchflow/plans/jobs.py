@@ -166,12 +166,12 @@ def score_consistency_check(spark: SparkSession, source_dir: str, run_date=None)
     return quality.score_violations(_result_matches(spark, source_dir, d)).drop("snapshot_date")
 
 
-def _match_versions(spark, source_dir):
-    return history.match_versions(read_responses(spark, source_dir, "matches"))
+def _match_versions(spark, source_dir, with_referees=False):
+    return history.match_versions(read_responses(spark, source_dir, "matches"), with_referees)
 
 
-def _current_matches(spark, source_dir):
-    return history.current_matches(_match_versions(spark, source_dir))
+def _current_matches(spark, source_dir, with_referees=False):
+    return history.current_matches(_match_versions(spark, source_dir, with_referees))
 
 
 def matches_current_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def postponement_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def referee_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matches per referee and competition over the current state of every match."""
-    return history.referee_workload(_current_matches(spark, source_dir))
+    return history.referee_workload(_current_matches(spark, source_dir, with_referees=True))
 
 
 def match_facts(spark: SparkSession, source_dir: str) -> DataFrame:
