@@ -53,6 +53,13 @@ def zone_path(root: str, zone: str, table: str) -> str:
     return f"{root.rstrip('/')}/{zone}/football_data/{table}"
 
 
+def snapshot_date_of_path(path: Column) -> Column:
+    """The run date encoded in a zone path (``.../snapshot_date=YYYY-MM-DD/...`` or a bare
+    ``/YYYY-MM-DD/`` folder), e.g. of ``_metadata.file_path``; NULL when there is none."""
+    found = F.regexp_extract(path, r"(?:snapshot_date=|/)(\d{4}-\d{2}-\d{2})(?:/|\.json|$)", 1)
+    return F.when(found != "", F.to_date(found)).otherwise(F.lit(None).cast("date"))
+
+
 def snapshot_path(root: str, zone: str, table: str, run_date) -> str:
     """The folder holding one run date of a date-partitioned table."""
     return f"{zone_path(root, zone, table)}/snapshot_date={parse_run_date(run_date).isoformat()}"
