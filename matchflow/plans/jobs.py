@@ -174,9 +174,23 @@ def _current_matches(spark, source_dir, with_referees=False):
     return history.current_matches(_match_versions(spark, source_dir, with_referees))
 
 
-def matches_current_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current state of every match: its newest fetched version over all run dates."""
-    return _current_matches(spark, source_dir).select(*history.CURRENT_MATCH_COLUMNS)
+def upsert_current_matches(spark: SparkSession, source_dir: str, table: str, dates=None) -> DataFrame:
+    """Merge the match versions of run dates ``dates`` = (first, last) (default: all) into the
+    current-matches table at ``table``; returns the new current version.
+
+    The merge keeps, per match id, the newest fetched version among the table and
+    the new versions, so merging dates in any order or twice gives the same table.
+    """
+    versions = history.match_versions(read_responses(spark, source_dir, "matches", dates))
+    merged = history.upsert_matches(lake_sink.read_current(spark, table), versions)
+    return spark.read.parquet(lake_sink.write_next_version(merged, table))
+
+
+def matches_current_upsert(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """The current state of every match: its newest fetched version over all run dates,
+    kept as an upserted table."""
+    table = table or f"{lake_root(spark)}/usage/football_data/current_matches"
+    return upsert_current_matches(spark, source_dir, table).select(*history.CURRENT_MATCH_COLUMNS)
 
 
 def competition_latest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -209,17 +223,29 @@ def referee_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.referee_workload(_current_matches(spark, source_dir, with_referees=True))
 
 
-def match_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current match state with competition and team names, for dashboards and search."""
-    return history.match_facts(_current_matches(spark, source_dir), competition_latest(spark, source_dir),
-                               team_latest(spark, source_dir))
+def match_facts(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Current match state with competition and team names, written as a table for dashboards
+    and the index export; returns the written rows."""
+    table = table or f"{lake_root(spark)}/usage/football_data/match_facts"
+    facts = history.match_facts(_current_matches(spark, source_dir), competition_latest(spark, source_dir),
+                                team_latest(spark, source_dir))
+    return spark.read.parquet(lake_sink.write_next_version(facts, table))
+
+
+def merge_team_history(spark: SparkSession, source_dir: str, table: str, first, last) -> DataFrame:
+    """Merge the team listings of run dates ``first``..``last`` into the history table."""
+    daily_states = history.daily_team_states(fmt.formatted_teams(spark, source_dir, first, last))
+    current = lake_sink.read_current(spark, table)
+    merged = history.team_history(daily_states) if current is None else history.merge_team_history(
+        current, daily_states)
+    return spark.read.parquet(lake_sink.write_next_version(merged, table))
 
 
-def team_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Dated versions of team attributes over all run dates."""
+def team_history_scd2(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Dated versions of team attributes over all run dates, kept as a history table."""
+    table = table or f"{lake_root(spark)}/usage/football_data/team_history"
     first, last = run_date_range(spark, source_dir, "teams")
-    teams = fmt.formatted_teams(spark, source_dir, first, last)
-    return history.team_history(history.daily_team_states(teams))
+    return merge_team_history(spark, source_dir, table, first, last)
 
 
 def split_responses(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -101,3 +101,38 @@ def land_daily(responses: DataFrame, raw_root: str, dataset: str) -> None:
 def write_rejects(rejects: DataFrame, table: str) -> None:
     """Append-or-replace rejected rows per date (raw body and reason kept)."""
     write_dates(rejects, table)
+
+
+def _versions(spark, table: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    done = []
+    for name in names:
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
+def read_current(spark, table: str) -> DataFrame | None:
+    """The latest complete version of a versioned table, or None if it has none yet."""
+    versions = _versions(spark, table)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{table.rstrip('/')}/version={versions[-1]:08d}")
+
+
+def write_next_version(df: DataFrame, table: str) -> str:
+    """Write ``df`` as the next version of a versioned table.
+
+    A merge reads the current version and writes a new one beside it, so nothing
+    is overwritten in place and a failed write leaves the current version as it was
+    (a version counts only once its commit marker exists).
+    """
+    versions = _versions(df.sparkSession, table)
+    path = f"{table.rstrip('/')}/version={(versions[-1] + 1 if versions else 1):08d}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
