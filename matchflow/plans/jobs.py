@@ -254,9 +254,15 @@ def split_responses(spark: SparkSession, source_dir: str) -> DataFrame:
         "response_id", "accepted", "reason")
 
 
-def quarantine_bad_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Success responses whose body cannot be read, with the reason (raw body kept by the operator)."""
-    return quality.quarantine(_all_responses(spark, source_dir)).select(
+def quarantine_bad_documents(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Set aside success responses whose body cannot be read: written, raw body and reason
+    kept, to a quarantine table partitioned by run date; returns the quarantined rows."""
+    table = table or f"{lake_root(spark)}/raw/football_data/quarantine"
+    bad = quality.quarantine(_all_responses(spark, source_dir)).select(
+        "dataset", "response_id", "snapshot_date", "resource_key", "page", "file_name", "status", "body",
+        "error", "fetched_at", "reason")
+    lake_sink.write_dates(bad, table)
+    return lake_sink.read_dates(spark, table, schema=bad.schema).select(
         "dataset", "response_id", "snapshot_date", "resource_key", "file_name", "reason")
 
 

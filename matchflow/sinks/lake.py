@@ -42,9 +42,15 @@ def write_date_once(df: DataFrame, table: str, run_date) -> str:
     return path
 
 
-def read_dates(spark, table: str, first=None, last=None) -> DataFrame:
-    """A date-partitioned table, optionally limited to ``first``..``last`` (partition pruning)."""
-    df = spark.read.option("basePath", table).parquet(table)
+def read_dates(spark, table: str, first=None, last=None, schema=None) -> DataFrame:
+    """A date-partitioned table, optionally limited to ``first``..``last`` (partition pruning).
+
+    With ``schema`` a table without any row yet reads as empty instead of failing.
+    """
+    reader = spark.read.option("basePath", table)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(table)
     if first is not None:
         last = last if last is not None else first
         df = df.where(F.col("snapshot_date").between(F.lit(parse_run_date(first)), F.lit(parse_run_date(last))))
