@@ -161,18 +161,23 @@ def elo(res: DataFrame, k: float = 20.0, start: float = 1500.0) -> DataFrame:
     pending = _cut(games.join(hs, ["matchId", "homeTeamId"]).join(aw, ["matchId", "awayTeamId"]))
     state = _cut(seq.select("team").distinct().select("team", F.lit(start).alias("rating"),
                                                     F.lit(0).cast("long").alias("n")))
+    done = 0
     while True:
         sh = state.select(F.col("team").alias("homeTeamId"), F.col("rating").alias("rh"), F.col("n").alias("ih"))
         sa = state.select(F.col("team").alias("awayTeamId"), F.col("rating").alias("ra"), F.col("n").alias("ia"))
         ready = pending.join(sh, ["homeTeamId", "ih"]).join(sa, ["awayTeamId", "ia"])
         expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("ra") - F.col("rh")) / F.lit(400.0)))
         change = ready.select("homeTeamId", "awayTeamId", (F.lit(k) * (F.col("s") - expected)).alias("d"))
-        updates = _cut(change.select(F.inline(F.array(
+        updates = change.select(F.inline(F.array(
             F.struct(F.col("homeTeamId").alias("team"), F.col("d").alias("d")),
-            F.struct(F.col("awayTeamId").alias("team"), (-F.col("d")).alias("d"))))))
-        if updates.limit(1).count() == 0:
-            break
-        state = _cut(state.join(updates, "team", "left").select(
+            F.struct(F.col("awayTeamId").alias("team"), (-F.col("d")).alias("d")))))
+        new_state = _cut(state.join(updates, "team", "left").select(
             "team", (F.col("rating") + F.coalesce(F.col("d"), F.lit(0.0))).alias("rating"),
             (F.col("n") + F.when(F.col("d").isNotNull(), 1).otherwise(0)).alias("n")))
+        # Each processed match adds one to the count of both its teams; no change means done.
+        total = new_state.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        state = new_state
+        if total == done:
+            break
+        done = total
     return state.select(F.col("team").alias("teamId"), "rating", F.col("n").alias("matches"))
