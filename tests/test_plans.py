@@ -1,5 +1,7 @@
 """Physical plans: pushdown, pruning, one parse per body, no Python and no cartesian product."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -12,6 +14,19 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted_plan(df) -> str:
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()
+
+
+def plan_read_schema(df) -> str:
+    """The ReadSchema of the response-table scan in the formatted plan."""
+    lines = [line for line in formatted_plan(df).splitlines() if line.startswith("ReadSchema:")]
+    return lines[0] if lines else ""
+
+
 @pytest.fixture(scope="module")
 def src(data_dir):
     return os.path.join(data_dir, "sf0.01")
@@ -21,7 +36,10 @@ def test_flagship_plan(spark, src):
     plan = _plan(jobs.competition_summary(spark, src, "2025-10-26"))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "EqualTo(snapshot_date,2025-10-26)" in plan.replace(" ", "") or "snapshot_date" in plan
+    pushed = [line for line in formatted_plan(jobs.competition_summary(spark, src, "2025-10-26")).splitlines()
+              if line.startswith("PushedFilters:")]
+    assert pushed and all("GreaterThanOrEqual(snapshot_date,2025-10-26)" in line
+                          and "LessThanOrEqual(snapshot_date,2025-10-26)" in line for line in pushed)
 
 
 def test_dated_read_pushes_the_date_and_prunes_columns(spark, src):
@@ -30,8 +48,9 @@ def test_dated_read_pushes_the_date_and_prunes_columns(spark, src):
             if "FileScan parquet" in line or "Scan parquet" in line]
     assert scan, "no parquet scan"
     text = " ".join(scan)
-    assert "GreaterThanOrEqual(snapshot_date" in text or "snapshot_date" in text
-    assert "error" not in text.split("ReadSchema:")[-1]
+    assert "GreaterThanOrEqual(snapshot_date" in text.replace(" ", "")
+    read_schema = plan_read_schema(df)
+    assert "error" not in read_schema and "body" in read_schema
 
 
 def test_each_body_is_parsed_once(spark, src):
