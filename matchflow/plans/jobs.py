@@ -609,3 +609,11 @@ def elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 def outcome_model(spark: SparkSession, source_dir: str, cutoff: str = "2025-10-01") -> DataFrame:
     """Home/draw/away probabilities for results from ``cutoff`` on, learned from earlier ones."""
     return model.fit_and_score(model.prematch_features(_results(spark, source_dir)), cutoff)
+
+
+def league_table_history(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Standings of every run date in a range (default: every landed date), keyed by date,
+    so movements in position and points can be followed from day to day."""
+    first, last = _range(spark, source_dir, start, end)
+    matches = fmt.formatted_matches(spark, source_dir, first, last, fields=fmt.RESULT_MATCH_FIELDS)
+    return results.league_table(results.finished_matches(matches))

@@ -790,6 +790,40 @@ SELECT snapshot_date, count(*) AS pages, count(j) AS parsed_pages,
 FROM parsed GROUP BY snapshot_date
 """
 
+_FINISHED_ALL = f"""(
+  SELECT * EXCLUDE (k), scoreFullTime.home AS home_goals, scoreFullTime.away AS away_goals FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_date, matchId ORDER BY fetched_at DESC, response_id DESC) AS k
+    FROM {_match_elements(_usable("match_responses"))}
+    WHERE status IN ('FINISHED', 'AWARDED') AND scoreFullTime.home IS NOT NULL AND scoreFullTime.away IS NOT NULL
+  ) WHERE k = 1
+)"""
+
+LEAGUE_TABLE_HISTORY = f"""
+WITH r AS (
+  SELECT snapshot_date, competitionId, "group", teamId, goals_for, goals_against,
+         CASE WHEN goals_for > goals_against THEN 'W' WHEN goals_for = goals_against THEN 'D' ELSE 'L' END AS result
+  FROM (
+    SELECT snapshot_date, competitionId, "group", homeTeamId AS teamId, home_goals AS goals_for,
+           away_goals AS goals_against FROM {_FINISHED_ALL}
+    UNION ALL
+    SELECT snapshot_date, competitionId, "group", awayTeamId, away_goals, home_goals FROM {_FINISHED_ALL}
+  ) WHERE teamId IS NOT NULL
+), t AS (
+  SELECT snapshot_date, competitionId, "group", teamId, count(*) AS played,
+         count(*) FILTER (WHERE result = 'W') AS won, count(*) FILTER (WHERE result = 'D') AS drawn,
+         count(*) FILTER (WHERE result = 'L') AS lost,
+         CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against
+  FROM r GROUP BY ALL
+)
+SELECT snapshot_date, competitionId, "group", teamId,
+       CAST(row_number() OVER (PARTITION BY snapshot_date, competitionId, "group"
+                               ORDER BY won * 3 + drawn DESC, goals_for - goals_against DESC, goals_for DESC,
+                                        teamId ASC) AS INTEGER) AS position,
+       played, won, drawn, lost, goals_for, goals_against, goals_for - goals_against AS goal_difference,
+       won * 3 + drawn AS points
+FROM t
+"""
+
 DEFINITIONS = {
     "format_matches": FORMAT_MATCHES,
     "format_competitions": FORMAT_COMPETITIONS,
@@ -843,4 +877,5 @@ DEFINITIONS = {
     "summary_daily_delta": SUMMARY_DAILY_DELTA,
     "land_keyed": LAND_KEYED,
     "land_daily": LAND_DAILY,
+    "league_table_history": LEAGUE_TABLE_HISTORY,
 }
