@@ -136,7 +136,9 @@ def match_change_log(versions: DataFrame) -> DataFrame:
     one and for each that differs from the previous date's in status, kick-off
     date or full-time pair.
     """
-    daily = keep_first(versions.where(F.col("matchId").isNotNull()), ["matchId", "snapshot_date"], latest_first())
+    # Clustering by match id once serves both windows below (one shuffle instead of two).
+    by_match = versions.where(F.col("matchId").isNotNull()).repartition("matchId")
+    daily = keep_first(by_match, ["matchId", "snapshot_date"], latest_first())
     w = Window.partitionBy("matchId").orderBy("snapshot_date")
     prev = {c: F.lag(c).over(w) for c in ["status", "date", "scoreFullTime", "snapshot_date"]}
     logged = daily.select(
@@ -255,7 +257,8 @@ def team_history(daily_teams: DataFrame) -> DataFrame:
 
 def daily_team_states(team_elements: DataFrame) -> DataFrame:
     """One team row per (id, snapshot_date): the element from the latest fetch."""
-    rows = team_elements.where(F.col("id").isNotNull())
+    # Clustered by team id once, which also serves the per-team history window after it.
+    rows = team_elements.where(F.col("id").isNotNull()).repartition("id")
     return keep_first(rows, ["id", "snapshot_date"], latest_first()).select("id", "snapshot_date",
                                                                               *TEAM_ATTRIBUTES)
 
