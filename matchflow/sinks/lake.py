@@ -104,11 +104,6 @@ def land_daily(responses: DataFrame, raw_root: str, dataset: str) -> None:
      .partitionBy("snapshot_date").parquet(f"{raw_root.rstrip('/')}/{dataset}"))
 
 
-def write_rejects(rejects: DataFrame, table: str) -> None:
-    """Append-or-replace rejected rows per date (raw body and reason kept)."""
-    write_dates(rejects, table)
-
-
 def _versions(spark, table: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
