@@ -81,7 +81,10 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: f
     ``y = damping * P'y + 1`` (P' the normalised links): each power step is one join
     and one aggregation with no global term, and the scores are ``y / sum(y)``.
     Iterates until the L1 change of the normalised scores over ``steps_per_check``
-    steps is below ``tol``; state is materialised once per check. The score vector
+    steps is below ``tol``; state is materialised once per check. Between checks an
+    Aitken extrapolation (per node, from three successive iterates) speeds up the
+    geometric convergence; once converged, one more chunk of plain steps must also
+    pass the test, so the result is the power iteration's own fixed point. The score vector
     is broadcast to the link tasks only when the node count is within
     ``BROADCAST_NODES``; beyond it the links and scores are joined by shuffle.
     """
@@ -106,19 +109,39 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: f
         y = base.join(state, "node", "left").select("node", y_of(F.col("inflow")).alias("y"))
         return y.select("node", (F.col("y") / y.agg(F.sum("y")).scalar()).alias("score"))
 
+    def extrapolated(a: DataFrame) -> DataFrame:
+        # Aitken's delta-squared step per node from three successive iterates; where the
+        # second difference vanishes the latest iterate is kept.
+        b = step(a)
+        c = step(b)
+        trio = (base.join(a.withColumnRenamed("inflow", "x0"), "node", "left")
+                .join(b.withColumnRenamed("inflow", "x1"), "node", "left")
+                .join(c.withColumnRenamed("inflow", "x2"), "node", "left")
+                .select("node", *[F.coalesce(F.col(x), F.lit(0.0)).alias(x) for x in ("x0", "x1", "x2")]))
+        second = F.col("x2") - 2 * F.col("x1") + F.col("x0")
+        jump = F.col("x2") - (F.col("x2") - F.col("x1")) * (F.col("x2") - F.col("x1")) / second
+        usable = (F.abs(second) > F.lit(1e-12)) & (jump >= 0)
+        return trio.select("node", F.when(usable, jump).otherwise(F.col("x2")).alias("inflow"))
+
     inflow = _cut(base.limit(0).select("node", F.lit(0.0).alias("inflow")))
     scores = _cut(normalised(inflow))
+    accelerate = True
     while True:
         new = inflow
         for _ in range(steps_per_check):
             new = step(new)
+        if accelerate:
+            new = extrapolated(new)
         inflow = _cut(new)
         new_scores = _cut(normalised(inflow))
         delta = (new_scores.join(scores.withColumnRenamed("score", "old"), "node")
                  .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
         scores = new_scores
         if delta is None or delta < tol:
-            break
+            if not accelerate:
+                break
+            # Finish with plain steps only, so the stopping test sees the power iteration itself.
+            accelerate = False
     return scores
 
 
