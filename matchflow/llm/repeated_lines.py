@@ -74,7 +74,8 @@ def remove_repeated_lines(documents: DataFrame, run: int = 2) -> DataFrame:
             lambda i: F.slice(lines, F.get(e, i) + 2, F.get(e, i + 1) - F.get(e, i) - 1))), "\n"))
 
     text = F.col("document.text")
-    return (rows.join(removed, F.col("document.doc_id") == F.col("doc_id"), "left")
+    # What is removed grows with the corpus: a merge join at every size, never a broadcast.
+    return (rows.join(removed.hint("merge"), F.col("document.doc_id") == F.col("doc_id"), "left")
             .select(F.col("document")
                     .withField("text", F.when(F.col("removed").isNull(), text).otherwise(bind(_lines(text), rest)))
                     .withField("n_lines", F.size(_lines(text)).cast("bigint"))
