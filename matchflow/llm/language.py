@@ -85,14 +85,15 @@ def learn_languages(labelled: DataFrame, per_language: int = 400) -> LanguageMod
     """Fit the duels on at most ``per_language`` texts of each language.
 
     ``labelled`` has doc_id, text and lang; rows without a language or without a letter teach
-    nothing. The sample is drawn by a hash of doc_id, the same at every run.
+    nothing. The sample is drawn by a hash of doc_id, the same at every run; its ids are few
+    enough to go to every task, so no text is shuffled for it.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.where("lang is not null").select("doc_id", "lang")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
               .select(F.col("doc_id").alias("_doc")))
     sample = stored(labelled.select("doc_id", "text", "lang").where("lang is not null and text rlike '\\\\p{L}'")
-                    .join(chosen, F.col("doc_id") == F.col("_doc"), "left_semi")
+                    .join(F.broadcast(chosen), F.col("doc_id") == F.col("_doc"), "left_semi")
                     .mapInArrow(_featured, "lang string, values array<double>")
                     .select("lang", array_to_vector("values").alias("features")), "language-sample")
     languages = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
