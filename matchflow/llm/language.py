@@ -72,7 +72,7 @@ def features(texts: pa.Array) -> np.ndarray:
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", 2 << 20):
             for i in range(0, len(part), ROWS):
                 rows = part.slice(i, ROWS)
                 found = features(rows.column("text"))
@@ -132,7 +132,7 @@ def _predict(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 for i in range(0, len(part), ROWS):
                     rows = part.slice(i, ROWS)
                     names, sure = np.full(len(rows), UNKNOWN, dtype=object), np.zeros(len(rows))

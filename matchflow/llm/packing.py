@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from matchflow.llm.tokens import text_encoder
+from matchflow.llm.tokens import TextEncoder
 from matchflow.llm.words import slices
 
 SIZES = (256, 512, 1024, 2048)
@@ -101,7 +101,7 @@ class Packer:
 
 def _pack(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = text_encoder(model.value), Packer(TaskContext.get().partitionId())
+        encoder, packer = TextEncoder(model.value), Packer(TaskContext.get().partitionId())
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
                 ids, edges = encoder.encode(part.column("text").fill_null("").to_pylist())

@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 # A word with one leading space, or white space up to the last character before a word. The
 # four separator control characters are no white space to the tokenizer.
 PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
-MOST_PIECES = 500_000
+MOST_PIECES = 400_000
+TOGETHER = 64  # new pieces encoded in one string, a special token between them
 
 
 class _Pieces(dict):
@@ -33,15 +34,24 @@ class _Pieces(dict):
         return number
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(model: str) -> Tokenizer:
+    """The tokenizer of a file's content, kept from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+    return Tokenizer.from_str(model)
+
+
 class TextEncoder:
+    """Encodes texts with the tokenizer whose file content is ``model``. Pieces seen are kept as
+    long as the encoder is, up to a limit."""
+
     def __init__(self, model: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        self.tokenizer = Tokenizer.from_str(model)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer = _tokenizer(model)
+        self.special = {t.content: number for number, t in self.tokenizer.get_added_tokens_decoder().items()}
         self._forget()
 
     def _forget(self) -> None:
-        self.pieces, self.ids, self.edges = _Pieces(), array("I"), array("q", [0])
+        self.pieces, self.ids, self.sizes = _Pieces(), [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after the other, and the offsets of the texts."""
@@ -53,18 +63,25 @@ class TextEncoder:
             parts = [text] if any(s in text for s in self.special) else PIECE.findall(text)
             numbers.extend(map(self.pieces.__getitem__, parts))
             counts.append(len(numbers))
-        for found in self.tokenizer.encode_batch_fast(self.pieces.new, add_special_tokens=False):
-            self.ids.extend(found.ids)
-            self.edges.append(len(self.ids))
+        self._learn(self.pieces.new)
         self.pieces.new.clear()
-        edges, number = np.array(self.edges), np.array(numbers)
-        begin, size = edges[number], edges[number + 1] - edges[number]
+        self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
+        number, sizes = np.array(numbers), self.sizes[0]
+        begin, size = (np.cumsum(sizes) - sizes)[number], sizes[number]
         ends = np.append(0, np.cumsum(size))
-        at = np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)
-        return np.array(self.ids, dtype=np.uint32)[at], ends[np.array(counts)]
-
+        return self.ids[0][np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)], ends[np.array(counts)]
 
-@lru_cache(maxsize=1)
-def text_encoder(model: str) -> TextEncoder:
-    """The encoder of a tokenizer file's content, kept from task to task."""
-    return TextEncoder(model)
+    def _learn(self, new: list[str]) -> None:
+        mark, mark_id = next(iter(self.special.items()), ("", -1))
+        groups = [new[i:i + TOGETHER] for i in range(0, len(new), TOGETHER)]
+        joined = self.tokenizer.encode_batch_fast([mark.join(g) for g in groups], add_special_tokens=False) if mark else []
+        for i, group in enumerate(groups):
+            ids = np.array(joined[i].ids if mark else [], dtype=np.uint32)
+            marks = np.flatnonzero(ids == mark_id)
+            if len(marks) == len(group) - 1 and mark:
+                self.ids.append(np.delete(ids, marks))
+                self.sizes.append(np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1)
+            else:  # no special token to tell them apart, or one within a piece
+                found = self.tokenizer.encode_batch_fast(group, add_special_tokens=False)
+                self.ids += [np.array(f.ids, dtype=np.uint32) for f in found]
+                self.sizes.append(np.array([len(f.ids) for f in found], dtype=np.int64))
