@@ -117,10 +117,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     sizes = rows.groupBy("size").agg(F.count(F.lit(1)).alias("n"), F.count_if("asked").alias("asked")).agg(
         F.max("n"), F.max("asked")).first()
     blocks, asked = (-(-(n or 1) // most) for n, most in zip(sizes, (VECTORS, QUERIES)))
-    own = F.xxhash64("vec_id")
-    left = rows.select("size", "vec_id", "embedding", F.pmod(own, F.lit(blocks)).alias("block"),
+
+    def dealt(parts: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+
+    left = rows.select("size", "vec_id", "embedding", dealt(blocks).alias("block"),
                        F.explode(F.sequence(F.lit(0), F.lit(asked - 1))).alias("part"))
-    right = rows.where("asked").select("size", "vec_id", "embedding", F.pmod(own, F.lit(asked)).alias("part"),
+    right = rows.where("asked").select("size", "vec_id", "embedding", dealt(asked).alias("part"),
                                        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     key = ["size", "block", "part"]
     found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(

@@ -10,6 +10,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,7 +18,8 @@ from tokenizers import Tokenizer
 # A word with one leading space, or white space up to the last character before a word. The
 # four separator control characters are no white space to the tokenizer.
 PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
-MOST_PIECES = 400_000
+MOST_PIECES = 200_000
+KEPT_PIECES = 100_000  # of these, the first seen (mostly the common ones) outlast a clearing
 TOGETHER = 64  # new pieces encoded in one string, a special token between them
 
 
@@ -48,10 +50,13 @@ class TextEncoder:
     def __init__(self, model: str) -> None:
         self.tokenizer = _tokenizer(model)
         self.special = {t.content: number for number, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self._forget()
+        self.pieces, self.ids, self.sizes = _Pieces(), [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
 
     def _forget(self) -> None:
-        self.pieces, self.ids, self.sizes = _Pieces(), [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        kept = _Pieces()
+        kept.update(islice(self.pieces.items(), KEPT_PIECES))
+        self.pieces, self.sizes = kept, [self.sizes[0][:KEPT_PIECES]]
+        self.ids = [self.ids[0][:self.sizes[0].sum()].copy()]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after the other, and the offsets of the texts."""
