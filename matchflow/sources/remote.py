@@ -129,9 +129,12 @@ def replay(requests: DataFrame, recorded: DataFrame) -> DataFrame:
 
     ``recorded`` holds response rows with ``dataset``; each request gets every
     recorded attempt for its dataset and key, as the live source would have
-    answered them. A join, so it scales like any other.
+    answered them. A request without a recorded attempt gives one row with an error.
+    A join, so it scales like any other.
     """
     keys = requests.select("dataset", "resource_key", "url").distinct()
-    return recorded.join(keys, ["dataset", "resource_key"], "inner").select(
-        "dataset", "resource_key", F.col("page").cast("int"), "url", "status", "body", "error", "fetched_at",
+    missing = F.when(F.col("response_id").isNull(), F.lit("no recorded answer"))
+    return keys.join(recorded, ["dataset", "resource_key"], "left").select(
+        "dataset", "resource_key", F.col("page").cast("int"), "url", "status", "body",
+        F.coalesce("error", missing).alias("error"), "fetched_at",
         "snapshot_date", "response_id")

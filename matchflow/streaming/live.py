@@ -22,24 +22,24 @@ from matchflow.functions.schemas import LIVE_MESSAGE
 from matchflow.operators import live
 from matchflow.sources.responses import keep_first
 
-# Exact copies (same channel and offset) arrive minutes after the original at most;
-# the watermark bounds the state kept to spot them.
-COPY_HORIZON = "30 minutes"
-
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str = "live_messages*.parquet",
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a streaming DataFrame over the Parquet files of ``folder``."""
-    reader = spark.readStream.schema(LIVE_MESSAGE).option("pathGlobFilter", file_glob)
+    """The feed as a streaming DataFrame over the tables of ``folder`` that match ``file_glob``,
+    each a Parquet file or a folder of part files."""
+    reader = spark.readStream.schema(LIVE_MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def without_copies(messages: DataFrame) -> DataFrame:
-    """Drop exact copies of rows (same channel and offset) from the stream."""
-    return (messages.withWatermark("received_at", COPY_HORIZON)
-            .dropDuplicates(["channel", "msg_offset", "received_at"]))
+    """Drop copies of rows (same channel and offset) from the stream.
+
+    There is no time limit: a channel may deliver its messages long after the others, and
+    none may be lost. The offsets seen are kept as state.
+    """
+    return messages.dropDuplicates(["channel", "msg_offset"])
 
 
 def _batch_writer(outputs: dict[str, callable]):
@@ -131,12 +131,15 @@ def score_state(messages: DataFrame, path: str, checkpoint: str) -> None:
     run(agg, {path: lambda b: b}, checkpoint, mode="update")
 
 
-def goals_windowed(messages: DataFrame, path: str, checkpoint: str, lateness: str = "8 hours") -> None:
-    """Goals per match in 15-minute event-time windows; messages up to ``lateness`` late count."""
+def goals_windowed(messages: DataFrame, path: str, checkpoint: str) -> None:
+    """Goals per match in 15-minute event-time windows, however late a message comes.
+
+    Event times are the provider's own: a watermark on them would let one event dated in the
+    future drop the goals that follow. A match has few windows, so all are kept as state.
+    """
     ev = (live.events(live.decode_messages(messages))
           .where((F.col("type") == "goal") & F.col("match_id").isNotNull() & F.col("event_ts").isNotNull()))
-    agg = (ev.withWatermark("event_ts", lateness)
-           .groupBy("match_id", F.window("event_ts", "15 minutes").alias("w"))
+    agg = (ev.groupBy("match_id", F.window("event_ts", "15 minutes").alias("w"))
            .agg(F.size(F.collect_set("event_id")).cast("long").alias("goals"))
            .select("match_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "goals"))
