@@ -14,7 +14,8 @@ from matchflow.functions.schemas import resolvable
 CORRUPT = "_corrupt_record"
 
 _SYNTAX_ONLY = T.StructType([T.StructField(CORRUPT, T.StringType())])
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_corrupt_field(schema: T.StructType) -> T.StructType:
