@@ -239,20 +239,18 @@ def team_history(daily_teams: DataFrame) -> DataFrame:
     ``daily_teams`` holds one row per (id, snapshot_date). A version starts on the
     first date and on each date whose attributes differ from the team's previous
     date present; ``valid_to`` is the day before the next version, NULL for the last.
+    ``seen_on`` lists the dates that showed the version, which later merges need.
     """
     attrs = F.struct(*TEAM_ATTRIBUTES)
     w = Window.partitionBy("id").orderBy("snapshot_date")
-    marked = daily_teams.select("id", "snapshot_date", *TEAM_ATTRIBUTES,
-                                F.lag(attrs).over(w).alias("_prev"), F.row_number().over(w).alias("_n"))
-    same = F.lit(True)
-    for c in TEAM_ATTRIBUTES:
-        same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
-    starts = marked.where((F.col("_n") == 1) | ~same)
-    w2 = Window.partitionBy("id").orderBy("snapshot_date")
-    return starts.select(
-        "id", F.col("snapshot_date").alias("valid_from"),
-        F.date_sub(F.lead("snapshot_date").over(w2), 1).alias("valid_to"), *TEAM_ATTRIBUTES,
-    )
+    marked = daily_teams.select("id", "snapshot_date", attrs.alias("_now"), F.lag(attrs).over(w).alias("_prev"))
+    changed = ~F.col("_now").eqNullSafe(F.col("_prev"))
+    versions = (marked.withColumn("_version", F.count(F.when(changed, 1)).over(w))
+                .groupBy("id", "_version")
+                .agg(F.min("snapshot_date").alias("valid_from"), F.min_by("_now", "snapshot_date").alias("_now"),
+                     F.sort_array(F.collect_list("snapshot_date")).alias("seen_on")))
+    after = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return versions.select("id", "valid_from", F.date_sub(after, 1).alias("valid_to"), "_now.*", "seen_on")
 
 
 def daily_team_states(team_elements: DataFrame) -> DataFrame:
@@ -263,17 +261,13 @@ def daily_team_states(team_elements: DataFrame) -> DataFrame:
                                                                               *TEAM_ATTRIBUTES)
 
 
-def merge_team_history(history: DataFrame, daily_teams: DataFrame) -> DataFrame:
-    """Merge new dates into an existing history table.
+def merge_team_history(history: DataFrame, daily_teams: DataFrame, first, last) -> DataFrame:
+    """Merge the team states of ``first``..``last`` into an existing history table.
 
-    Versions are expanded back to their start dates, united with the new daily rows
-    (a new row for an existing date replaces it), and the history is derived again
-    per team; only teams present in the new rows change.
+    Versions are expanded back to the dates that showed them, those of the merged range are
+    replaced, and the history is derived again. Merging dates in any order, or a corrected
+    date again, so gives what one pass over all dates gives.
     """
-    touched = daily_teams.select("id").distinct()
-    kept = history.join(touched, "id", "left_anti")
-    old_points = history.join(touched, "id", "left_semi").select(
-        "id", F.col("valid_from").alias("snapshot_date"), *TEAM_ATTRIBUTES)
-    points = old_points.join(daily_teams.select("id", "snapshot_date"), ["id", "snapshot_date"], "left_anti")
-    rebuilt = team_history(points.unionByName(daily_teams.select("id", "snapshot_date", *TEAM_ATTRIBUTES)))
-    return kept.unionByName(rebuilt)
+    states = history.select("id", F.explode("seen_on").alias("snapshot_date"), *TEAM_ATTRIBUTES)
+    kept = states.where(~F.col("snapshot_date").between(F.lit(first), F.lit(last)))
+    return team_history(kept.unionByName(daily_teams.select("id", "snapshot_date", *TEAM_ATTRIBUTES)))

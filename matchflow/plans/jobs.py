@@ -237,7 +237,7 @@ def merge_team_history(spark: SparkSession, source_dir: str, table: str, first,
     daily_states = history.daily_team_states(fmt.formatted_teams(spark, source_dir, first, last))
     current = lake_sink.read_current(spark, table)
     merged = history.team_history(daily_states) if current is None else history.merge_team_history(
-        current, daily_states)
+        current, daily_states, first, last)
     return spark.read.parquet(lake_sink.write_next_version(merged, table))
 
 
@@ -245,7 +245,7 @@ def team_history_scd2(spark: SparkSession, source_dir: str, table: str | None =
     """Dated versions of team attributes over all run dates, kept as a history table."""
     table = table or f"{lake_root(spark)}/usage/football_data/team_history"
     first, last = run_date_range(spark, source_dir, "teams")
-    return merge_team_history(spark, source_dir, table, first, last)
+    return merge_team_history(spark, source_dir, table, first, last).drop("seen_on")
 
 
 def split_responses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,6 +254,12 @@ def split_responses(spark: SparkSession, source_dir: str) -> DataFrame:
         "response_id", "accepted", "reason")
 
 
+def _landed_dates(spark, source_dir):
+    """Every run date with a response of any dataset."""
+    dates = read_all_responses(spark, source_dir, ["snapshot_date"]).select("snapshot_date").distinct()
+    return sorted(r[0] for r in dates.collect() if r[0] is not None)
+
+
 def quarantine_bad_documents(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Set aside success responses whose body cannot be read: written, raw body and reason
     kept, to a quarantine table partitioned by run date; returns the quarantined rows."""
@@ -261,7 +267,7 @@ def quarantine_bad_documents(spark: SparkSession, source_dir: str, table: str |
     bad = quality.quarantine(_all_responses(spark, source_dir)).select(
         "dataset", "response_id", "snapshot_date", "resource_key", "page", "file_name", "status", "body",
         "error", "fetched_at", "reason")
-    lake_sink.write_dates(bad, table)
+    lake_sink.write_dates(bad, table, _landed_dates(spark, source_dir))
     return lake_sink.read_dates(spark, table, schema=bad.schema).select(
         "dataset", "response_id", "snapshot_date", "resource_key", "file_name", "reason")
 
@@ -330,8 +336,7 @@ def extract_and_land(spark: SparkSession, source_dir: str, raw_root: str | None
               .agg(F.max(F.col("_usable").cast("int")).alias("_ok"), F.max_by("error", order).alias("error"),
                    F.max_by("status", order).alias("last_status"))
               .where(F.col("_ok") == 0).drop("_ok"))
-    failed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "snapshot_date").parquet(f"{raw}/rejected_slots")
+    lake_sink.write_dates(failed, f"{raw}/rejected_slots", _landed_dates(spark, source_dir))
     return report
 
 
@@ -495,7 +500,9 @@ def land_keyed(spark: SparkSession, source_dir: str, raw_root: str | None = None
     for dataset in ("competition", "matches"):
         r = read_responses(spark, source_dir, dataset).where(F.col("status") == 200)
         lake_sink.land_responses(r.withColumn("dataset", F.lit(dataset)), raw)
-    zone = spark.read.parquet(raw)
+    # Declared types: keys made of digits alone would be read back as numbers.
+    zone = spark.read.schema("response_id bigint, body string, dataset string, snapshot_date date, "
+                             "resource_key string, page int").parquet(raw)
     return zone.select("dataset", "snapshot_date", "resource_key", "page", "response_id",
                        F.coalesce(F.char_length("body"), F.lit(0)).cast("long").alias("body_chars"))
 

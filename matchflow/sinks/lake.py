@@ -24,15 +24,35 @@ def write_date(df: DataFrame, table: str, run_date) -> str:
     return path
 
 
-def write_dates(df: DataFrame, table: str, dates_to_clear=()) -> None:
-    """Replace the dates present in ``df`` (dynamic partition overwrite); dates listed in
-    ``dates_to_clear`` that have no rows are replaced by empty dates."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def by_date(df: DataFrame) -> DataFrame:
+    """Bring the rows of a date together before a dated write, so the number of files follows
+    the data and not tasks times dates. Adaptive execution splits dates too large for one task."""
+    return df.hint("rebalance", F.col("snapshot_date"))
+
+
+def _file_names(spark, table: str, date) -> set[str]:
+    """Names of the files a date of a table consists of."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/snapshot_date={date.isoformat()}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {f.getPath().getName() for f in fs.listStatus(path)} - {"_SUCCESS"} if fs.exists(path) else set()
+
+
+def write_dates(df: DataFrame, table: str, dates=()) -> None:
+    """Replace the dates present in ``df`` (dynamic partition overwrite).
+
+    ``dates`` are all dates the run stands for. Those without a row in ``df`` lose the rows an
+    earlier run wrote; they are told by their files, which the write left as they were.
+    """
+    spark = df.sparkSession
+    before = {d: _file_names(spark, table, d) for d in dates}
+    (by_date(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(table))
-    if dates_to_clear:
-        empty = df.limit(0)
-        for d in dates_to_clear:
-            write_date(empty, table, d)
+    after = {d: _file_names(spark, table, d) for d in dates}
+    stale = [d for d in dates if before[d] and before[d] == after[d]]
+    if dates and not any(after.values()):
+        stale.append(dates[0])  # an empty date gives a table without rows its columns
+    for d in stale:
+        write_date(df.limit(0), table, d)
 
 
 def write_date_once(df: DataFrame, table: str, run_date) -> str:
@@ -99,7 +119,7 @@ def land_daily(responses: DataFrame, raw_root: str, dataset: str) -> None:
     from matchflow.sources.responses import keep_first, latest_first
 
     latest = keep_first(responses, ["snapshot_date", "page"], latest_first())
-    (latest.select("snapshot_date", "page", "response_id", "file_name", "status", "body", "error", "fetched_at")
+    (by_date(latest.select("snapshot_date", "page", "response_id", "file_name", "status", "body", "error", "fetched_at"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(f"{raw_root.rstrip('/')}/{dataset}"))
 

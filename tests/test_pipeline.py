@@ -71,19 +71,40 @@ def test_backfill_restart_completes_missing_dates_only(spark, src, scratch_dir):
     assert dates == {d1, d2, d3}
 
 
-def test_backfill_clears_a_date_whose_inputs_became_empty(spark, src, scratch_dir):
-    d1, d2 = _dates(spark, src, 2)
-    daily.backfill_snapshots(spark, src, scratch_dir, d1, d2)
-    # The same tables without any match response of d2.
-    trimmed = os.path.join(scratch_dir, "trimmed")
+def _copy_without(spark, src, target, lost):
+    """The response tables of ``src`` without the match responses that ``lost`` names."""
     for table in ("competition_responses", "team_responses", "catalogue_responses", "match_responses"):
         df = spark.read.parquet(f"{src}/{table}.parquet")
-        if table == "match_responses":
-            df = df.where(F.col("snapshot_date") != F.lit(d2))
-        df.write.parquet(f"{trimmed}/{table}.parquet")
-    daily.backfill_snapshots(spark, trimmed, scratch_dir, d1, d2, resume=False)
-    usage = lake.read_dates(spark, daily.Zones(scratch_dir).usage)
-    assert {r[0] for r in usage.select("snapshot_date").distinct().collect()} == {d1}
+        (df.where(~lost) if table == "match_responses" else df).write.parquet(f"{target}/{table}.parquet")
+    return target
+
+
+def test_backfill_follows_its_inputs_in_a_kept_lake(spark, src, scratch_dir):
+    d1, d2 = _dates(spark, src, 2)
+    root = os.path.join(scratch_dir, "lake")
+    full = {tuple(r) for r in jobs.backfill_snapshots(spark, src, d1, d2, lake=root).collect()}
+    trimmed = _copy_without(spark, src, os.path.join(scratch_dir, "trimmed"), F.col("snapshot_date") == F.lit(d2))
+    left = {tuple(r) for r in jobs.backfill_snapshots(spark, trimmed, d1, d2, lake=root).collect()}
+    assert left == {r for r in full if r[0] == d1}
+    # The responses of the second date land after all.
+    assert {tuple(r) for r in jobs.backfill_snapshots(spark, src, d1, d2, lake=root).collect()} == full
+
+
+def test_stopped_backfill_resumes_at_the_first_unfinished_date(spark, src, scratch_dir, monkeypatch):
+    d1, d2 = _dates(spark, src, 2)
+    summarise, seen = daily.summary_from_formatted, []
+
+    def stop_at_second(spark, root, first, last=None):
+        seen.append(first)
+        if len(seen) == 2:
+            raise RuntimeError("stopped")
+        return summarise(spark, root, first, last)
+
+    monkeypatch.setattr(daily, "summary_from_formatted", stop_at_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        daily.backfill_snapshots(spark, src, scratch_dir, d1, d2, dates_per_job=1)
+    daily.backfill_snapshots(spark, src, scratch_dir, d1, d2, dates_per_job=1)
+    assert seen == [d1, d2, d2]
 
 
 def test_published_documents_have_stable_ids(spark, src, scratch_dir):
