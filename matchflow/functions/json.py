@@ -38,14 +38,21 @@ def decode(body: Column | str, schema: T.StructType) -> Column:
     return parsed.cast(with_corrupt_field(renamed))
 
 
+def _one_value(body: Column) -> Column:
+    """True when nothing follows the first JSON value of the text, which a parse of the text
+    alone does not notice: as an array's content it must make one element."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(body: Column | str) -> Column:
     """True when the text is one syntactically valid JSON object.
 
     Reads no field, so it cannot fail on types; arrays, scalars, empty and
     truncated text all give false.
     """
+    body = F.col(body) if isinstance(body, str) else body
     probe = F.from_json(body, _SYNTAX_ONLY, _PERMISSIVE)
-    return F.coalesce(probe.isNotNull() & probe[CORRUPT].isNull(), F.lit(False))
+    return F.coalesce(probe.isNotNull() & probe[CORRUPT].isNull(), F.lit(False)) & _one_value(body)
 
 
 def decoded_is_object(body: Column | str, decoded: Column) -> Column:
@@ -55,9 +62,10 @@ def decoded_is_object(body: Column | str, decoded: Column) -> Column:
     or a type clash) gets the schema-free syntax check, so a valid object whose
     values do not fit the declared types still counts as an object.
     """
+    body = F.col(body) if isinstance(body, str) else body
     return F.coalesce(
-        decoded.isNotNull() & (decoded[CORRUPT].isNull() | is_json_object(body)), F.lit(False)
-    )
+        decoded.isNotNull() & F.when(decoded[CORRUPT].isNull(), _one_value(body)).otherwise(is_json_object(body)),
+        F.lit(False))
 
 
 def body_reason(body: Column | str) -> Column:
@@ -75,7 +83,7 @@ def body_reason(body: Column | str) -> Column:
 def _is_json_scalar_or_array(body: Column) -> Column:
     # Valid JSON that is an array or a scalar: wrap it as an object member and check
     # the syntax again (catches values the variant parser rejects, e.g. duplicate keys).
-    return is_json_object(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return is_json_object(F.concat(F.lit('{"v":'), body, F.lit("}"))) & _one_value(body)
 
 
 def matchday_of(season: Column) -> Column:

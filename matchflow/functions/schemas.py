@@ -78,12 +78,41 @@ CATALOGUE_ENTRY = _ordered(
 
 CATALOGUE_PAGE = _ordered(("count", L), ("competitions", T.ArrayType(CATALOGUE_ENTRY)))
 
+TEAM_ID = _ordered(("id", L))
+
+STANDINGS_DOC = _ordered(
+    ("competition", _ordered(("id", L))), ("season", _ordered(("id", L))),
+    ("standings", T.ArrayType(_ordered(
+        ("stage", S), ("type", S), ("group", S),
+        ("table", T.ArrayType(_ordered(
+            ("position", L), ("team", TEAM_ID), ("playedGames", L), ("won", L), ("draw", L), ("lost", L),
+            ("points", L), ("goalsFor", L), ("goalsAgainst", L), ("goalDifference", L)))),
+    ))),
+)
+
+ALL_MATCHES_PAGE = _ordered(
+    ("filters", _ordered(("dateFrom", S), ("dateTo", S))),
+    ("matches", T.ArrayType(_ordered(("id", L), ("utcDate", S), ("status", S), ("score", _ordered(("fullTime", PAIR)))))),
+)
+
+PLAYER = _ordered(("id", L), ("name", S))
+SHEET = _ordered(("id", L), ("lineup", T.ArrayType(PLAYER)))
+
+LINEUP_DOC = _ordered(
+    ("id", L), ("competition", _ordered(("id", L))), ("homeTeam", SHEET), ("awayTeam", SHEET),
+    ("substitutions", T.ArrayType(_ordered(("minute", L), ("team", TEAM_ID), ("playerOut", PLAYER), ("playerIn", PLAYER)))),
+    ("bookings", T.ArrayType(_ordered(("minute", L), ("team", TEAM_ID), ("player", PLAYER), ("card", S)))),
+)
+
 # Document schema per dataset of the raw zone.
 DOCUMENT_SCHEMAS = {
     "catalogue": CATALOGUE_PAGE,
     "competition": COMPETITION_DOC,
     "teams": TEAM_PAGE,
     "matches": MATCH_PAGE,
+    "standings": STANDINGS_DOC,
+    "all_matches": ALL_MATCHES_PAGE,
+    "lineups": LINEUP_DOC,
 }
 
 # Top-level keys the feed documents, per dataset (exact case).

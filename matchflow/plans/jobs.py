@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.dates import parse_date_range, parse_run_date
-from matchflow.operators import graph, history, live, model, quality, results, sketches
+from matchflow.operators import graph, history, lineups, live, model, quality, results, sketches, standings
 from matchflow.operators.formatting import COMPETITION_COLUMNS, MATCH_COLUMNS, SEASON_COLUMNS, TEAM_COLUMNS
 from matchflow.operators.summary import ENRICHED_COLUMNS, SUMMARY_COLUMNS
 from matchflow.plans import formatted as fmt
@@ -19,7 +19,7 @@ from matchflow.functions.json import is_json_object
 from matchflow.functions.schemas import DOCUMENTED_KEYS
 from matchflow.functions.json import decode_fenced
 from matchflow.functions.schemas import TEAM_PAGE
-from matchflow.plans import daily
+from matchflow.plans import daily, extraction
 from matchflow.session import lake_root, work_dir
 from matchflow.sinks import lake as lake_sink
 from matchflow.sinks import search
@@ -541,7 +541,7 @@ def write_replicated(spark: SparkSession, source_dir: str, run_date=None, roots:
 
 def _recorded(spark, source_dir, d):
     frames = [read_responses(spark, source_dir, ds, (d, d)).withColumn("dataset", F.lit(ds))
-              for ds in ("catalogue", "competition", "matches", "teams")]
+              for ds in ("competition", "standings", "matches")]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -560,13 +560,15 @@ def fetch_keyed(spark: SparkSession, source_dir: str, run_date=None) -> DataFram
 
 
 def fetch_collection(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
-    """Fetch the paged team listing of a date as page rows (replayed from recorded responses)."""
+    """Fetch the paged team and all-matches listings of a date as page rows (replayed from
+    recorded responses)."""
     d = _run_date(spark, source_dir, run_date, "teams")
-    requests = spark.range(1).select(F.lit("teams").alias("dataset"), F.lit("teams").alias("resource_key"),
-                                     F.lit(f"{DEFAULT_BASE_URL}/teams").alias("url"))
-    recorded = read_responses(spark, source_dir, "teams", (d, d)).withColumn("dataset", F.lit("teams")).withColumn(
-        "resource_key", F.lit("teams"))
-    return remote.replay(requests, recorded)
+    requests = spark.createDataFrame([("teams", "teams", f"{DEFAULT_BASE_URL}/teams"),
+                                      ("all_matches", "matches", f"{DEFAULT_BASE_URL}/matches")],
+                                     "dataset string, resource_key string, url string")
+    recorded = [read_responses(spark, source_dir, ds, (d, d)).withColumn("dataset", F.lit(ds))
+                for ds in ("teams", "all_matches")]
+    return remote.replay(requests, recorded[0].unionByName(recorded[1]))
 
 
 # Sketches, graphs and models -------------------------------------------------------------
@@ -624,3 +626,57 @@ def league_table_history(spark: SparkSession, source_dir: str, start=None, end=N
     first, last = _range(spark, source_dir, start, end)
     matches = fmt.formatted_matches(spark, source_dir, first, last, fields=fmt.RESULT_MATCH_FIELDS)
     return results.league_table(results.finished_matches(matches))
+
+
+# Published standings, listings and line-ups ----------------------------------------------
+
+
+def standings_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of the published standings of all dates, as published."""
+    return standings.standings_lines(usable_documents(read_responses(spark, source_dir, "standings"), "standings"))
+
+
+def standings_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Teams whose published standing disagrees with the one computed from the match pages."""
+    return standings.standings_differences(standings_snapshot(spark, source_dir),
+                                           league_table_history(spark, source_dir))
+
+
+def all_matches_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches that a date's all-matches listing and its match pages do not show alike."""
+    pages = usable_documents(read_responses(spark, source_dir, "all_matches"), "all_matches")
+    first, last = run_date_range(spark, source_dir, "matches")
+    matches = fmt.formatted_matches(spark, source_dir, first, last, fields=fmt.RESULT_MATCH_FIELDS)
+    return standings.listing_differences(pages, matches)
+
+
+def title_odds(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Each team's chance of finishing top of its table, by playing out a date's open matches."""
+    matches = _result_matches(spark, source_dir, _run_date(spark, source_dir, run_date))
+    finished = results.finished_matches(matches)
+    return standings.title_odds(matches, finished, results.league_table(finished))
+
+
+def match_lineups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players fielded per match and team, with minutes played."""
+    return lineups.players_fielded(history.usable_rows(read_responses(spark, source_dir, "lineups"), "lineups"))
+
+
+def player_plus_minus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goals scored and conceded by each player's team while the player was on the pitch."""
+    return lineups.plus_minus(match_lineups(spark, source_dir), _live_events_batch(spark, source_dir))
+
+
+def scorer_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goals per 90 minutes played of every scorer in the live feed."""
+    return lineups.scorer_rates(match_lineups(spark, source_dir), _live_events_batch(spark, source_dir))
+
+
+def daily_extraction(spark: SparkSession, source_dir: str, raw_root: str | None = None) -> DataFrame:
+    """Request, land and account for every resource of every catalogue date."""
+    return extraction.daily_extraction(spark, source_dir, raw_root or f"{lake_root(spark)}/raw/football_data")
+
+
+def daily_lake_run(spark: SparkSession, source_dir: str, lake: str | None = None) -> DataFrame:
+    """The whole daily chain for all dates, from raw JSON files to the published summary."""
+    return extraction.daily_lake_run(spark, source_dir, lake or lake_root(spark))

@@ -114,6 +114,14 @@ def land_responses(responses: DataFrame, raw_root: str) -> None:
      .partitionBy(*LANDING_KEYS).parquet(raw_root))
 
 
+def land_files(responses: DataFrame, folder: str) -> None:
+    """Write each body as a text file of its own under date and key, ended by a newline.
+    A rerun replaces the same dates and keys only."""
+    keys = ["snapshot_date", "resource_key"]
+    (responses.select(*keys, "body").repartition(*keys).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1).partitionBy(*keys).text(folder))
+
+
 def land_daily(responses: DataFrame, raw_root: str, dataset: str) -> None:
     """Land a dataset's pages as one collection per date; a rerun replaces whole dates."""
     from matchflow.sources.responses import keep_first, latest_first
@@ -124,7 +132,8 @@ def land_daily(responses: DataFrame, raw_root: str, dataset: str) -> None:
      .partitionBy("snapshot_date").parquet(f"{raw_root.rstrip('/')}/{dataset}"))
 
 
-def _versions(spark, table: str) -> list[int]:
+def _versions(spark, table: str, complete: bool = True) -> list[int]:
+    """Numbers of a table's versions; also of those whose write failed, unless ``complete``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -133,7 +142,8 @@ def _versions(spark, table: str) -> list[int]:
     names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
     done = []
     for name in names:
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/_SUCCESS")):
+        if name.startswith("version=") and (
+                not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/_SUCCESS"))):
             done.append(int(name.split("=", 1)[1]))
     return sorted(done)
 
@@ -146,6 +156,17 @@ def read_current(spark, table: str) -> DataFrame | None:
     return spark.read.parquet(f"{table.rstrip('/')}/version={versions[-1]:08d}")
 
 
+def next_version(spark, table: str) -> str:
+    """The folder of the next version; numbers of failed writes are not used again."""
+    versions = _versions(spark, table, complete=False)
+    return f"{table.rstrip('/')}/version={(versions[-1] + 1 if versions else 1):08d}"
+
+
+def complete_versions(spark, table: str) -> list[str]:
+    """The folders of all complete versions, oldest first."""
+    return [f"{table.rstrip('/')}/version={v:08d}" for v in _versions(spark, table)]
+
+
 def write_next_version(df: DataFrame, table: str) -> str:
     """Write ``df`` as the next version of a versioned table.
 
@@ -153,7 +174,6 @@ def write_next_version(df: DataFrame, table: str) -> str:
     is overwritten in place and a failed write leaves the current version as it was
     (a version counts only once its commit marker exists).
     """
-    versions = _versions(df.sparkSession, table)
-    path = f"{table.rstrip('/')}/version={(versions[-1] + 1 if versions else 1):08d}"
+    path = next_version(df.sparkSession, table)
     df.write.mode("errorifexists").parquet(path)
     return path

@@ -29,6 +29,13 @@ TABLES = {
     "matches": "match_responses",
 }
 
+# Datasets that came later; the reports over every dataset do not cover them.
+LATER_TABLES = {
+    "standings": "standings_responses",
+    "all_matches": "all_matches_responses",
+    "lineups": "lineup_responses",
+}
+
 SLOT = ["snapshot_date", "resource_key", "page"]
 
 RESPONSE_COLUMNS = [
@@ -45,28 +52,19 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table))
 
 
-_SPLITS: dict[tuple[str, str], int] = {}
+# Bytes of a table that a scan gives to one task at most, unless configured otherwise.
+TASK_SHARE = 128 << 20
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer splits than task slots.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that fits one task's share of a scan over all task slots.
 
-    Response bodies compress about twenty to one, so a small file can hold more JSON
-    than one task should parse. When the scan already has enough splits (any large
-    input) this returns it unchanged and adds no shuffle. The split count of a table
-    (``key``, its path) is looked up once per application.
+    Response bodies compress about twenty to one, so one small file can hold more JSON than
+    one task should parse. What is moved is bounded by ``TASK_SHARE``; larger tables are split
+    by the scan itself and never shuffled before they are parsed.
     """
-    sc = df.sparkSession.sparkContext
-    slots = sc.defaultParallelism
-    cache_key = (sc.applicationId, key) if key else None
-    splits = _SPLITS.get(cache_key) if cache_key else None
-    if splits is None:
-        splits = df.rdd.getNumPartitions()
-        if cache_key:
-            _SPLITS[cache_key] = splits
-    if splits < slots:
-        return df.repartition(slots)
-    return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if size <= TASK_SHARE else df
 
 
 def read_responses(spark: SparkSession, source_dir: str, dataset: str,
@@ -76,13 +74,11 @@ def read_responses(spark: SparkSession, source_dir: str, dataset: str,
     The date bound is a plain column predicate, so it reaches the Parquet scan as a
     pushed filter (and prunes partitions when the zone is partitioned by date).
     """
-    df = read_table(spark, source_dir, TABLES[dataset])
-    splits_key = table_path(source_dir, TABLES[dataset])
-    spread(df, splits_key)
+    df = read_table(spark, source_dir, {**TABLES, **LATER_TABLES}[dataset])
     if dates is not None:
         first, last = dates
         df = df.where(F.col("snapshot_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    return spread(df, splits_key)
+    return spread(df)
 
 
 def read_all_responses(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -71,3 +71,18 @@ def test_paths_and_dates(spark):
     got = [r[0] for r in df.select(snapshot_date_of_path(F.col("p"))).collect()]
     assert got == [dt.date(2025, 10, 26), dt.date(2024, 1, 14), None]
     assert parse_run_date("2024-02-29") == dt.date(2024, 2, 29)
+
+
+def test_every_recorded_answer_is_replayed(spark, sf0001):
+    def recorded(table, date):
+        rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        return {r[0] for r in rows.where(F.col("snapshot_date") == F.lit(date)).select("response_id").collect()}
+
+    date = spark.read.parquet(f"{sf0001}/team_responses.parquet").agg(F.max("snapshot_date")).first()[0]
+    pages = jobs.fetch_collection(spark, sf0001).collect()
+    for dataset, table in (("teams", "team_responses"), ("all_matches", "all_matches_responses")):
+        assert {r.response_id for r in pages if r.dataset == dataset} == recorded(table, date)
+    answers = jobs.fetch_keyed(spark, sf0001).collect()
+    assert {r.dataset for r in answers} == {"competition", "standings", "matches"}
+    assert all((r.response_id is None) == (r.error == "no recorded answer") for r in answers)
+    assert any(r.dataset == "standings" and r.status == 200 for r in answers)

@@ -70,3 +70,14 @@ def test_publishing_twice_keeps_one_document_per_id(spark, scratch_dir):
     assert len(back) == 2
     assert sorted(r.doc for r in back) == ['{"k":1,"name":"a","v":null}', '{"k":2,"name":"b","v":5}']
     assert len({r.doc_id for r in back}) == 2
+
+
+def test_the_last_publish_wins(spark, scratch_dir):
+    def docs(*rows):
+        return search.documents(spark.createDataFrame(rows, "k bigint, name string"), ["k"])
+
+    search.publish(docs((1, "old"), (2, "kept")), "idx", f"file:{scratch_dir}")
+    search.publish(docs((1, "new\nline"), (3, '{"index":{"_index":')), "idx", f"file:{scratch_dir}")
+    back = sorted(r.doc for r in search.read_bulk(spark, scratch_dir, "idx").collect())
+    assert back == ['{"k":1,"name":"new\\nline"}', '{"k":2,"name":"kept"}',
+                    '{"k":3,"name":"{\\"index\\":{\\"_index\\":"}']

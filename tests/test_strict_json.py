@@ -1,9 +1,18 @@
 from pyspark.sql import functions as F
 
-from matchflow.functions.json import is_json_object
+from matchflow.functions.json import body_reason, is_json_object
 
 
 def test_only_strict_json_objects(spark):
-    texts = [('{"a": 1}', True), ("{'a': 1}", False), ('{"a": NaN}', False), ("[1]", False), ("", False)]
+    texts = [('{"a": 1}', True), ("{'a': 1}", False), ('{"a": NaN}', False), ("[1]", False), ("", False),
+             ('{"a":1} more', False), ('{"a":1}{"b":2}', False), ('{"a":1},{"b":2}', False), ('{"a":1}}', False),
+             ('\n{"a":\n[1]}\n', True)]
     got = spark.createDataFrame(texts, "body string, ok boolean").select(is_json_object(F.col("body")), "ok").collect()
     assert all(found == ok for found, ok in got)
+
+
+def test_reasons_of_unusable_texts(spark):
+    texts = [("1}", "not_json"), ('1,"x":2', "not_json"), ('{"a":1} more', "not_json"), ("[1]", "not_object"),
+             ("3", "not_object"), (" ", "empty"), ('{"a":1}', None)]
+    got = spark.createDataFrame(texts, "body string, reason string").select(body_reason("body"), "reason").collect()
+    assert all(found == reason for found, reason in got), got
