@@ -1,8 +1,10 @@
-"""Removal of runs of lines that already stand earlier in the corpus, by winnowing.
+"""Removal of lines that already stand earlier in the corpus, by winnowing.
 
-Of every ``run`` consecutive lines the one with the smallest hash is a fingerprint, so two
-places that share ``run`` lines share a fingerprint. Only where a fingerprint has several
-places are the runs around it compared; overlapping equal runs extend a match both ways.
+A long line is compared by itself, shorter ones only together with their neighbours: a short
+line alone, such as a heading, repeats by chance. Of every ``run`` consecutive lines the one
+with the smallest hash is a fingerprint, so two places that share ``run`` lines share a
+fingerprint; a long line is its own. Only where a fingerprint has several places are the runs
+around it compared; overlapping equal runs extend a match both ways.
 """
 
 from __future__ import annotations
@@ -12,39 +14,57 @@ from pyspark.sql import functions as F
 
 from matchflow.llm.tables import bind, stored
 
+# A line is long from so many words, or so many characters where words have no spaces between them.
+LONG_WORDS = 35
+LONG_CHARACTERS = 200
+
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _is_long(line: Column) -> Column:
+    return (F.length(line) >= LONG_CHARACTERS) | (
+        (F.length(line) >= 2 * LONG_WORDS - 1) & (F.size(F.split(line, r"\s+", LONG_WORDS)) == LONG_WORDS))
+
+
 def _runs(documents: DataFrame, run: int) -> DataFrame:
-    """Every ``run`` consecutive non-blank lines of each document: where they stand (line
-    numbers), a hash of all of them, and their fingerprint with its line number."""
-    marked = F.transform(_lines(F.col("text")), lambda line, at: F.struct(
-        at.alias("at"), F.when(F.trim(line) != "", F.xxhash64(F.trim(line))).alias("code")))
+    """Every long line, and every ``run`` consecutive non-blank lines with a short one among them:
+    the first line number, the numbers of the lines it decides on (a long line decides on
+    itself alone), a hash of all lines, and their fingerprint with its line number."""
+    marked = F.transform(_lines(F.col("text")), lambda line, at: bind(F.trim(line), lambda line: F.struct(
+        at.alias("at"), F.when(line != "", F.xxhash64(line)).alias("code"), _is_long(line).alias("long"))))
     lines = documents.select("doc_id", F.filter(marked, lambda x: x["code"].isNotNull()).alias("lines"))
 
-    def window(at: Column) -> Column:
-        return bind(F.slice("lines", at, run), lambda part: F.struct(
-            part["at"].alias("places"), F.xxhash64(part["code"]).alias("code"),
-            F.array_min(F.transform(part, lambda x: F.struct(x["code"], x["at"]))).alias("print")))
+    def window(part: Column, places: Column) -> Column:
+        return F.struct(
+            part[0]["at"].alias("at"), places["at"].alias("places"), F.xxhash64(part["code"]).alias("code"),
+            F.array_min(F.transform(part, lambda x: F.struct(x["code"], x["at"]))).alias("print"))
+
+    def at_line(line: Column, i: Column) -> Column:
+        """The runs that begin at a line."""
+        alone = F.when(line["long"], bind(F.array(line), lambda part: window(part, part)))
+        several = F.when(i + run <= F.size("lines"), bind(F.slice("lines", i + 1, run), lambda part: window(
+            part, F.filter(part, lambda x: ~x["long"]))))
+        return F.array(alone, several)
 
-    return (lines.where(F.size("lines") >= run)
-            .select("doc_id", F.inline(F.transform(F.sequence(F.lit(1), F.size("lines") - run + 1), window)))
-            .select("doc_id", "places", "code", F.col("print.code").alias("print"), F.col("print.at").alias("print_at")))
+    runs = F.filter(F.flatten(F.transform("lines", at_line)), lambda r: F.size(r["places"]) > 0)
+    return lines.select("doc_id", F.inline(runs)).select(
+        "doc_id", "at", "places", "code", F.col("print.code").alias("print"), F.col("print.at").alias("print_at"))
 
 
 def repeated_lines(documents: DataFrame, run: int = 2) -> DataFrame:
     """(doc_id, removed): sorted numbers (from 0) of the lines to delete.
 
-    The first of several equal runs, by doc_id and place, is kept whole.
+    The first of several equal runs, by doc_id and place, is kept, except for long lines in it
+    that stand still earlier.
     """
     runs = stored(_runs(documents, run), "line-runs")
     place = F.struct("doc_id", "print_at")
     prints = (runs.groupBy(F.col("print").alias("_print")).agg(F.min(place).alias("a"), F.max(place).alias("b"))
               .where("a <> b").select("_print"))
     candidates = runs.join(prints, F.col("print") == F.col("_print"), "left_semi")
-    place = F.struct("doc_id", "places")
+    place = F.struct("doc_id", "at")
     first = (candidates.groupBy(F.col("code").alias("_code")).agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where("first <> last").select("_code", "first"))
     return (candidates.join(first, F.col("code") == F.col("_code"))
@@ -56,9 +76,9 @@ def repeated_lines(documents: DataFrame, run: int = 2) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame, run: int = 2) -> DataFrame:
     """The documents, their texts without lines of runs seen earlier, with n_lines and n_removed.
 
-    A line goes if it belongs to ``run`` consecutive lines that stand earlier, in a document
-    with a smaller doc_id or further up in the same one, and to no run whose first place this
-    is. Lines are compared without outer spaces; blank lines are passed over and stay.
+    A line of at least 35 words or 200 characters goes if it stands earlier, in a document with
+    a smaller doc_id or further up in the same one. A shorter line goes if it belongs to ``run``
+    consecutive lines that stand earlier, and to no run whose first place this is. Lines are compared without outer spaces; blank lines are passed over and stay.
     ``documents`` has doc_id (unique, not null) and text; other columns come back unchanged,
     except that earlier columns n_lines and n_removed are replaced. Null and empty texts come
     back as they are, with one line.

@@ -92,6 +92,15 @@ def test_repeated_lines(docs, nothing):
     assert repeated_lines.remove_repeated_lines(nothing).collect() == []
 
 
+def test_long_lines_repeat_alone(spark):
+    long, other, unspaced = prose(35), prose(60), "語" * 200
+    rows = [(1, f"a\n{long}\nb"), (2, long), (3, f"c\n {long}\nd"), (4, f"{other}\ne"), (5, f"f\n{other}\n{long}\na\n{other}"),
+            (6, f"{long}\nd"), (7, unspaced), (8, f"{unspaced}\nb"), (9, prose(34)[:150]), (10, "a")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.remove_repeated_lines(table).collect()}
+    assert got == dict(rows) | {2: "", 3: "c\nd", 5: "f\na", 6: "", 8: "b"}
+
+
 def test_decontamination_tolerates_replaced_words(spark, docs, nothing):
     item = [f"term{i}" for i in range(20)]
     changed = [w if i % 7 != 3 else "other" for i, w in enumerate(item)]
