@@ -27,7 +27,6 @@ STATES = 6
 FREQUENT = 4096
 ENDINGS = 1024
 KNOWN = 4_000_000
-SEGMENT = 128
 START_TEXTS = 400  # texts on which the starting point of the training is sought
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -147,42 +146,40 @@ def _sequences(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def expected_counts(model: Model, classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts (starts, moves, emissions) of the sequences, cut into segments."""
+    """Baum-Welch counts (starts, moves, emissions) of whole sequences.
+
+    All sequences advance together, longest first; the values of each step stand side by side.
+    """
     k, n_classes = len(model.start), len(model.emit)
-    starts, moves, emits = np.zeros(k), np.zeros((k, k)), np.zeros((n_classes, k))
-    pieces = -(-np.diff(offsets) // SEGMENT)
-    doc = np.repeat(np.arange(len(pieces)), pieces)
-    nth = np.arange(len(doc)) - (np.cumsum(pieces) - pieces)[doc]
-    begin = offsets[doc] + nth * SEGMENT
-    length = np.minimum(offsets[doc + 1] - begin, SEGMENT)
+    length = np.diff(offsets)
     order = np.argsort(-length, kind="stable")
-    for i in range(0, len(order), 4096):
-        at, size = begin[order[i:i + 4096]], length[order[i:i + 4096]]
-        width = int(size[0])
-        live = np.arange(width)[:, None] < size
-        symbols = classes[np.minimum(at + np.arange(width)[:, None], len(classes) - 1)]
-        emit = np.where(live[:, :, None], model.emit[symbols], 1.0)
-        forward = np.empty_like(emit)
-        scale = np.empty(live.shape)
-        state = np.broadcast_to(model.start, emit[0].shape)
-        for t in range(width):
-            state = (state @ model.move if t else state) * emit[t]
-            scale[t] = state.sum(axis=1)
-            state = state / scale[t][:, None]
-            forward[t] = state
-        back = np.ones_like(state)
-        for t in range(width - 1, -1, -1):
-            seen = forward[t] * back * live[t][:, None]
-            forward[t] = seen
-            if t:
-                back = emit[t] * back / scale[t][:, None]
-                before = forward[t - 1]
-                moves += before.T @ (back * live[t][:, None])
-                back = back @ model.move.T
-        starts += forward[0].sum(axis=0)
-        for s in range(k):
-            emits[:, s] += np.bincount(symbols.ravel(), weights=forward[:, :, s].ravel(), minlength=n_classes)
-    return starts, moves * model.move, emits
+    running = np.searchsorted(-length[order], -np.arange(length.max(initial=0)))
+    if not len(running):
+        return np.zeros(k), np.zeros((k, k)), np.zeros((n_classes, k))
+    edge = np.concatenate([[0], np.cumsum(running)])
+    step = np.repeat(np.arange(len(running)), running)
+    symbols = classes[offsets[:-1][order][np.arange(edge[-1]) - edge[step]] + step]
+    emit = model.emit[symbols]
+    forward, moves = np.empty_like(emit), np.zeros((k, k))
+    state = np.tile(model.start, (running[0], 1))
+    edge = edge.tolist()
+    for t, n in enumerate(running.tolist()):
+        now = slice(edge[t], edge[t + 1])
+        state = (state[:n] @ model.move if t else state) * emit[now]
+        scale = state.sum(axis=1, keepdims=True)
+        state /= scale
+        emit[now] /= scale
+        forward[now] = state
+    back = np.ones((running[0], k))  # stays one for a sequence until its last step is passed
+    for t in range(len(running) - 1, 0, -1):
+        now, n = slice(edge[t], edge[t + 1]), edge[t + 1] - edge[t]
+        seen = emit[now] * back[:n]
+        moves += forward[edge[t - 1]:edge[t - 1] + n].T @ seen
+        forward[now] *= back[:n]
+        back[:n] = seen @ model.move.T
+    forward[:edge[1]] *= back
+    emits = np.stack([np.bincount(symbols, weights=forward[:, s], minlength=n_classes) for s in range(k)], axis=1)
+    return forward[:edge[1]].sum(axis=0), moves * model.move, emits
 
 
 def improved(starts: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:

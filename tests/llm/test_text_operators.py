@@ -139,6 +139,27 @@ def test_forward_recursion_is_exact():
         assert score == pytest.approx(logs)
 
 
+def test_expected_counts_follow_whole_texts():
+    rng = np.random.default_rng(2)
+    model = markov.improved(rng.random(2), rng.random((2, 2)), rng.random((4, 2)) * 100)
+    sequences = [rng.integers(0, 4, n) for n in (300, 1, 7, 300)]
+    starts, moves, emits = markov.expected_counts(model, np.concatenate(sequences), np.cumsum([0] + [len(s) for s in sequences]))
+    expected_starts, expected_moves, expected_emits = np.zeros(2), np.zeros((2, 2)), np.zeros((4, 2))
+    for s in sequences:
+        ahead, back = [model.start * model.emit[s[0]]], [np.ones(2)]
+        for symbol in s[1:]:
+            ahead.append(ahead[-1] @ model.move * model.emit[symbol])
+        for symbol in s[:0:-1]:
+            back.insert(0, model.move @ (model.emit[symbol] * back[0]))
+        total = ahead[-1].sum()
+        expected_starts += ahead[0] * back[0] / total
+        for t, symbol in enumerate(s):
+            expected_emits[symbol] += ahead[t] * back[t] / total
+            if t:
+                expected_moves += np.outer(ahead[t - 1], model.emit[symbol] * back[t]) * model.move / total
+    assert np.allclose(starts, expected_starts) and np.allclose(moves, expected_moves) and np.allclose(emits, expected_emits)
+
+
 def test_languages(spark):
     # Made-up sentences: the words are common ones of each language in random order.
     common = {"en": "the of and with this that from which have their", "de": "der und die mit nicht ein auch werden sich für",
