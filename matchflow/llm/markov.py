@@ -1,13 +1,14 @@
-"""Hidden Markov language model over word classes, trained by Baum-Welch on all training texts.
+"""Hidden Markov language model over words, trained by Baum-Welch on all training texts.
 
-Tokens are the words of a text (A-Z as a-z) and one end mark. A frequent word is a class of
-its own; the others are grouped by their last letters, and inside its group a word has its
-add-one share. Hidden states emit classes. The probability of a text is therefore the exact
-forward probability of its class sequence times the shares of its rarer words.
+Tokens are the words of a text (A-Z as a-z) and one end mark. A word seen more than ``FEW``
+times in training has its own share in every hidden state; the rarest ones are grouped by
+their last letters, and inside its group a word has its add-one share. The probability of a
+text is therefore the exact forward probability of its word sequence times the shares of its
+rarest words.
 
-Word counts cover the whole training part. Tables that go to every task are bounded: only
-words with more than one in ``KNOWN`` tokens are sent along, at most ``KNOWN`` of them; the
-counts of all rarer words are joined by word.
+The shares of the words are a table that grows with the vocabulary and is never held in one
+place. Texts are kept in bundles, and each pass brings to a bundle the shares of the words in
+it and adds up the expected counts that come back, by word and state.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,32 +27,16 @@ from matchflow.llm.tables import stored
 from matchflow.llm.words import slices, spans, utf8, word_hashes
 
 STATES = 6
-FREQUENT = 4096
+FEW = 4
 ENDINGS = 1024
-KNOWN = 4_000_000
-START_TEXTS = 400  # texts on which the starting point of the training is sought
+BLOCK = 2 << 20   # bytes of text whose sequences are followed together
+BUNDLE = 16 << 20  # bytes of text that share one set of word shares
+START_TEXTS = 400  # texts, about, on which the starting point of the training is sought
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-@dataclass
-class Vocabulary:
-    """Word counts every task needs, sorted by word hash, and the totals of the training part."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    frequent: np.ndarray        # hashes of the words that are classes of their own
-    group_size: np.ndarray      # per ending: tokens plus distinct words plus one
-    tokens: int
-    distinct: int
-    texts: int
-
-    @property
-    def end(self) -> int:
-        return len(self.frequent) + ENDINGS
-
-
 @dataclass
 class Model:
     start: np.ndarray           # (states)
@@ -83,21 +70,6 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word", "ending").agg(F.sum("n").alias("n")))
 
 
-def vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    """Totals and bounded tables of the training part with ``texts`` texts."""
-    words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    total = words + texts
-    known = counts.where(F.col("n") * KNOWN > total).select("word", "n").toArrow()
-    hashes, n = known["word"].to_numpy().view(np.uint64), known["n"].to_numpy()
-    order = np.argsort(hashes)
-    group_size = np.ones(ENDINGS)
-    for r in (counts.where(F.col("n") * FREQUENT <= total).groupBy("ending")
-              .agg((F.sum("n") + F.count(F.lit(1))).alias("size")).collect()):
-        group_size[r["ending"]] += r["size"]
-    return Vocabulary(hashes[order], n[order], np.sort(hashes[n * FREQUENT > total]), group_size,
-                      total, distinct + (texts > 0), texts)
-
-
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value stands in a sorted table, and whether it does."""
     if not len(table):
@@ -106,43 +78,47 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == values
 
 
-ENCODED = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, counted double, shared double, "
-           "rare array<bigint>, classes binary")
+BLOCKS = ("bundle bigint, held_out boolean, docs array<bigint>, edges array<int>, words array<bigint>, "
+          "endings binary, codes binary")
 
 
-def _encode(shared_vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per text: its class sequence, sums over the known words, and the hashes of the others."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v: Vocabulary = shared_vocabulary.value
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words, group, first = _tokens(part)
-                n = len(part)
-                row = np.repeat(np.arange(n), np.diff(first))
-                at, known = _find(v.words, words)
-                log_count = np.log10(np.where(known, v.counts[at] if len(v.counts) else 0, 0) + 1.0)
-                own, frequent = _find(v.frequent, words)
-                share = np.where(frequent, 0.0, log_count - np.log10(v.group_size[group]))
-                classes = np.full(len(words) + n, v.end, dtype=np.int16)
-                classes[np.arange(len(words)) + row] = np.where(frequent, own, len(v.frequent) + group)
-                rare = np.flatnonzero(~known)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(rare, first).astype(np.int32)), pa.array(words[rare].view(np.int64)))
-                edges = ((first + np.arange(n + 1)) * 2).astype(np.int32)
-                packed = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(edges), pa.py_buffer(classes)])
-                ends = float(np.log10(v.texts + 1.0))
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: their distinct words with their endings, and each text as numbers of
+    those words; the number after the last word is the end mark."""
+    bundle, size = TaskContext.get().partitionId() << 33, 0
+    for batch in batches:
+        for part in slices(batch, "text", BLOCK):
+            if size >= BUNDLE:
+                bundle, size = bundle + 1, 0
+            size += part.column("text").nbytes
+            for held_out in (False, True):
+                texts = part.filter(pc.equal(part.column("held_out"), held_out))
+                n = len(texts)
+                if not n:
+                    continue
+                words, group, first = _tokens(texts)
+                found, at, codes = np.unique(words, return_index=True, return_inverse=True)
+                packed = np.full(len(words) + n, len(found), np.uint16 if len(found) < 1 << 16 else np.uint32)
+                packed[np.arange(len(words)) + np.repeat(np.arange(n), np.diff(first))] = codes
                 yield pa.record_batch([
-                    part.column("doc_id"), part.column("held_out"), pa.array(np.diff(first) + 1),
-                    pa.array(np.bincount(row[known], minlength=n) + (v.texts > 0)),
-                    pa.array(np.bincount(row, weights=log_count, minlength=n) + ends),
-                    pa.array(np.bincount(row, weights=share, minlength=n).astype(np.float64)), lists, packed,
-                ], names=["doc_id", "held_out", "n_tokens", "n_known", "counted", "shared", "rare", "classes"])
-    return run
-
-
-def _sequences(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    raw, offsets = utf8(packed)
-    return raw.view(np.int16), offsets // 2
+                    pa.array([bundle]), pa.array([held_out]),
+                    *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (
+                        texts.column("doc_id"), pa.array((first + np.arange(n + 1)).astype(np.int32)),
+                        pa.array(found.view(np.int64)))),
+                    pa.array([group[at].astype(np.int16).tobytes()]), pa.array([packed.tobytes()]),
+                ], names=["bundle", "held_out", "docs", "edges", "words", "endings", "codes"])
+
+
+def _unpacked(blocks: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per block: whether it is held out, doc_ids, edges, words, endings and codes."""
+    for i in range(len(blocks)):
+        held_out, docs, edges, words, endings, codes = (blocks.column(c)[i] for c in (
+            "held_out", "docs", "edges", "words", "endings", "codes"))
+        edges = edges.values.to_numpy()
+        codes = codes.as_buffer()
+        kind = np.uint16 if codes.size == 2 * edges[-1] else np.uint32
+        yield (held_out.as_py(), docs.values, edges, words.values.to_numpy(), np.frombuffer(endings.as_buffer(), np.int16),
+               np.frombuffer(codes, kind))
 
 
 def expected_counts(model: Model, classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -210,21 +186,86 @@ def log_likelihood(model: Model, classes: np.ndarray, offsets: np.ndarray) -> np
     return out
 
 
-def _gather(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One set of counts for each task, as (cell, value) rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
-        for batch in batches:
-            for part in slices(batch, "classes", 4 << 20):
-                total = total + np.concatenate([x.ravel() for x in expected_counts(model, *_sequences(part.column(0)))])
-        if np.ndim(total):
-            yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], names=["cell", "value"])
+@dataclass
+class Chain:
+    """A model whose word shares are a table: (word, s0, s1, ...)."""
+
+    start: np.ndarray
+    move: np.ndarray
+    groups: np.ndarray          # shares of the ending groups and, last, of the end mark
+    words: DataFrame
+
+
+def _states(k: int) -> list[str]:
+    return [f"s{i}" for i in range(k)]
+
+
+def _counted(own: bool, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Counts by state, of words (own) or of the fixed rows: endings, end mark, starts, moves."""
+    return pa.record_batch([pa.array(np.full(len(keys), own)), pa.array(keys.astype(np.int64)),
+                            *(pa.array(np.ascontiguousarray(v)) for v in values.T)],
+                           names=["own", "key", *_states(values.shape[1])])
+
+
+def _schema(k: int) -> str:
+    return "own boolean, key bigint, " + ", ".join(f"{s} double" for s in _states(k))
+
+
+def _next(counts: DataFrame, k: int) -> Chain:
+    """The model that the counts suggest; every word and group keeps a small share in every state."""
+    names = _states(k)
+    counts = stored(counts.groupBy("own", "key").agg(*(F.sum(s).alias(s) for s in names)), "state-counts")
+    fixed = np.zeros((ENDINGS + 2 + k, k))
+    for r in counts.where("not own").collect():
+        fixed[r["key"]] = r[2:]
+    groups, starts, moves = fixed[:ENDINGS + 1], fixed[ENDINGS + 1] + 0.1, fixed[ENDINGS + 2:] + 0.1
+    n, *sums = counts.where("own").agg(F.count(F.lit(1)), *(F.coalesce(F.sum(s), F.lit(0.0)) for s in names)).first()
+    total = groups.sum(axis=0) + sums
+    weight = 50 / (total.sum() + 0.5 * (n + len(groups)))
+    both = sum((F.col(s) for s in names), F.lit(0.5)) * F.lit(float(weight))
+    words = counts.where("own").select(F.col("key").alias("word"), *(
+        ((F.col(s) + both) / F.lit(float(t + 50))).alias(s) for s, t in zip(names, total)))
+    groups = (groups + (groups.sum(axis=1, keepdims=True) + 0.5) * weight) / (total + 50)
+    return Chain(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), groups, words)
+
+
+def _sorted_words(table: pa.Table, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    words = table.column("word").to_numpy()
+    order = np.argsort(words)
+    return words[order], np.stack([table.column(c).to_numpy()[order] for c in columns], axis=1)
+
+
+def _gather(start: np.ndarray, move: np.ndarray, groups: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The expected counts of one bundle, given the shares of its words."""
+    k = len(start)
+
+    def run(blocks: pa.Table, shares: pa.Table) -> pa.Table:
+        known, share = _sorted_words(shares, _states(k))
+        own_counts, fixed = np.zeros_like(share), np.zeros((ENDINGS + 2 + k, k))
+        for _, _, edges, words, endings, codes in _unpacked(blocks):
+            at, own = _find(known, words)
+            emit = groups[np.append(endings, ENDINGS)]
+            emit[:-1][own] = share[at[own]]
+            starts, moves, emits = expected_counts(Model(start, move, emit), codes, edges)
+            own_counts[at[own]] += emits[:-1][own]
+            np.add.at(fixed, endings[~own], emits[:-1][~own])
+            fixed[ENDINGS:] += np.vstack([emits[-1], starts, moves])
+        return pa.Table.from_batches([_counted(True, known, own_counts), _counted(False, np.arange(len(fixed)), fixed)])
     return run
 
 
-def _starting_point(sample: pa.Array, n_classes: int, states: int) -> Model:
-    """The best of a few short local trainings on a small sample; the training proper follows."""
-    classes, offsets = _sequences(sample)
+def _starting_point(sample: pa.RecordBatch, states: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """Words and counts (starts, moves, emissions of words, endings and end mark) of the best of
+    a few short local trainings on a small sample; the training proper follows."""
+    words, group, first = _tokens(sample)
+    found, codes, n = np.unique(words, return_inverse=True, return_counts=True)
+    own = n > FEW
+    number = np.cumsum(own) - 1
+    n_classes = int(own.sum()) + ENDINGS + 1
+    offsets = first + np.arange(len(first))
+    classes = np.full(offsets[-1], n_classes - 1)
+    classes[np.arange(len(words)) + np.repeat(np.arange(len(sample)), np.diff(first))] = np.where(
+        own[codes], number[codes], own.sum() + group)
     random = np.random.default_rng(7)
     usual = np.bincount(classes, minlength=n_classes) + 0.1
     best = (-np.inf, None)
@@ -233,31 +274,74 @@ def _starting_point(sample: pa.Array, n_classes: int, states: int) -> Model:
         move = np.full((states, states), 0.05 / max(1, states - 1)) + np.eye(states) * 0.95
         model = Model(np.full(states, 1 / states), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
         for _ in range(20):
-            model = improved(*expected_counts(model, classes, offsets))
-        best = max(best, (log_likelihood(model, classes, offsets).sum(), model), key=lambda x: x[0])
-    return best[1]
-
-
-def train(encoded: DataFrame, n_classes: int, states: int = STATES, passes: int = 3) -> Model:
-    """Baum-Welch over all texts of ``encoded``: each pass sums the counts of every partition."""
-    sample = (encoded.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(START_TEXTS))
-    first = encoded.join(F.broadcast(sample), "doc_id", "left_semi").select("classes").toArrow()["classes"]
-    model = _starting_point(first.combine_chunks().cast(pa.large_binary()), n_classes, states)
-    for _ in range(passes if len(first) else 0):
-        rows = (encoded.select("classes").mapInArrow(_gather(model), "cell bigint, value double")
-                .groupBy("cell").agg(F.sum("value").alias("value")).toArrow())
-        total = np.zeros(states + states * states + n_classes * states)
-        total[rows["cell"].to_numpy()] = rows["value"].to_numpy()
-        starts, moves, emits = np.split(total, [states, states + states * states])
-        model = improved(starts, moves.reshape(states, states), emits.reshape(n_classes, states))
-    return model
+            counts = expected_counts(model, classes, offsets)
+            model = improved(*counts)
+        best = max(best, (log_likelihood(model, classes, offsets).sum(), counts), key=lambda x: x[0])
+    return found[own].view(np.int64), best[1]
 
 
-def _follow(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _spread(sampled: np.ndarray, emits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Deal the count of every word to the states as the sample does for it, or for its ending."""
+    part = (emits + 0.01) / (emits + 0.01).sum(axis=1, keepdims=True)
+    order = np.argsort(sampled)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = log_likelihood(model, *_sequences(batch.column("classes")))
-            yield pa.record_batch([*batch.columns[:-1], pa.array(found)], names=[*batch.schema.names[:-1], "path"])
+            words, endings, n = (batch.column(c).to_numpy() for c in ("word", "ending", "n"))
+            at, found = _find(sampled[order], words)
+            row = len(sampled) + endings
+            row[found] = order[at[found]]
+            dealt, own = part[row] * n[:, None], n > FEW
+            yield _counted(True, words[own], dealt[own])
+            yield _counted(False, endings[~own], dealt[~own])
+    return run
+
+
+def train(texts: DataFrame, counts: DataFrame, blocks: DataFrame, pairs: DataFrame, n_texts: int,
+          states: int = STATES, passes: int = 3) -> Chain:
+    """Baum-Welch over all ``blocks``: each pass sums the counts of every bundle. ``pairs`` has the
+    words of each bundle."""
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, n_texts // START_TEXTS))) == 0).select("text").toArrow()
+    sampled, (starts, moves, emits) = _starting_point(pa.record_batch([sample["text"].combine_chunks()], names=["text"]), states)
+    fixed = _counted(False, np.arange(ENDINGS, ENDINGS + 2 + states), np.vstack([emits[-1], starts, moves]))
+    model = _next(counts.mapInArrow(_spread(sampled, emits), _schema(states)).union(
+        texts.sparkSession.createDataFrame(pa.Table.from_batches([fixed]), _schema(states))), states)
+    for _ in range(passes if n_texts else 0):
+        shares = pairs.where(F.col("n") > FEW).join(model.words, "word").drop("n")
+        model = _next(blocks.groupBy("bundle").cogroup(shares.groupBy("bundle")).applyInArrow(
+            _gather(model.start, model.move, model.groups), _schema(states)), states)
+    return model
+
+
+SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+          "base_score double, score double")
+
+
+def _score(start: np.ndarray, move: np.ndarray, groups: np.ndarray, group_size: np.ndarray, tokens: int, distinct: int,
+           n_texts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The scores of one bundle's texts, given the counts and shares of its words."""
+    def run(blocks: pa.Table, shares: pa.Table) -> pa.Table:
+        known, table = _sorted_words(shares, ["n", *_states(len(start))])
+        out = []
+        for held_out, docs, edges, words, endings, codes in _unpacked(blocks):
+            at, found = _find(known, words)
+            n = np.zeros(len(words) + 1)
+            n[:-1][found], n[-1] = table[at[found], 0], n_texts
+            own = n[:-1] > FEW
+            emit = groups[np.append(endings, ENDINGS)]
+            emit[:-1][own] = table[at[own], 1:]
+            share = np.append(np.where(own, 0.0, np.log10((n[:-1] + 1) / group_size[endings])), 0.0)
+
+            def summed(values: np.ndarray) -> np.ndarray:
+                return np.add.reduceat(values[codes], edges[:-1])
+
+            size = np.diff(edges).astype(np.int64)
+            path = log_likelihood(Model(start, move, emit), codes, edges)
+            out.append(pa.record_batch([
+                docs, pa.array(np.full(len(size), held_out)), pa.array(size), pa.array(summed((n > 0).astype(np.int64))),
+                pa.array(np.full(len(size), tokens)), pa.array(summed(np.log10(n + 1)) - size * np.log10(tokens + distinct + 1)),
+                pa.array(path + summed(share))], names=[field.split()[0] for field in SCORES.split(", ")]))
+        return pa.Table.from_batches(out)
     return run
 
 
@@ -271,22 +355,18 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     training texts every count is zero.
     """
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = stored(word_counts(texts.where("not held_out")), "word-counts")
-    v = vocabulary(counts, texts.where("not held_out").count())
-    encoded = stored(texts.mapInArrow(_encode(documents.sparkSession.sparkContext.broadcast(v)), ENCODED), "classes")
-    model = train(encoded.where("not held_out"), v.end + 1)
-
-    rare = (encoded.select("doc_id", F.explode("rare").alias("word"))
-            .join(counts.where(F.col("n") * KNOWN <= v.tokens), "word")
-            .groupBy(F.col("doc_id").alias("_doc"))
-            .agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("log_count")))
-    followed = encoded.drop("rare").mapInArrow(
-        _follow(model), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, counted double, "
-                        "shared double, path double")
-    more = F.coalesce("log_count", F.lit(0.0))
-    each = float(np.log10(v.tokens + v.distinct + 1))
-    return followed.join(rare, F.col("doc_id") == F.col("_doc"), "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(v.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("counted") + more - F.col("n_tokens") * F.lit(each)).alias("base_score"),
-        (F.col("path") + F.col("shared") + more).alias("score"))
+    training = texts.where("not held_out")
+    counts = stored(word_counts(training), "word-counts")
+    n_texts = training.count()
+    words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    group_size = np.ones(ENDINGS)
+    for r in (counts.where(F.col("n") <= FEW).groupBy("ending").agg((F.sum("n") + F.count(F.lit(1))).alias("size")).collect()):
+        group_size[r["ending"]] += r["size"]
+
+    blocks = stored(texts.mapInArrow(_encode, BLOCKS), "text-blocks")
+    pairs = stored(blocks.select("bundle", F.explode("words").alias("word")).distinct()
+                   .join(counts.select("word", "n"), "word"), "bundle-words")
+    model = train(training, counts, blocks.where("not held_out"), pairs, n_texts)
+    shares = pairs.join(model.words, "word", "left").fillna(0.0)
+    return blocks.groupBy("bundle").cogroup(shares.groupBy("bundle")).applyInArrow(
+        _score(model.start, model.move, model.groups, group_size, words + n_texts, distinct + (n_texts > 0), n_texts), SCORES)

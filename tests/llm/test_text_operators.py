@@ -160,6 +160,17 @@ def test_expected_counts_follow_whole_texts():
     assert np.allclose(starts, expected_starts) and np.allclose(moves, expected_moves) and np.allclose(emits, expected_emits)
 
 
+def test_every_word_but_the_rarest_has_its_own_states(spark):
+    # Made-up words with one ending, each used in one of two kinds of text, among many others.
+    kinds = [[f"{c}{i:03d}xyz" for i in range(300)] for c in "pq"]
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(kinds[i % 2], k=60))) for i in range(400)]
+    mixed = [" ".join(w for pair in zip(rows[i][1].split()[:30], rows[i + 1][1].split()[:30]) for w in pair) for i in range(0, 40, 2)]
+    table = spark.createDataFrame(rows + [(1000 + i, t) for i, t in enumerate(mixed)], "doc_id bigint, text string").repartition(3)
+    got = {r["doc_id"]: r["score"] / r["n_tokens"] for r in markov.score_texts(table, F.col("doc_id") >= 1000).collect()}
+    assert np.mean([got[i] for i in range(400)]) > np.mean([got[1000 + i] for i in range(20)]) + 0.2
+
+
 def test_languages(spark):
     # Made-up sentences: the words are common ones of each language in random order.
     common = {"en": "the of and with this that from which have their", "de": "der und die mit nicht ein auch werden sich für",
