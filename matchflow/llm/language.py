@@ -30,7 +30,7 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 BITS = 12
-ROWS = 1024  # texts whose features are held at once
+ROWS = 128  # texts whose features are held at once (32 kB each)
 
 LETTERS = np.arange(256, dtype=np.uint32)
 LETTERS[:128] = 32
@@ -88,9 +88,14 @@ def learn_languages(labelled: DataFrame, per_language: int = 400) -> LanguageMod
     nothing. The sample is drawn by a hash of doc_id, the same at every run; its ids are few
     enough to go to every task, so no text is shuffled for it.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.where("lang is not null").select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    ids = labelled.where("lang is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
+    # Hashes are evenly spread, so the first ones of a common language lie below a bound that only
+    # about twice as many ids reach: no task gets more of a language than that.
+    bounds = {r["lang"]: -2.0 ** 63 + 2.0 ** 65 * per_language / r["count"] for r in ids.groupBy("lang").count().collect()}
+    near = ids.where(F.col("place").cast("double") <= F.create_map(*(F.lit(x) for pair in bounds.items() for x in pair))[
+        F.col("lang")]) if bounds else ids
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = (near.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
               .select(F.col("doc_id").alias("_doc")))
     sample = stored(labelled.select("doc_id", "text", "lang").where("lang is not null and text rlike '\\\\p{L}'")
                     .join(F.broadcast(chosen), F.col("doc_id") == F.col("_doc"), "left_semi")

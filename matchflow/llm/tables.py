@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 from matchflow.session import work_dir
 
 
+# Lets Spark delete a query's shuffle files as soon as it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return a scan of it: it is computed
-    once, later stages survive lost executors, and plans stay short."""
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    once, later stages survive lost executors, and plans stay short. The shuffle files behind it
+    are of no more use and go at once, so the disk a long job takes is that of its largest step."""
+    spark = df.sparkSession
+    path, before = work_dir(spark, purpose), spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
