@@ -6,9 +6,10 @@ their last letters, and inside its group a word has its add-one share. The proba
 text is therefore the exact forward probability of its word sequence times the shares of its
 rarest words.
 
-The shares of the words are a table that grows with the vocabulary and is never held in one
-place. Texts are kept in bundles, and each pass brings to a bundle the shares of the words in
-it and adds up the expected counts that come back, by word and state.
+The words' counts by state grow with the vocabulary and are never held in one place. Texts are
+kept in bundles, and words belong to parts by their hash. What a pass expects of a bundle's
+words goes to their parts as packed cells, one for each bundle and part; each part adds up what
+came for a word and answers every cell in the order of its words.
 """
 
 from __future__ import annotations
@@ -29,9 +30,11 @@ from matchflow.llm.words import slices, spans, utf8, word_hashes
 STATES = 6
 FEW = 4
 ENDINGS = 1024
-BLOCK = 2 << 20   # bytes of text whose sequences are followed together
-BUNDLE = 16 << 20  # bytes of text that share one set of word shares
+BUNDLE = 12 << 20  # bytes of text that share one list of words
+TOGETHER = 1 << 18  # tokens whose sequences are followed together
+PART = 1 << 19  # words of all bundles, about, that one part adds up
 START_TEXTS = 400  # texts, about, on which the starting point of the training is sought
+START_CHARS = 1 << 16  # longer texts take part in the training, but not in that search
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -55,70 +58,78 @@ def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word_hashes(raw, starts, ends), tail * 0x9E3779B1 % (1 << 32) * ENDINGS >> 32, first
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text", 16 << 20):
-            words, group, _ = _tokens(part)
-            found, at, counts = np.unique(words, return_index=True, return_counts=True)
-            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(group[at].astype(np.int32)),
-                                   pa.array(counts)], names=["word", "ending", "n"])
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, ending, n): how often each word (by hash) stands in the texts."""
-    return (texts.select("text").mapInArrow(_count, "word bigint, ending int, n bigint")
-            .groupBy("word", "ending").agg(F.sum("n").alias("n")))
-
-
-def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value stands in a sorted table, and whether it does."""
-    if not len(table):
-        return np.zeros(len(values), dtype=np.int64), np.zeros(len(values), dtype=bool)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return at, table[at] == values
+BUNDLES = ("bundle bigint, docs array<bigint>, held_out array<boolean>, edges array<int>, words binary, "
+           "endings binary, seen binary, low binary, high binary")
 
 
-BLOCKS = ("bundle bigint, held_out boolean, docs array<bigint>, edges array<int>, words array<bigint>, "
-          "endings binary, codes binary")
-
-
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts: their distinct words with their endings, and each text as numbers of
-    those words; the number after the last word is the end mark."""
-    bundle, size = TaskContext.get().partitionId() << 33, 0
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bundles of texts: their distinct words, the most frequent first, with endings and counts in
+    training texts, and all tokens as numbers of those words (from 1; 0 is the end mark). The low
+    and the high halves of the numbers lie apart, as the latter are nearly all zero."""
+    bundle = TaskContext.get().partitionId() << 33
     for batch in batches:
-        for part in slices(batch, "text", BLOCK):
-            if size >= BUNDLE:
-                bundle, size = bundle + 1, 0
-            size += part.column("text").nbytes
-            for held_out in (False, True):
-                texts = part.filter(pc.equal(part.column("held_out"), held_out))
-                n = len(texts)
-                if not n:
-                    continue
-                words, group, first = _tokens(texts)
-                found, at, codes = np.unique(words, return_index=True, return_inverse=True)
-                packed = np.full(len(words) + n, len(found), np.uint16 if len(found) < 1 << 16 else np.uint32)
-                packed[np.arange(len(words)) + np.repeat(np.arange(n), np.diff(first))] = codes
-                yield pa.record_batch([
-                    pa.array([bundle]), pa.array([held_out]),
-                    *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (
-                        texts.column("doc_id"), pa.array((first + np.arange(n + 1)).astype(np.int32)),
-                        pa.array(found.view(np.int64)))),
-                    pa.array([group[at].astype(np.int16).tobytes()]), pa.array([packed.tobytes()]),
-                ], names=["bundle", "held_out", "docs", "edges", "words", "endings", "codes"])
-
-
-def _unpacked(blocks: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per block: whether it is held out, doc_ids, edges, words, endings and codes."""
-    for i in range(len(blocks)):
-        held_out, docs, edges, words, endings, codes = (blocks.column(c)[i] for c in (
-            "held_out", "docs", "edges", "words", "endings", "codes"))
-        edges = edges.values.to_numpy()
-        codes = codes.as_buffer()
-        kind = np.uint16 if codes.size == 2 * edges[-1] else np.uint32
-        yield (held_out.as_py(), docs.values, edges, words.values.to_numpy(), np.frombuffer(endings.as_buffer(), np.int16),
-               np.frombuffer(codes, kind))
+        for part in slices(batch, "text", BUNDLE):
+            words, group, first = _tokens(part)
+            found, at, codes, counts = np.unique(words, return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(-counts, kind="stable")
+            place = np.empty(len(order), np.uint32)
+            place[order] = np.arange(1, len(order) + 1)
+            tokens = np.zeros(len(words) + len(part), np.uint32)
+            tokens[np.arange(len(words)) + np.repeat(np.arange(len(part)), np.diff(first))] = place[codes]
+            training = ~part.column("held_out").to_numpy(zero_copy_only=False)
+            seen = np.bincount(codes, weights=np.repeat(training, np.diff(first)), minlength=len(found))
+            lists = (part.column("doc_id"), part.column("held_out"), pa.array((first + np.arange(len(part) + 1)).astype(np.int32)))
+            packed = (found[order], group[at[order]].astype(np.int16), seen[order].astype(np.int64),
+                      (tokens & 0xFFFF).astype(np.uint16), (tokens >> 16).astype(np.uint16))
+            yield pa.record_batch([
+                pa.array([bundle]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
+                *(pa.array([x.tobytes()]) for x in packed)], names=[field.split()[0] for field in BUNDLES.split(", ")])
+            bundle += 1
+
+
+def _flat(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
+    """The values of all rows of a binary column, one after the other."""
+    return utf8(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)[0].view(kind)
+
+
+# A cell holds what a bundle has for, or gets from, the words of one part. Rows without a cell
+# bring sums over all words.
+CELLS = "bundle bigint, part int, seen binary, counts binary, sums array<double>"
+
+
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Slices of an array as rows of bytes."""
+    offsets = (edges * (values.nbytes // max(1, len(values)))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _dealt(bundle: int, words: np.ndarray, parts: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """The cells of a bundle: its words, and what it has for them, by part."""
+    part = (words % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    filled, begin = np.unique(part[order], return_index=True)
+    edges = np.append(begin, len(order))
+    return pa.record_batch([pa.array(np.full(len(filled), bundle)), pa.array(filled), _packed(words[order], edges),
+                            *(_packed(v[order], edges) for v in columns.values())], names=["bundle", "part", "words", *columns])
+
+
+def _answered(cells: pa.Table, answers: dict[str, np.ndarray], sums: np.ndarray) -> pa.Table:
+    """What a part found for the words of each cell, and its sums."""
+    size = np.diff(utf8(cells.column("words").combine_chunks())[1]) // 8
+    edges = np.append(0, np.cumsum(size))
+    n, total = len(cells), pa.ListArray.from_arrays(pa.array([0, len(sums)], pa.int32()), pa.array(sums))
+    found = {"bundle": cells.column("bundle").combine_chunks(), "part": cells.column("part").combine_chunks(),
+             **{name: _packed(values, edges) for name, values in answers.items()}}
+    fields = [(field.split()[0], t) for field, t in zip(CELLS.split(", "), (
+        pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.float64())))]
+    return pa.table({name: pa.chunked_array([found.get(name, pa.nulls(n, t)), total if name == "sums" else pa.nulls(1, t)], t)
+                     for name, t in fields})
+
+
+def _in_order(cells: pa.Table, column: str, kind: type) -> np.ndarray:
+    """The values of a bundle's cells, part by part."""
+    cells = cells.filter(pc.is_valid(cells.column(column)))
+    return _flat(cells.take(pc.sort_indices(cells.column("part"))).column(column), kind)
 
 
 def expected_counts(model: Model, classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,69 +199,109 @@ def log_likelihood(model: Model, classes: np.ndarray, offsets: np.ndarray) -> np
 
 @dataclass
 class Chain:
-    """A model whose word shares are a table: (word, s0, s1, ...)."""
+    """A model whose words' shares follow from their counts by state, which lie in ``cells``."""
 
     start: np.ndarray
     move: np.ndarray
     groups: np.ndarray          # shares of the ending groups and, last, of the end mark
-    words: DataFrame
-
-
-def _states(k: int) -> list[str]:
-    return [f"s{i}" for i in range(k)]
-
-
-def _counted(own: bool, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """Counts by state, of words (own) or of the fixed rows: endings, end mark, starts, moves."""
-    return pa.record_batch([pa.array(np.full(len(keys), own)), pa.array(keys.astype(np.int64)),
-                            *(pa.array(np.ascontiguousarray(v)) for v in values.T)],
-                           names=["own", "key", *_states(values.shape[1])])
-
-
-def _schema(k: int) -> str:
-    return "own boolean, key bigint, " + ", ".join(f"{s} double" for s in _states(k))
-
-
-def _next(counts: DataFrame, k: int) -> Chain:
-    """The model that the counts suggest; every word and group keeps a small share in every state."""
-    names = _states(k)
-    counts = stored(counts.groupBy("own", "key").agg(*(F.sum(s).alias(s) for s in names)), "state-counts")
-    fixed = np.zeros((ENDINGS + 2 + k, k))
-    for r in counts.where("not own").collect():
-        fixed[r["key"]] = r[2:]
-    groups, starts, moves = fixed[:ENDINGS + 1], fixed[ENDINGS + 1] + 0.1, fixed[ENDINGS + 2:] + 0.1
-    n, *sums = counts.where("own").agg(F.count(F.lit(1)), *(F.coalesce(F.sum(s), F.lit(0.0)) for s in names)).first()
-    total = groups.sum(axis=0) + sums
-    weight = 50 / (total.sum() + 0.5 * (n + len(groups)))
-    both = sum((F.col(s) for s in names), F.lit(0.5)) * F.lit(float(weight))
-    words = counts.where("own").select(F.col("key").alias("word"), *(
-        ((F.col(s) + both) / F.lit(float(t + 50))).alias(s) for s, t in zip(names, total)))
-    groups = (groups + (groups.sum(axis=1, keepdims=True) + 0.5) * weight) / (total + 50)
-    return Chain(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), groups, words)
-
-
-def _sorted_words(table: pa.Table, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    words = table.column("word").to_numpy()
-    order = np.argsort(words)
-    return words[order], np.stack([table.column(c).to_numpy()[order] for c in columns], axis=1)
-
-
-def _gather(start: np.ndarray, move: np.ndarray, groups: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The expected counts of one bundle, given the shares of its words."""
-    k = len(start)
-
-    def run(blocks: pa.Table, shares: pa.Table) -> pa.Table:
-        known, share = _sorted_words(shares, _states(k))
-        own_counts, fixed = np.zeros_like(share), np.zeros((ENDINGS + 2 + k, k))
-        for _, _, edges, words, endings, codes in _unpacked(blocks):
-            at, own = _find(known, words)
-            emit = groups[np.append(endings, ENDINGS)]
-            emit[:-1][own] = share[at[own]]
-            starts, moves, emits = expected_counts(Model(start, move, emit), codes, edges)
-            own_counts[at[own]] += emits[:-1][own]
-            np.add.at(fixed, endings[~own], emits[:-1][~own])
-            fixed[ENDINGS:] += np.vstack([emits[-1], starts, moves])
-        return pa.Table.from_batches([_counted(True, known, own_counts), _counted(False, np.arange(len(fixed)), fixed)])
+    weight: float               # of a word's or group's overall share in each of its shares
+    total: np.ndarray           # sum of all counts by state
+    cells: DataFrame
+
+    def shares(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + (counts.sum(axis=1, keepdims=True) + 0.5) * self.weight) / (self.total + 50)
+
+
+def _next(cells: DataFrame, own_words: int, fixed: np.ndarray, k: int) -> Chain:
+    """The model that the counts suggest; every word and group keeps a small share in every state.
+
+    ``fixed`` has the counts by state of the endings, the end mark, the starts, the moves and of
+    all words with their own shares.
+    """
+    fixed = fixed.reshape(-1, k)
+    groups, starts, moves = fixed[:ENDINGS + 1], fixed[ENDINGS + 1] + 0.1, fixed[ENDINGS + 2:-1] + 0.1
+    total = groups.sum(axis=0) + fixed[-1]
+    weight = 50 / (total.sum() + 0.5 * (own_words + len(groups)))
+    model = Chain(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), groups, weight, total, cells)
+    model.groups = model.shares(groups)
+    return model
+
+
+def _sums(cells: DataFrame, size: int) -> np.ndarray:
+    """The sums of all parts, added up by place."""
+    out = np.zeros(size)
+    for place, value in cells.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect():
+        out[place] = value
+    return out
+
+
+class _Bundle:
+    """A bundle's texts and words with what its cells say about them."""
+
+    def __init__(self, bundles: pa.Table, cells: pa.Table, parts: int) -> None:
+        self.number = bundles.column("bundle")[0].as_py()
+        self.docs, self.held_out, edges = (bundles.column(c)[0].values for c in ("docs", "held_out", "edges"))
+        self.edges, self.training = edges.to_numpy().astype(np.int64), ~self.held_out.to_numpy(zero_copy_only=False)
+        self.words, self.endings = _flat(bundles.column("words"), np.uint64), _flat(bundles.column("endings"), np.int16)
+        self.codes = _flat(bundles.column("low"), np.uint16).astype(np.uint32)
+        self.codes |= _flat(bundles.column("high"), np.uint16).astype(np.uint32) << np.uint32(16)
+        order = np.argsort((self.words % np.uint64(parts)).astype(np.int32), kind="stable")
+        self.seen = np.zeros(len(self.words), np.int64)
+        self.seen[order] = _in_order(cells, "seen", np.int64)
+        self.own = self.seen > FEW
+        self.counts, own_order = _in_order(cells, "counts", np.float32), order[self.own[order]]
+        self.counts = self.counts.reshape(len(own_order), -1)[np.argsort(own_order)].astype(np.float64)
+
+    def emissions(self, model: Chain) -> np.ndarray:
+        """Shares by state of the end mark and of every word."""
+        emit = model.groups[np.append(ENDINGS, self.endings)]
+        emit[1:][self.own] = model.shares(self.counts)
+        return emit
+
+    def texts(self) -> Iterator[slice]:
+        """Runs of texts with about ``TOGETHER`` tokens."""
+        row = 0
+        while row < len(self.docs):
+            end = max(row + 1, int(np.searchsorted(self.edges, self.edges[row] + TOGETHER, side="right")) - 1)
+            yield slice(row, end)
+            row = end
+
+
+def _gather(model: Chain, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The expected counts of one bundle as cells, and as sums for what is no word of its own."""
+    k = len(model.start)
+    plain = Chain(model.start, model.move, model.groups, model.weight, model.total, None)
+
+    def run(bundles: pa.Table, cells: pa.Table) -> pa.Table:
+        own = _Bundle(bundles, cells, parts)
+        emit, fixed = own.emissions(plain), np.zeros((ENDINGS + 3 + k, k))
+        emits = np.zeros_like(emit)
+        for rows in own.texts():
+            size, training = np.diff(own.edges[rows.start:rows.stop + 1]), own.training[rows]
+            codes = own.codes[own.edges[rows.start]:own.edges[rows.stop]][np.repeat(training, size)]
+            starts, moves, found = expected_counts(Model(plain.start, plain.move, emit), codes, np.append(0, np.cumsum(size[training])))
+            emits += found
+            fixed[ENDINGS + 1:-1] += np.vstack([starts, moves])
+        np.add.at(fixed, own.endings[~own.own], emits[1:][~own.own])
+        fixed[ENDINGS], counts = emits[0], emits[1:][own.own]
+        fixed[-1] = counts.sum(axis=0)
+        dealt = pa.Table.from_batches([_dealt(own.number, own.words[own.own], parts, {"counts": counts.astype(np.float32)})])
+        return pa.concat_tables([dealt, pa.table({
+            "bundle": pa.array([own.number]), "part": pa.array([own.number % parts], pa.int32()),
+            "sums": pa.array([fixed.ravel().tolist()], pa.list_(pa.float64()))})], promote_options="default")
+    return run
+
+
+def _added(k: int) -> Callable[[pa.Table], pa.Table]:
+    """What one part expects of each of its words over all bundles."""
+    def run(cells: pa.Table) -> pa.Table:
+        sums = cells.column("sums").drop_null()
+        sums = sums.combine_chunks().flatten().to_numpy().reshape(len(sums), -1).sum(axis=0) if len(sums) else np.zeros(0)
+        cells = cells.filter(pc.is_valid(cells.column("words")))
+        found, at = np.unique(_flat(cells.column("words"), np.uint64), return_inverse=True)
+        counts = _flat(cells.column("counts"), np.float32).reshape(-1, k)
+        total = np.stack([np.bincount(at, weights=counts[:, s], minlength=len(found)) for s in range(k)], axis=1)
+        return _answered(cells, {"counts": total.astype(np.float32)[at]}, sums)
     return run
 
 
@@ -280,66 +331,122 @@ def _starting_point(sample: pa.RecordBatch, states: int) -> tuple[np.ndarray, tu
     return found[own].view(np.int64), best[1]
 
 
-def _spread(sampled: np.ndarray, emits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Deal the count of every word to the states as the sample does for it, or for its ending."""
-    part = (emits + 0.01) / (emits + 0.01).sum(axis=1, keepdims=True)
-    order = np.argsort(sampled)
-
+def _cells_of(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, endings, n = (batch.column(c).to_numpy() for c in ("word", "ending", "n"))
-            at, found = _find(sampled[order], words)
-            row = len(sampled) + endings
-            row[found] = order[at[found]]
-            dealt, own = part[row] * n[:, None], n > FEW
-            yield _counted(True, words[own], dealt[own])
-            yield _counted(False, endings[~own], dealt[~own])
+            for i in range(len(batch)):
+                bundle, words, endings, seen = (batch.column(c).slice(i, 1) for c in ("bundle", "words", "endings", "seen"))
+                yield _dealt(bundle[0].as_py(), _flat(words, np.uint64), parts,
+                             {"endings": _flat(endings, np.int16), "seen": _flat(seen, np.int64)})
     return run
 
 
-def train(texts: DataFrame, counts: DataFrame, blocks: DataFrame, pairs: DataFrame, n_texts: int,
-          states: int = STATES, passes: int = 3) -> Chain:
-    """Baum-Welch over all ``blocks``: each pass sums the counts of every bundle. ``pairs`` has the
-    words of each bundle."""
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, n_texts // START_TEXTS))) == 0).select("text").toArrow()
+def _counted(sampled: np.ndarray, emits: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """How often each word of a part stands in training texts, dealt to the states as the sample
+    does for it, or for its ending.
+
+    Sums: the counts by state of the endings, the end mark (none), and of all words with their own
+    shares, how many those are, tokens, distinct words, and the size of each ending group.
+    """
+    share, k = (emits + 0.01) / (emits + 0.01).sum(axis=1, keepdims=True), emits.shape[1]
+    order = np.argsort(sampled)
+
+    def run(cells: pa.Table) -> pa.Table:
+        words, first, at = np.unique(_flat(cells.column("words"), np.uint64), return_index=True, return_inverse=True)
+        endings = _flat(cells.column("endings"), np.int16)[first].astype(np.int64)
+        n = np.bincount(at, weights=_flat(cells.column("seen"), np.int64), minlength=len(words)).astype(np.int64)
+        row, own, rare = len(sampled) + endings, n > FEW, (n > 0) & (n <= FEW)
+        if len(sampled):
+            place = order[np.minimum(np.searchsorted(sampled[order], words), len(sampled) - 1)]
+            row = np.where(sampled[place] == words, place, row)
+        dealt = share[row] * n[:, None]
+        fixed = np.zeros((ENDINGS + 2, k))
+        np.add.at(fixed, endings[~own], dealt[~own])
+        fixed[-1] = dealt[own].sum(axis=0)
+        sizes = np.bincount(endings[rare], weights=n[rare] + 1, minlength=ENDINGS)
+        sums = np.concatenate([fixed.ravel(), [own.sum(), n.sum(), (n > 0).sum()], sizes])
+        answer = _answered(cells, {"seen": n[at]}, sums)
+        # Counts stand only where a word has its own shares.
+        kept = own[at]
+        edges = np.append(0, np.cumsum(kept))[np.append(0, np.cumsum(np.diff(utf8(cells.column("words").combine_chunks())[1]) // 8))]
+        counts = pa.chunked_array([_packed(dealt[at][kept].astype(np.float32), edges), pa.nulls(1, pa.binary())])
+        return answer.set_column(answer.schema.get_field_index("counts"), "counts", counts)
+    return run
+
+
+@dataclass
+class Vocabulary:
+    """Counts of all words in training texts, in cells, and their sums."""
+
+    cells: DataFrame
+    parts: int
+    own_words: int
+    tokens: int
+    distinct: int
+    groups: np.ndarray          # tokens and distinct words, with one more, of each ending's rare words
+
+
+def train(texts: DataFrame, bundles: DataFrame, n_texts: int, states: int = STATES, passes: int = 3) -> tuple[Chain, Vocabulary]:
+    """Baum-Welch over all training texts in ``bundles``: each pass adds up the counts of every bundle."""
+    every = F.lit(max(1, n_texts // START_TEXTS))
+    sample = texts.where((F.pmod(F.xxhash64("doc_id"), every) == 0) & (F.char_length("text") <= START_CHARS)).select("text").toArrow()
     sampled, (starts, moves, emits) = _starting_point(pa.record_batch([sample["text"].combine_chunks()], names=["text"]), states)
-    fixed = _counted(False, np.arange(ENDINGS, ENDINGS + 2 + states), np.vstack([emits[-1], starts, moves]))
-    model = _next(counts.mapInArrow(_spread(sampled, emits), _schema(states)).union(
-        texts.sparkSession.createDataFrame(pa.Table.from_batches([fixed]), _schema(states))), states)
+    words = bundles.agg(F.coalesce(F.sum(F.octet_length("words") / 8), F.lit(0))).first()[0]
+    parts = max(1, round(words / PART))
+    counted = stored(bundles.select("bundle", "words", "endings", "seen").mapInArrow(
+        _cells_of(parts), "bundle bigint, part int, words binary, endings binary, seen binary")
+        .groupBy("part").applyInArrow(_counted(sampled, emits), CELLS), "word-counts")
+    edge = (ENDINGS + 2) * states
+    sums = _sums(counted, edge + 3 + ENDINGS)
+    own_words, tokens, distinct = (int(x) for x in sums[edge:edge + 3])
+    vocabulary = Vocabulary(counted, parts, own_words, tokens, distinct, sums[edge + 3:] + 1)
+    fixed = np.vstack([sums[:edge].reshape(-1, states)[:ENDINGS], emits[-1], starts, moves, sums[edge - states:edge]])
+    model = _next(counted, own_words, fixed, states)
     for _ in range(passes if n_texts else 0):
-        shares = pairs.where(F.col("n") > FEW).join(model.words, "word").drop("n")
-        model = _next(blocks.groupBy("bundle").cogroup(shares.groupBy("bundle")).applyInArrow(
-            _gather(model.start, model.move, model.groups), _schema(states)), states)
-    return model
+        expected = bundles.groupBy("bundle").cogroup(_known(vocabulary, model).groupBy("bundle")).applyInArrow(
+            _gather(model, parts), "bundle bigint, part int, words binary, counts binary, sums array<double>")
+        cells = stored(expected.groupBy("part").applyInArrow(_added(states), CELLS), "state-counts")
+        model = _next(cells, own_words, _sums(cells, (ENDINGS + 3 + states) * states), states)
+    return model, vocabulary
+
+
+def _known(vocabulary: Vocabulary, model: Chain) -> DataFrame:
+    """The cells of every bundle with the counts of its words, in all and by state."""
+    seen = vocabulary.cells.where("bundle is not null")
+    if model.cells is vocabulary.cells:
+        return seen.select("bundle", "part", "seen", "counts")
+    return seen.select("bundle", "part", "seen", F.lit(None).cast("binary").alias("counts")).union(
+        model.cells.where("bundle is not null").select("bundle", "part", "seen", "counts"))
 
 
 SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
 
 
-def _score(start: np.ndarray, move: np.ndarray, groups: np.ndarray, group_size: np.ndarray, tokens: int, distinct: int,
-           n_texts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The scores of one bundle's texts, given the counts and shares of its words."""
-    def run(blocks: pa.Table, shares: pa.Table) -> pa.Table:
-        known, table = _sorted_words(shares, ["n", *_states(len(start))])
+def _score(model: Chain, vocabulary: Vocabulary, n_texts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The scores of one bundle's texts."""
+    plain = Chain(model.start, model.move, model.groups, model.weight, model.total, None)
+    parts, group_size = vocabulary.parts, vocabulary.groups
+    tokens, distinct = vocabulary.tokens + n_texts, vocabulary.distinct + (n_texts > 0)
+
+    def run(bundles: pa.Table, cells: pa.Table) -> pa.Table:
+        own = _Bundle(bundles, cells, parts)
+        emit, n = own.emissions(plain), np.append(n_texts, own.seen)
+        share = np.append(0.0, np.where(own.own, 0.0, np.log10((own.seen + 1) / group_size[own.endings])))
         out = []
-        for held_out, docs, edges, words, endings, codes in _unpacked(blocks):
-            at, found = _find(known, words)
-            n = np.zeros(len(words) + 1)
-            n[:-1][found], n[-1] = table[at[found], 0], n_texts
-            own = n[:-1] > FEW
-            emit = groups[np.append(endings, ENDINGS)]
-            emit[:-1][own] = table[at[own], 1:]
-            share = np.append(np.where(own, 0.0, np.log10((n[:-1] + 1) / group_size[endings])), 0.0)
+        for rows in own.texts():
+            edges = own.edges[rows.start:rows.stop + 1]
+            codes, edges = own.codes[edges[0]:edges[-1]], edges - edges[0]
 
             def summed(values: np.ndarray) -> np.ndarray:
                 return np.add.reduceat(values[codes], edges[:-1])
 
-            size = np.diff(edges).astype(np.int64)
-            path = log_likelihood(Model(start, move, emit), codes, edges)
+            size = np.diff(edges)
+            path = log_likelihood(Model(plain.start, plain.move, emit), codes, edges)
             out.append(pa.record_batch([
-                docs, pa.array(np.full(len(size), held_out)), pa.array(size), pa.array(summed((n > 0).astype(np.int64))),
-                pa.array(np.full(len(size), tokens)), pa.array(summed(np.log10(n + 1)) - size * np.log10(tokens + distinct + 1)),
+                own.docs[rows.start:rows.stop], own.held_out[rows.start:rows.stop], pa.array(size),
+                pa.array(summed((n > 0).astype(np.int64))), pa.array(np.full(len(size), tokens)),
+                pa.array(summed(np.log10(n + 1)) - size * np.log10(tokens + distinct + 1)),
                 pa.array(path + summed(share))], names=[field.split()[0] for field in SCORES.split(", ")]))
         return pa.Table.from_batches(out)
     return run
@@ -356,17 +463,8 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where("not held_out")
-    counts = stored(word_counts(training), "word-counts")
     n_texts = training.count()
-    words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    group_size = np.ones(ENDINGS)
-    for r in (counts.where(F.col("n") <= FEW).groupBy("ending").agg((F.sum("n") + F.count(F.lit(1))).alias("size")).collect()):
-        group_size[r["ending"]] += r["size"]
-
-    blocks = stored(texts.mapInArrow(_encode, BLOCKS), "text-blocks")
-    pairs = stored(blocks.select("bundle", F.explode("words").alias("word")).distinct()
-                   .join(counts.select("word", "n"), "word"), "bundle-words")
-    model = train(training, counts, blocks.where("not held_out"), pairs, n_texts)
-    shares = pairs.join(model.words, "word", "left").fillna(0.0)
-    return blocks.groupBy("bundle").cogroup(shares.groupBy("bundle")).applyInArrow(
-        _score(model.start, model.move, model.groups, group_size, words + n_texts, distinct + (n_texts > 0), n_texts), SCORES)
+    bundles = stored(texts.mapInArrow(_bundled, BUNDLES), "text-bundles")
+    model, vocabulary = train(training, bundles, n_texts)
+    return bundles.groupBy("bundle").cogroup(_known(vocabulary, model).groupBy("bundle")).applyInArrow(
+        _score(model, vocabulary, n_texts), SCORES)
