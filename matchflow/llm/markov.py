@@ -15,7 +15,7 @@ came for a word and answers every cell in the order of its words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -59,13 +59,12 @@ def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 BUNDLES = ("bundle bigint, docs array<bigint>, held_out array<boolean>, edges array<int>, words binary, "
-           "endings binary, seen binary, low binary, high binary")
+           "endings binary, seen binary, codes binary")
 
 
 def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bundles of texts: their distinct words, the most frequent first, with endings and counts in
-    training texts, and all tokens as numbers of those words (from 1; 0 is the end mark). The low
-    and the high halves of the numbers lie apart, as the latter are nearly all zero."""
+    training texts, and all tokens as numbers of those words (from 1; 0 is the end mark)."""
     bundle = TaskContext.get().partitionId() << 33
     for batch in batches:
         for part in slices(batch, "text", BUNDLE):
@@ -79,14 +78,24 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             training = ~part.column("held_out").to_numpy(zero_copy_only=False)
             seen = np.bincount(codes, weights=np.repeat(training, np.diff(first)), minlength=len(found))
             lists = (part.column("doc_id"), part.column("held_out"), pa.array((first + np.arange(len(part) + 1)).astype(np.int32)))
-            packed = (found[order], group[at[order]].astype(np.int16), seen[order].astype(np.int64),
-                      (tokens & 0xFFFF).astype(np.uint16), (tokens >> 16).astype(np.uint16))
+            packed = (found[order], group[at[order]].astype(np.int16), seen[order].astype(np.int64), _squeezed(tokens))
             yield pa.record_batch([
                 pa.array([bundle]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
                 *(pa.array([x.tobytes()]) for x in packed)], names=[field.split()[0] for field in BUNDLES.split(", ")])
             bundle += 1
 
 
+def _squeezed(values: np.ndarray) -> np.ndarray:
+    """32-bit numbers, mostly small ones, in few bytes: all first bytes, all second ones, and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 4).T)
+    return np.frombuffer(pa.compress(planes, "zstd"), np.uint8)
+
+
+def _restored(squeezed: pa.Buffer, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(squeezed, 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+
+
 def _flat(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
     """The values of all rows of a binary column, one after the other."""
     return utf8(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)[0].view(kind)
@@ -197,22 +206,40 @@ def log_likelihood(model: Model, classes: np.ndarray, offsets: np.ndarray) -> np
     return out
 
 
+@dataclass
+class Start:
+    """How the words of a small sample fall to the states, and else those with their endings."""
+
+    sampled: np.ndarray         # hashes of the words, ascending
+    share: np.ndarray           # (words, then endings and end mark; states)
+
+    def dealt(self, words: np.ndarray, endings: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """The count of each word, dealt to the states."""
+        row = len(self.sampled) + endings.astype(np.int64)
+        if len(self.sampled):
+            place = np.minimum(np.searchsorted(self.sampled, words), len(self.sampled) - 1)
+            row = np.where(self.sampled[place] == words, place, row)
+        return self.share[row] * n[:, None]
+
+
 @dataclass
 class Chain:
-    """A model whose words' shares follow from their counts by state, which lie in ``cells``."""
+    """A model whose words' shares follow from their counts by state. Those lie in ``cells``, or
+    follow from ``first`` before the first pass."""
 
     start: np.ndarray
     move: np.ndarray
     groups: np.ndarray          # shares of the ending groups and, last, of the end mark
     weight: float               # of a word's or group's overall share in each of its shares
     total: np.ndarray           # sum of all counts by state
-    cells: DataFrame
+    first: Start | None = None
+    cells: DataFrame | None = None
 
     def shares(self, counts: np.ndarray) -> np.ndarray:
         return (counts + (counts.sum(axis=1, keepdims=True) + 0.5) * self.weight) / (self.total + 50)
 
 
-def _next(cells: DataFrame, own_words: int, fixed: np.ndarray, k: int) -> Chain:
+def _next(own_words: int, fixed: np.ndarray, k: int) -> Chain:
     """The model that the counts suggest; every word and group keeps a small share in every state.
 
     ``fixed`` has the counts by state of the endings, the end mark, the starts, the moves and of
@@ -222,7 +249,7 @@ def _next(cells: DataFrame, own_words: int, fixed: np.ndarray, k: int) -> Chain:
     groups, starts, moves = fixed[:ENDINGS + 1], fixed[ENDINGS + 1] + 0.1, fixed[ENDINGS + 2:-1] + 0.1
     total = groups.sum(axis=0) + fixed[-1]
     weight = 50 / (total.sum() + 0.5 * (own_words + len(groups)))
-    model = Chain(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), groups, weight, total, cells)
+    model = Chain(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), groups, weight, total)
     model.groups = model.shares(groups)
     return model
 
@@ -243,19 +270,21 @@ class _Bundle:
         self.docs, self.held_out, edges = (bundles.column(c)[0].values for c in ("docs", "held_out", "edges"))
         self.edges, self.training = edges.to_numpy().astype(np.int64), ~self.held_out.to_numpy(zero_copy_only=False)
         self.words, self.endings = _flat(bundles.column("words"), np.uint64), _flat(bundles.column("endings"), np.int16)
-        self.codes = _flat(bundles.column("low"), np.uint16).astype(np.uint32)
-        self.codes |= _flat(bundles.column("high"), np.uint16).astype(np.uint32) << np.uint32(16)
+        self.codes = _restored(bundles.column("codes")[0].as_buffer(), int(self.edges[-1]))
         order = np.argsort((self.words % np.uint64(parts)).astype(np.int32), kind="stable")
         self.seen = np.zeros(len(self.words), np.int64)
         self.seen[order] = _in_order(cells, "seen", np.int64)
         self.own = self.seen > FEW
-        self.counts, own_order = _in_order(cells, "counts", np.float32), order[self.own[order]]
-        self.counts = self.counts.reshape(len(own_order), -1)[np.argsort(own_order)].astype(np.float64)
+        self.order, self.cells = order[self.own[order]], cells
 
     def emissions(self, model: Chain) -> np.ndarray:
         """Shares by state of the end mark and of every word."""
         emit = model.groups[np.append(ENDINGS, self.endings)]
-        emit[1:][self.own] = model.shares(self.counts)
+        if model.first:
+            emit[1:][self.own] = model.shares(model.first.dealt(self.words, self.endings, self.seen)[self.own])
+        else:
+            counts = _in_order(self.cells, "counts", np.float32).reshape(-1, emit.shape[1])
+            emit[1 + self.order] = model.shares(counts.astype(np.float64))
         return emit
 
     def texts(self) -> Iterator[slice]:
@@ -269,8 +298,7 @@ class _Bundle:
 
 def _gather(model: Chain, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The expected counts of one bundle as cells, and as sums for what is no word of its own."""
-    k = len(model.start)
-    plain = Chain(model.start, model.move, model.groups, model.weight, model.total, None)
+    k, plain = len(model.start), replace(model, cells=None)
 
     def run(bundles: pa.Table, cells: pa.Table) -> pa.Table:
         own = _Bundle(bundles, cells, parts)
@@ -328,7 +356,7 @@ def _starting_point(sample: pa.RecordBatch, states: int) -> tuple[np.ndarray, tu
             counts = expected_counts(model, classes, offsets)
             model = improved(*counts)
         best = max(best, (log_likelihood(model, classes, offsets).sum(), counts), key=lambda x: x[0])
-    return found[own].view(np.int64), best[1]
+    return found[own], best[1]
 
 
 def _cells_of(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -341,36 +369,24 @@ def _cells_of(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def _counted(sampled: np.ndarray, emits: np.ndarray) -> Callable[[pa.Table], pa.Table]:
-    """How often each word of a part stands in training texts, dealt to the states as the sample
-    does for it, or for its ending.
+def _counted(first: Start) -> Callable[[pa.Table], pa.Table]:
+    """How often each word of a part stands in training texts.
 
-    Sums: the counts by state of the endings, the end mark (none), and of all words with their own
-    shares, how many those are, tokens, distinct words, and the size of each ending group.
+    Sums: the first counts by state of the endings, the end mark (none), and of all words with
+    their own shares, how many those are, tokens, distinct words, and the size of each ending group.
     """
-    share, k = (emits + 0.01) / (emits + 0.01).sum(axis=1, keepdims=True), emits.shape[1]
-    order = np.argsort(sampled)
+    k = first.share.shape[1]
 
     def run(cells: pa.Table) -> pa.Table:
-        words, first, at = np.unique(_flat(cells.column("words"), np.uint64), return_index=True, return_inverse=True)
-        endings = _flat(cells.column("endings"), np.int16)[first].astype(np.int64)
+        words, place, at = np.unique(_flat(cells.column("words"), np.uint64), return_index=True, return_inverse=True)
+        endings = _flat(cells.column("endings"), np.int16)[place]
         n = np.bincount(at, weights=_flat(cells.column("seen"), np.int64), minlength=len(words)).astype(np.int64)
-        row, own, rare = len(sampled) + endings, n > FEW, (n > 0) & (n <= FEW)
-        if len(sampled):
-            place = order[np.minimum(np.searchsorted(sampled[order], words), len(sampled) - 1)]
-            row = np.where(sampled[place] == words, place, row)
-        dealt = share[row] * n[:, None]
+        own, rare, dealt = n > FEW, (n > 0) & (n <= FEW), first.dealt(words, endings, n)
         fixed = np.zeros((ENDINGS + 2, k))
         np.add.at(fixed, endings[~own], dealt[~own])
         fixed[-1] = dealt[own].sum(axis=0)
         sizes = np.bincount(endings[rare], weights=n[rare] + 1, minlength=ENDINGS)
-        sums = np.concatenate([fixed.ravel(), [own.sum(), n.sum(), (n > 0).sum()], sizes])
-        answer = _answered(cells, {"seen": n[at]}, sums)
-        # Counts stand only where a word has its own shares.
-        kept = own[at]
-        edges = np.append(0, np.cumsum(kept))[np.append(0, np.cumsum(np.diff(utf8(cells.column("words").combine_chunks())[1]) // 8))]
-        counts = pa.chunked_array([_packed(dealt[at][kept].astype(np.float32), edges), pa.nulls(1, pa.binary())])
-        return answer.set_column(answer.schema.get_field_index("counts"), "counts", counts)
+        return _answered(cells, {"seen": n[at]}, np.concatenate([fixed.ravel(), [own.sum(), n.sum(), (n > 0).sum()], sizes]))
     return run
 
 
@@ -391,32 +407,30 @@ def train(texts: DataFrame, bundles: DataFrame, n_texts: int, states: int = STAT
     every = F.lit(max(1, n_texts // START_TEXTS))
     sample = texts.where((F.pmod(F.xxhash64("doc_id"), every) == 0) & (F.char_length("text") <= START_CHARS)).select("text").toArrow()
     sampled, (starts, moves, emits) = _starting_point(pa.record_batch([sample["text"].combine_chunks()], names=["text"]), states)
+    first = Start(sampled, (emits + 0.01) / (emits + 0.01).sum(axis=1, keepdims=True))
     words = bundles.agg(F.coalesce(F.sum(F.octet_length("words") / 8), F.lit(0))).first()[0]
     parts = max(1, round(words / PART))
     counted = stored(bundles.select("bundle", "words", "endings", "seen").mapInArrow(
         _cells_of(parts), "bundle bigint, part int, words binary, endings binary, seen binary")
-        .groupBy("part").applyInArrow(_counted(sampled, emits), CELLS), "word-counts")
+        .groupBy("part").applyInArrow(_counted(first), CELLS), "word-counts")
     edge = (ENDINGS + 2) * states
     sums = _sums(counted, edge + 3 + ENDINGS)
     own_words, tokens, distinct = (int(x) for x in sums[edge:edge + 3])
     vocabulary = Vocabulary(counted, parts, own_words, tokens, distinct, sums[edge + 3:] + 1)
     fixed = np.vstack([sums[:edge].reshape(-1, states)[:ENDINGS], emits[-1], starts, moves, sums[edge - states:edge]])
-    model = _next(counted, own_words, fixed, states)
+    model = replace(_next(own_words, fixed, states), first=first)
     for _ in range(passes if n_texts else 0):
-        expected = bundles.groupBy("bundle").cogroup(_known(vocabulary, model).groupBy("bundle")).applyInArrow(
+        expected = bundles.drop("seen").groupBy("bundle").cogroup(_known(vocabulary, model).groupBy("bundle")).applyInArrow(
             _gather(model, parts), "bundle bigint, part int, words binary, counts binary, sums array<double>")
         cells = stored(expected.groupBy("part").applyInArrow(_added(states), CELLS), "state-counts")
-        model = _next(cells, own_words, _sums(cells, (ENDINGS + 3 + states) * states), states)
+        model = replace(_next(own_words, _sums(cells, (ENDINGS + 3 + states) * states), states), cells=cells)
     return model, vocabulary
 
 
 def _known(vocabulary: Vocabulary, model: Chain) -> DataFrame:
     """The cells of every bundle with the counts of its words, in all and by state."""
-    seen = vocabulary.cells.where("bundle is not null")
-    if model.cells is vocabulary.cells:
-        return seen.select("bundle", "part", "seen", "counts")
-    return seen.select("bundle", "part", "seen", F.lit(None).cast("binary").alias("counts")).union(
-        model.cells.where("bundle is not null").select("bundle", "part", "seen", "counts"))
+    cells = vocabulary.cells if model.cells is None else vocabulary.cells.union(model.cells)
+    return cells.where("bundle is not null").select("bundle", "part", "seen", "counts")
 
 
 SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
@@ -425,7 +439,7 @@ SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, tra
 
 def _score(model: Chain, vocabulary: Vocabulary, n_texts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The scores of one bundle's texts."""
-    plain = Chain(model.start, model.move, model.groups, model.weight, model.total, None)
+    plain = replace(model, cells=None)
     parts, group_size = vocabulary.parts, vocabulary.groups
     tokens, distinct = vocabulary.tokens + n_texts, vocabulary.distinct + (n_texts > 0)
 
@@ -466,5 +480,5 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     n_texts = training.count()
     bundles = stored(texts.mapInArrow(_bundled, BUNDLES), "text-bundles")
     model, vocabulary = train(training, bundles, n_texts)
-    return bundles.groupBy("bundle").cogroup(_known(vocabulary, model).groupBy("bundle")).applyInArrow(
+    return bundles.drop("seen").groupBy("bundle").cogroup(_known(vocabulary, model).groupBy("bundle")).applyInArrow(
         _score(model, vocabulary, n_texts), SCORES)
