@@ -24,13 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.tables import stored
+from matchflow.llm.tables import Successive, stored
 from matchflow.llm.words import slices, spans, utf8, word_hashes
 
 STATES = 6
 FEW = 4
 ENDINGS = 1024
-BUNDLE = 12 << 20  # bytes of text that share one list of words
+BUNDLE = 32 << 20  # bytes of text that share one list of words
+SLICE = 4 << 20  # bytes of text cut into words at once
 TOGETHER = 1 << 18  # tokens whose sequences are followed together
 PART = 1 << 19  # words of all bundles, about, that one part adds up
 START_TEXTS = 400  # texts, about, on which the starting point of the training is sought
@@ -55,7 +56,7 @@ def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tail = np.zeros(len(starts), dtype=np.int64)
     for back in (1, 2, 3):
         tail = tail * 257 + np.where(ends - back >= starts, raw[np.maximum(ends - back, 0)].astype(np.int64) + 1, 0)
-    return word_hashes(raw, starts, ends), tail * 0x9E3779B1 % (1 << 32) * ENDINGS >> 32, first
+    return word_hashes(raw, starts, ends), (tail * 0x9E3779B1 % (1 << 32) * ENDINGS >> 32).astype(np.int16), first
 
 
 BUNDLES = ("bundle bigint, docs array<bigint>, held_out array<boolean>, edges array<int>, words binary, "
@@ -67,8 +68,11 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     training texts, and all tokens as numbers of those words (from 1; 0 is the end mark)."""
     bundle = TaskContext.get().partitionId() << 33
     for batch in batches:
-        for part in slices(batch, "text", BUNDLE):
-            words, group, first = _tokens(part)
+        size = batch.column("text").nbytes
+        for part in slices(batch, "text", size // max(1, round(size / BUNDLE)) + 1):
+            cut = [_tokens(texts) for texts in slices(part, "text", SLICE)]
+            words, group = (np.concatenate([c[i] for c in cut]) for i in (0, 1))
+            first = np.append(0, np.cumsum(np.concatenate([np.diff(c[2]) for c in cut])))
             found, at, codes, counts = np.unique(words, return_index=True, return_inverse=True, return_counts=True)
             order = np.argsort(-counts, kind="stable")
             place = np.empty(len(order), np.uint32)
@@ -78,7 +82,7 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             training = ~part.column("held_out").to_numpy(zero_copy_only=False)
             seen = np.bincount(codes, weights=np.repeat(training, np.diff(first)), minlength=len(found))
             lists = (part.column("doc_id"), part.column("held_out"), pa.array((first + np.arange(len(part) + 1)).astype(np.int32)))
-            packed = (found[order], group[at[order]].astype(np.int16), seen[order].astype(np.int64), _squeezed(tokens))
+            packed = (found[order], group[at[order]], seen[order].astype(np.int64), _squeezed(tokens))
             yield pa.record_batch([
                 pa.array([bundle]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
                 *(pa.array([x.tobytes()]) for x in packed)], names=[field.split()[0] for field in BUNDLES.split(", ")])
@@ -287,12 +291,17 @@ class _Bundle:
             emit[1 + self.order] = model.shares(counts.astype(np.float64))
         return emit
 
-    def texts(self) -> Iterator[slice]:
-        """Runs of texts with about ``TOGETHER`` tokens."""
+    def texts(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The chosen texts, about ``TOGETHER`` tokens at a time: their places, codes and edges.
+        The longest come first, so texts that are followed together need alike many steps."""
+        size = np.diff(self.edges)
+        chosen = chosen[np.argsort(-size[chosen], kind="stable")]
+        ends = np.append(0, np.cumsum(size[chosen]))
         row = 0
-        while row < len(self.docs):
-            end = max(row + 1, int(np.searchsorted(self.edges, self.edges[row] + TOGETHER, side="right")) - 1)
-            yield slice(row, end)
+        while row < len(chosen):
+            end = max(row + 1, int(np.searchsorted(ends, ends[row] + TOGETHER, side="right")) - 1)
+            rows, edges = chosen[row:end], ends[row:end + 1] - ends[row]
+            yield rows, self.codes[np.arange(edges[-1]) + np.repeat(self.edges[rows] - edges[:-1], size[rows])], edges
             row = end
 
 
@@ -304,10 +313,8 @@ def _gather(model: Chain, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table
         own = _Bundle(bundles, cells, parts)
         emit, fixed = own.emissions(plain), np.zeros((ENDINGS + 3 + k, k))
         emits = np.zeros_like(emit)
-        for rows in own.texts():
-            size, training = np.diff(own.edges[rows.start:rows.stop + 1]), own.training[rows]
-            codes = own.codes[own.edges[rows.start]:own.edges[rows.stop]][np.repeat(training, size)]
-            starts, moves, found = expected_counts(Model(plain.start, plain.move, emit), codes, np.append(0, np.cumsum(size[training])))
+        for _, codes, edges in own.texts(np.flatnonzero(own.training)):
+            starts, moves, found = expected_counts(Model(plain.start, plain.move, emit), codes, edges)
             emits += found
             fixed[ENDINGS + 1:-1] += np.vstack([starts, moves])
         np.add.at(fixed, own.endings[~own.own], emits[1:][~own.own])
@@ -418,11 +425,11 @@ def train(texts: DataFrame, bundles: DataFrame, n_texts: int, states: int = STAT
     own_words, tokens, distinct = (int(x) for x in sums[edge:edge + 3])
     vocabulary = Vocabulary(counted, parts, own_words, tokens, distinct, sums[edge + 3:] + 1)
     fixed = np.vstack([sums[:edge].reshape(-1, states)[:ENDINGS], emits[-1], starts, moves, sums[edge - states:edge]])
-    model = replace(_next(own_words, fixed, states), first=first)
+    model, tables = replace(_next(own_words, fixed, states), first=first), Successive("state-counts")
     for _ in range(passes if n_texts else 0):
         expected = bundles.drop("seen").groupBy("bundle").cogroup(_known(vocabulary, model).groupBy("bundle")).applyInArrow(
             _gather(model, parts), "bundle bigint, part int, words binary, counts binary, sums array<double>")
-        cells = stored(expected.groupBy("part").applyInArrow(_added(states), CELLS), "state-counts")
+        cells = tables.store(expected.groupBy("part").applyInArrow(_added(states), CELLS))
         model = replace(_next(own_words, _sums(cells, (ENDINGS + 3 + states) * states), states), cells=cells)
     return model, vocabulary
 
@@ -448,17 +455,14 @@ def _score(model: Chain, vocabulary: Vocabulary, n_texts: int) -> Callable[[pa.T
         emit, n = own.emissions(plain), np.append(n_texts, own.seen)
         share = np.append(0.0, np.where(own.own, 0.0, np.log10((own.seen + 1) / group_size[own.endings])))
         out = []
-        for rows in own.texts():
-            edges = own.edges[rows.start:rows.stop + 1]
-            codes, edges = own.codes[edges[0]:edges[-1]], edges - edges[0]
-
+        for rows, codes, edges in own.texts(np.arange(len(own.docs))):
             def summed(values: np.ndarray) -> np.ndarray:
                 return np.add.reduceat(values[codes], edges[:-1])
 
             size = np.diff(edges)
             path = log_likelihood(Model(plain.start, plain.move, emit), codes, edges)
             out.append(pa.record_batch([
-                own.docs[rows.start:rows.stop], own.held_out[rows.start:rows.stop], pa.array(size),
+                own.docs.take(pa.array(rows)), own.held_out.take(pa.array(rows)), pa.array(size),
                 pa.array(summed((n > 0).astype(np.int64))), pa.array(np.full(len(size), tokens)),
                 pa.array(summed(np.log10(n + 1)) - size * np.log10(tokens + distinct + 1)),
                 pa.array(path + summed(share))], names=[field.split()[0] for field in SCORES.split(", ")]))
