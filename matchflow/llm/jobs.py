@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import (archives, conversations, decontamination, language, markov, neighbours, packing,
-                           repeated_lines, repeated_passages, simhash)
+from matchflow.llm import (archives, byte_pairs, conversations, decontamination, language, markov, neighbours, packing,
+                           repeated_lines, repeated_passages, simhash, whitening)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,16 @@ def texts_without_repeated_passages(spark: SparkSession, source_dir: str) -> Dat
 def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document under a model of six folds in seven."""
     return markov.score_texts(_table(spark, source_dir, "documents"), _fold(7))
+
+
+def token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count of every document, digest of its token ids, and of the text they decode to."""
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_pairs.encode_texts(_table(spark, source_dir, "documents"), ranks)
+    return byte_pairs.decode_texts(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's first 32 components, each with mean zero and variance one."""
+    return whitening.whitened_components(_table(spark, source_dir, "embeddings"), k=32)

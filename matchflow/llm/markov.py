@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.llm.cells import flat, restored, squeezed
 from matchflow.llm.tables import Successive, stored
 from matchflow.llm.words import slices, spans, utf8, word_hashes
 
@@ -82,29 +83,13 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             training = ~part.column("held_out").to_numpy(zero_copy_only=False)
             seen = np.bincount(codes, weights=np.repeat(training, np.diff(first)), minlength=len(found))
             lists = (part.column("doc_id"), part.column("held_out"), pa.array((first + np.arange(len(part) + 1)).astype(np.int32)))
-            packed = (found[order], group[at[order]], seen[order].astype(np.int64), _squeezed(tokens))
+            packed = (found[order], group[at[order]], seen[order].astype(np.int64), np.frombuffer(squeezed(tokens), np.uint8))
             yield pa.record_batch([
                 pa.array([bundle]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
                 *(pa.array([x.tobytes()]) for x in packed)], names=[field.split()[0] for field in BUNDLES.split(", ")])
             bundle += 1
 
 
-def _squeezed(values: np.ndarray) -> np.ndarray:
-    """32-bit numbers, mostly small ones, in few bytes: all first bytes, all second ones, and so on."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 4).T)
-    return np.frombuffer(pa.compress(planes, "zstd"), np.uint8)
-
-
-def _restored(squeezed: pa.Buffer, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(squeezed, 4 * n, "zstd"), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
-
-
-def _flat(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
-    """The values of all rows of a binary column, one after the other."""
-    return utf8(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)[0].view(kind)
-
-
 # A cell holds what a bundle has for, or gets from, the words of one part. Rows without a cell
 # bring sums over all words.
 CELLS = "bundle bigint, part int, seen binary, counts binary, sums array<double>"
@@ -142,7 +127,7 @@ def _answered(cells: pa.Table, answers: dict[str, np.ndarray], sums: np.ndarray)
 def _in_order(cells: pa.Table, column: str, kind: type) -> np.ndarray:
     """The values of a bundle's cells, part by part."""
     cells = cells.filter(pc.is_valid(cells.column(column)))
-    return _flat(cells.take(pc.sort_indices(cells.column("part"))).column(column), kind)
+    return flat(cells.take(pc.sort_indices(cells.column("part"))).column(column), kind)
 
 
 def expected_counts(model: Model, classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -273,8 +258,8 @@ class _Bundle:
         self.number = bundles.column("bundle")[0].as_py()
         self.docs, self.held_out, edges = (bundles.column(c)[0].values for c in ("docs", "held_out", "edges"))
         self.edges, self.training = edges.to_numpy().astype(np.int64), ~self.held_out.to_numpy(zero_copy_only=False)
-        self.words, self.endings = _flat(bundles.column("words"), np.uint64), _flat(bundles.column("endings"), np.int16)
-        self.codes = _restored(bundles.column("codes")[0].as_buffer(), int(self.edges[-1]))
+        self.words, self.endings = flat(bundles.column("words"), np.uint64), flat(bundles.column("endings"), np.int16)
+        self.codes = restored(bundles.column("codes")[0].as_buffer(), int(self.edges[-1]))
         order = np.argsort((self.words % np.uint64(parts)).astype(np.int32), kind="stable")
         self.seen = np.zeros(len(self.words), np.int64)
         self.seen[order] = _in_order(cells, "seen", np.int64)
@@ -333,8 +318,8 @@ def _added(k: int) -> Callable[[pa.Table], pa.Table]:
         sums = cells.column("sums").drop_null()
         sums = sums.combine_chunks().flatten().to_numpy().reshape(len(sums), -1).sum(axis=0) if len(sums) else np.zeros(0)
         cells = cells.filter(pc.is_valid(cells.column("words")))
-        found, at = np.unique(_flat(cells.column("words"), np.uint64), return_inverse=True)
-        counts = _flat(cells.column("counts"), np.float32).reshape(-1, k)
+        found, at = np.unique(flat(cells.column("words"), np.uint64), return_inverse=True)
+        counts = flat(cells.column("counts"), np.float32).reshape(-1, k)
         total = np.stack([np.bincount(at, weights=counts[:, s], minlength=len(found)) for s in range(k)], axis=1)
         return _answered(cells, {"counts": total.astype(np.float32)[at]}, sums)
     return run
@@ -371,8 +356,8 @@ def _cells_of(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         for batch in batches:
             for i in range(len(batch)):
                 bundle, words, endings, seen = (batch.column(c).slice(i, 1) for c in ("bundle", "words", "endings", "seen"))
-                yield _dealt(bundle[0].as_py(), _flat(words, np.uint64), parts,
-                             {"endings": _flat(endings, np.int16), "seen": _flat(seen, np.int64)})
+                yield _dealt(bundle[0].as_py(), flat(words, np.uint64), parts,
+                             {"endings": flat(endings, np.int16), "seen": flat(seen, np.int64)})
     return run
 
 
@@ -385,9 +370,9 @@ def _counted(first: Start) -> Callable[[pa.Table], pa.Table]:
     k = first.share.shape[1]
 
     def run(cells: pa.Table) -> pa.Table:
-        words, place, at = np.unique(_flat(cells.column("words"), np.uint64), return_index=True, return_inverse=True)
-        endings = _flat(cells.column("endings"), np.int16)[place]
-        n = np.bincount(at, weights=_flat(cells.column("seen"), np.int64), minlength=len(words)).astype(np.int64)
+        words, place, at = np.unique(flat(cells.column("words"), np.uint64), return_index=True, return_inverse=True)
+        endings = flat(cells.column("endings"), np.int16)[place]
+        n = np.bincount(at, weights=flat(cells.column("seen"), np.int64), minlength=len(words)).astype(np.int64)
         own, rare, dealt = n > FEW, (n > 0) & (n <= FEW), first.dealt(words, endings, n)
         fixed = np.zeros((ENDINGS + 2, k))
         np.add.at(fixed, endings[~own], dealt[~own])
