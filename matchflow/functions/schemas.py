@@ -99,7 +99,7 @@ PLAYER = _ordered(("id", L), ("name", S))
 SHEET = _ordered(("id", L), ("lineup", T.ArrayType(PLAYER)))
 
 LINEUP_DOC = _ordered(
-    ("id", L), ("competition", _ordered(("id", L))), ("homeTeam", SHEET), ("awayTeam", SHEET),
+    ("id", L), ("utcDate", S), ("competition", _ordered(("id", L))), ("homeTeam", SHEET), ("awayTeam", SHEET),
     ("substitutions", T.ArrayType(_ordered(("minute", L), ("team", TEAM_ID), ("playerOut", PLAYER), ("playerIn", PLAYER)))),
     ("bookings", T.ArrayType(_ordered(("minute", L), ("team", TEAM_ID), ("player", PLAYER), ("card", S)))),
 )

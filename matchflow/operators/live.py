@@ -34,7 +34,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "channel", "msg_offset", "received_at", "value", kind.alias("kind"),
         e["event_id"].alias("event_id"), e["match_id"].alias("match_id"),
         e["competition_id"].alias("competition_id"), e["type"].alias("type"), e["minute"].alias("minute"),
-        e["team_id"].alias("team_id"), F.expr("try_cast(e.ts AS TIMESTAMP)").alias("event_ts"),
+        e["team_id"].alias("team_id"), e["ts"].alias("ts"), F.expr("try_cast(e.ts AS TIMESTAMP)").alias("event_ts"),
         e["score"]["home"].alias("score_home"), e["score"]["away"].alias("score_away"),
         e["score"].isNotNull().alias("has_score"), e["player"].alias("player"), e["own_goal"].alias("own_goal"), e["card"].alias("card"),
     )
@@ -131,3 +131,24 @@ def reconcile(live_finals: DataFrame, published: DataFrame, first_ts, last_ts) -
             .when(~has_live & has_pub & F.coalesce(within, F.lit(False)), "missing_live"))
     return (j.withColumn("kind", kind).where(F.col("kind").isNotNull())
             .select("match_id", "kind", "live_home", "live_away", "final_home", "final_away"))
+
+
+def turnarounds(deduped: DataFrame) -> DataFrame:
+    """Per match with a goal: equalisers, lead changes and the deficit the final leader overcame.
+
+    Goals are ordered by the number scored so far, then by event time and id, so late and repeated
+    messages change nothing.
+    """
+    scored = deduped.where((F.col("type") == "goal") & F.col("match_id").isNotNull()
+                           & F.col("score_home").isNotNull() & F.col("score_away").isNotNull())
+    order = Window.partitionBy("match_id").orderBy(F.col("score_home") + F.col("score_away"), F.col("ts").asc_nulls_last(), "event_id")
+    lead = F.col("score_home") - F.col("score_away")
+    side = F.nullif(F.signum(lead), F.lit(0.0))
+    steps = scored.select("match_id", lead.alias("lead"), side.alias("side"), F.row_number().over(order).alias("nth"),
+                          F.last(side, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    final = F.signum("last")
+    return (steps.groupBy("match_id").agg(
+        F.count_if(F.col("side").isNull()).alias("equalisers"), F.count_if(F.col("side") != F.col("before")).alias("lead_changes"),
+        F.max_by("lead", "nth").alias("last"), F.max("lead").alias("most"), F.min("lead").alias("least"))
+        .select("match_id", "equalisers", "lead_changes", F.when(final > 0, F.greatest(-F.col("least"), F.lit(0)))
+                .when(final < 0, F.greatest("most", F.lit(0))).otherwise(0).cast("bigint").alias("deficit_overcome")))

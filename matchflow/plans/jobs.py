@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.dates import parse_date_range, parse_run_date
-from matchflow.operators import graph, history, lineups, live, model, quality, results, sketches, standings
+from matchflow.operators import (fields, graph, history, lineups, live, model, quality, results, schedule, sketches,
+                                 standings)
 from matchflow.operators.formatting import COMPETITION_COLUMNS, MATCH_COLUMNS, SEASON_COLUMNS, TEAM_COLUMNS
 from matchflow.operators.summary import ENRICHED_COLUMNS, SUMMARY_COLUMNS
 from matchflow.plans import formatted as fmt
@@ -19,13 +20,14 @@ from matchflow.functions.json import is_json_object
 from matchflow.functions.schemas import DOCUMENTED_KEYS
 from matchflow.functions.json import decode_fenced
 from matchflow.functions.schemas import TEAM_PAGE
-from matchflow.plans import daily, extraction
+from matchflow.plans import daily, extraction, running
 from matchflow.session import lake_root, work_dir
 from matchflow.sinks import lake as lake_sink
 from matchflow.sinks import search
 from matchflow.sources import remote
 from matchflow.streaming import live as live_stream
 from matchflow.sources.responses import (
+    LATER_TABLES,
     SLOT,
     TABLES,
     keep_first,
@@ -511,8 +513,8 @@ def land_daily(spark: SparkSession, source_dir: str, raw_root: str | None = None
     """Land each date's team listing pages as that date's collection; read back per date."""
     raw = raw_root or f"{lake_root(spark)}/raw/football_data"
     r = read_responses(spark, source_dir, "teams").where(F.col("status") == 200)
-    lake_sink.land_daily(r, raw, "teams")
-    landed = spark.read.parquet(f"{raw}/teams")
+    lake_sink.land_daily(r, f"{raw}/collections", "teams")
+    landed = spark.read.parquet(f"{raw}/collections/teams")
     decoded = decode_fenced(landed, "body", TEAM_PAGE, "doc")
     n_teams = F.size(F.filter(F.coalesce(F.col("doc.teams"), F.array()), lambda t: t.isNotNull()))
     return decoded.groupBy("snapshot_date").agg(
@@ -657,9 +659,13 @@ def title_odds(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame
     return standings.title_odds(matches, finished, results.league_table(finished))
 
 
+def _fielded(spark, source_dir):
+    return lineups.players_fielded(history.usable_rows(read_responses(spark, source_dir, "lineups"), "lineups"))
+
+
 def match_lineups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Players fielded per match and team, with minutes played."""
-    return lineups.players_fielded(history.usable_rows(read_responses(spark, source_dir, "lineups"), "lineups"))
+    return _fielded(spark, source_dir).select(*lineups.LINEUP_COLUMNS)
 
 
 def player_plus_minus(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -680,3 +686,51 @@ def daily_extraction(spark: SparkSession, source_dir: str, raw_root: str | None
 def daily_lake_run(spark: SparkSession, source_dir: str, lake: str | None = None) -> DataFrame:
     """The whole daily chain for all dates, from raw JSON files to the published summary."""
     return extraction.daily_lake_run(spark, source_dir, lake or lake_root(spark))
+
+
+# Timelines, identities and running totals --------------------------------------------------
+
+
+def raw_field_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every nested field of the raw documents, with its JSON types and how often it is filled."""
+    tables = {**TABLES, **LATER_TABLES, "lineup": LATER_TABLES["lineups"]}
+    out = None
+    for name in ("catalogue", "competition", "standings", "matches", "teams", "all_matches", "lineup"):
+        r = spread(read_table(spark, source_dir, tables[name]).where(F.col("status") == 200).select("body"))
+        found = r.where(is_json_object(F.col("body"))).select(F.lit(name).alias("dataset"), "body")
+        out = found if out is None else out.union(found)
+    return fields.field_catalogue(out)
+
+
+def running_summary(spark: SparkSession, source_dir: str, table: str | None = None, until=None) -> DataFrame:
+    """Each competition's totals on every date that changed them, kept up to date from changed matches."""
+    table = table or f"{lake_root(spark)}/usage/football_data/running_summary"
+    return running.advance(spark, source_dir, table, until)
+
+
+def prematch_standing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both teams' published position and points as last known before each match."""
+    tables = history.usable_rows(read_responses(spark, source_dir, "standings"), "standings")
+    return schedule.prematch_standing(_current_matches(spark, source_dir), tables)
+
+
+def fixture_congestion(spark: SparkSession, source_dir: str, hours: int = 48) -> DataFrame:
+    """Teams and referees due at two matches less than ``hours`` apart."""
+    return schedule.fixture_congestion(_current_matches(spark, source_dir, with_referees=True), hours)
+
+
+def match_turnarounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Equalisers, lead changes and the deficit overcome in each match of the live feed."""
+    return live.turnarounds(_live_events_batch(spark, source_dir))
+
+
+def scorer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The player id of each goal's scorer, found in the line-ups also where the name is misspelt."""
+    return lineups.scorer_identities(match_lineups(spark, source_dir), _live_events_batch(spark, source_dir))
+
+
+def players_used(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Estimated number of players each competition fielded in four weeks, from stored daily sketches."""
+    table = table or f"{lake_root(spark)}/usage/football_data/players_daily"
+    return lineups.players_used(spark.read.parquet(lake_sink.write_next_version(
+        lineups.daily_players(_fielded(spark, source_dir)), table)))
