@@ -26,6 +26,7 @@ from matchflow.sinks import lake as lake_sink
 from matchflow.sinks import search
 from matchflow.sources import remote
 from matchflow.streaming import live as live_stream
+from matchflow.streaming import matches
 from matchflow.sources.responses import (
     LATER_TABLES,
     SLOT,
@@ -404,7 +405,20 @@ def live_latency_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def live_match_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activity sessions of each match's live events (gaps over ten minutes split them)."""
-    return live.sessions(_first_deliveries_streamed(spark, source_dir))
+    work = work_dir(spark, "live-sessions")
+    matches.follow_matches(_feed(spark, source_dir), matches.sessions, f"{work}/state", f"{work}/checkpoint")
+    found = matches.read_found(spark, f"{work}/state", "session_start: bigint, session_end: bigint, events: bigint")
+    return found.select("match_id", *(F.timestamp_micros(c).alias(c) for c in ("session_start", "session_end")), "events")
+
+
+def red_card_aftermath(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each red card of the live feed with the next goal within ten minutes."""
+    work = work_dir(spark, "red-cards")
+    matches.follow_matches(_feed(spark, source_dir), matches.red_cards, f"{work}/state", f"{work}/checkpoint")
+    found = matches.read_found(spark, f"{work}/state", "event_id: string, team_id: bigint, card_ts: bigint, "
+                                                       "goal_event_id: string, goal_team_id: bigint, goal_ts: bigint")
+    return found.select("event_id", "match_id", "team_id", F.timestamp_micros("card_ts").alias("card_ts"), "goal_event_id",
+                        "goal_team_id", F.timestamp_micros("goal_ts").alias("goal_ts"))
 
 
 def live_vs_final_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
