@@ -24,12 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.cells import restored, squeezed
-from matchflow.llm.tables import bind, stored
+from matchflow.llm.tables import Successive, bind, stored
 from matchflow.llm.words import slices, utf8, word_hashes
 
 # How the vocabulary's tokenizer cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BUNDLE = 32 << 20   # bytes of text that share one list of pieces
+BUNDLE = 16 << 20   # bytes of text that share one list of pieces
 PART = 1 << 18      # pieces of all bundles, about, that one part encodes
 TOGETHER = 1 << 18  # pieces whose ids are put together at once
 BUCKETS = 1 << 14
@@ -188,8 +188,9 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = P
     looks like a special token is ordinary text. A text is held in memory as a list of its pieces;
     one piece of n bytes without a cut takes time with the square of n.
     """
-    bundles = stored(documents.select("doc_id", "text").mapInArrow(_bundled(pattern), (
-        "bundle bigint, docs array<bigint>, edges array<bigint>, pieces array<string>, codes binary")), "text-pieces")
+    tables = Successive("text-pieces")
+    bundles = tables.store(documents.select("doc_id", "text").mapInArrow(
+        _bundled(pattern), "bundle bigint, docs array<bigint>, edges array<bigint>, pieces array<string>, codes binary"))
     parts = max(1, round((bundles.agg(F.sum(F.size("pieces"))).first()[0] or 0) / PART))
     distinct = bundles.select("bundle", "pieces").mapInArrow(
         _dealt(parts), "bundle bigint, part int, places binary, pieces array<string>").groupBy("part").applyInArrow(
@@ -197,7 +198,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = P
     encoded = stored(distinct.select("bundles", "sizes", "places", "which", encode_pieces(F.col("pieces"), ranks).alias("ids"))
                      .mapInArrow(_answered, "bundle bigint, places binary, pieces bigint, tokens bigint, lengths binary, ids binary"),
                      "piece-ids")
-    return bundles.select("bundle", "docs", "edges", "codes").groupBy("bundle").cogroup(encoded.groupBy("bundle")).applyInArrow(
+    return tables.store(bundles.drop("pieces")).groupBy("bundle").cogroup(encoded.groupBy("bundle")).applyInArrow(
         _assembled, "doc_id bigint, n_tokens bigint, ids binary")
 
 

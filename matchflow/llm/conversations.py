@@ -17,7 +17,9 @@ PART = 1000
 def _blocked(turns: DataFrame) -> DataFrame:
     return turns.select(
         "conv_id", F.coalesce(F.floor(F.col("turn") / PART), F.lit(-1)).cast("bigint").alias("part"),
-        "turn", "role", "text", F.xxhash64("role", "text").alias("said"))
+        "turn", "role", "text",
+        # A hash passes over nulls, so it needs to be told where they are.
+        F.xxhash64(F.isnull("role"), F.isnull("text"), "role", "text").alias("said"))
 
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:

@@ -213,3 +213,15 @@ def test_conversations(spark):
         spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()))
     assert got == [(2, 0, 2, "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyes <|im_end|>\n"),
                    (4, -1, 1, "<|im_start|>unknown\n<|im_end|>\n"), (4, 1, 1, "<|im_start|>user\nlate<|im_end|>\n")]
+
+
+def test_every_maximal_conversation_is_kept(spark):
+    # Made-up chat turns with nulls on either side, many of them snapshots of each other.
+    rng = random.Random(6)
+    turns = {i: [(rng.choice(["user", None]), rng.choice(["user", "x", None])) for _ in range(rng.randrange(1, 5))] for i in range(150)}
+    rows = [(i, t, *turn, "x", 1) for i, own in turns.items() for t, turn in enumerate(own)]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string, said string, part int").repartition(3)
+    kept = {i for i, own in turns.items() if not any(
+        other[:len(own)] == own and (len(other) > len(own) or j < i) for j, other in turns.items())}
+    assert {r["conv_id"] for r in conversations.format_conversations(table).collect()} == kept
+    assert conversations.format_conversations(table.limit(0)).collect() == []
