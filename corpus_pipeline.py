@@ -22,8 +22,12 @@ def _without(docs: DataFrame, rejected: DataFrame, purpose: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter and those for which no language wins its duels."""
-    found = language.predict_languages(docs, language.learn_languages(docs))
+    """Drop texts without a letter and those for which no language wins its duels. Where no document
+    has a language to learn from, every text with a letter stays."""
+    model = language.learn_languages(docs)
+    if not model.families:
+        return docs.where(r"text rlike '\\p{L}'")
+    found = language.predict_languages(docs, model)
     return _without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5)), "no-language")
 
 
