@@ -30,13 +30,14 @@ def _outcome():
 
 
 def prematch_features(res: DataFrame) -> DataFrame:
-    """Per result: label (0 home win, 1 draw, 2 away win), kick-off time and pre-match team form."""
+    """Per result: label (0 home win, 1 draw, 2 away win), kick-off time and pre-match team form.
+    A side without a team id counts as a new team."""
     kickoff = F.unix_seconds(F.expr("try_cast(date AS TIMESTAMP)"))
-    games = res.where(F.col("homeTeamId").isNotNull() & F.col("awayTeamId").isNotNull()).withColumn("t", kickoff)
+    games = res.withColumn("t", kickoff)
     h, a = F.col("home_goals"), F.col("away_goals")
     sides = games.select("matchId", "t", F.inline(F.array(
         F.struct(F.col("homeTeamId").alias("team"), F.lit("h").alias("side"), h.alias("gf"), a.alias("ga")),
-        F.struct(F.col("awayTeamId").alias("team"), F.lit("a").alias("side"), a.alias("gf"), h.alias("ga")))))
+        F.struct(F.col("awayTeamId").alias("team"), F.lit("a").alias("side"), a.alias("gf"), h.alias("ga"))))).where("team is not null")
     pts = F.when(F.col("gf") > F.col("ga"), 3).when(F.col("gf") == F.col("ga"), 1).otherwise(0)
     before = Window.partitionBy("team").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
     n = F.count(F.lit(1)).over(before)
@@ -55,7 +56,7 @@ def prematch_features(res: DataFrame) -> DataFrame:
                         (F.col("n") == 0).cast("double").alias(f"{s}_new"))
 
     return (games.select("matchId", "date", "t", _outcome().alias("label"))
-            .join(side("h"), "matchId").join(side("a"), "matchId"))
+            .join(side("h"), "matchId", "left").join(side("a"), "matchId", "left").fillna(1.0, ["h_new", "a_new"]).fillna(0.0, FEATURES))
 
 
 def _shares(train: DataFrame) -> list[float]:
