@@ -125,7 +125,11 @@ def head_to_head(spark: SparkSession, source_dir: str, run_date=None) -> DataFra
 
 def goals_rollup(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     """Finished matches and goals by competition and matchday, with subtotals and total."""
-    return results.goals_rollup(_finished(spark, source_dir, run_date)).drop("snapshot_date")
+    rolled = results.goals_rollup(_finished(spark, source_dir, run_date)).drop("snapshot_date")
+    # The overall row stands also where no match is finished yet.
+    none = spark.range(1).select(F.lit("all").alias("level"), F.lit(0).cast("bigint").alias("matches"))
+    return rolled.unionByName(none, allowMissingColumns=True).groupBy("level", "competitionId", "matchDay").agg(
+        F.sum("matches").alias("matches"), F.sum("goals").alias("goals"))
 
 
 def status_cube(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:

@@ -1,10 +1,12 @@
-"""The outcome model on made-up results in which strong teams beat weak ones."""
+"""Results on made-up matches: the outcome model where strong teams beat weak ones, and totals of none."""
 
 import datetime as dt
 import math
 import random
 
+from builders import response_rows, write_tables
 from matchflow.operators import model
+from matchflow.plans import jobs
 
 
 def test_strength_is_learned_and_every_result_is_scored(spark):
@@ -26,3 +28,9 @@ def test_strength_is_learned_and_every_result_is_scored(spark):
     shares = [earlier.count(k) / len(earlier) for k in range(3)]
     loss, constant = (-sum(math.log(p[outcome(r)]) for r in later for p in [f(r)]) / len(later) for f in (lambda r: got[r[0]], lambda r: shares))
     assert loss < 0.8 * constant
+
+
+def test_totals_stand_before_the_first_finished_match(spark, scratch_dir):
+    page = {"competition": {"id": 7}, "matches": [{"id": 1, "status": "SCHEDULED", "matchday": 1}]}
+    write_tables(spark, scratch_dir, {"match_responses": response_rows([page])})
+    assert [tuple(r) for r in jobs.goals_rollup(spark, scratch_dir).collect()] == [("all", None, None, 0, None)]
