@@ -85,6 +85,13 @@ def listing_differences(pages: DataFrame, matches: DataFrame) -> DataFrame:
     return both.select("snapshot_date", "matchId", kind.alias("kind")).where(F.col("kind").isNotNull())
 
 
+def open_matches(matches: DataFrame) -> DataFrame:
+    """Matches still to be played or finished, one per date and match id, where both teams are known."""
+    return (matches.where(F.col("status").isin(OPEN) & F.col("homeTeamId").isNotNull() & F.col("awayTeamId").isNotNull())
+            .groupBy("snapshot_date", "matchId").agg(F.min(F.struct(*TABLE, "homeTeamId", "awayTeamId")).alias("m"))
+            .select("snapshot_date", "matchId", "m.*"))
+
+
 def _play_out(table: pd.DataFrame) -> pd.DataFrame:
     """Play the remaining matches of one table ``BATCH`` times; share of first places per team."""
     first = table.iloc[0]
@@ -110,12 +117,8 @@ def title_odds(matches: DataFrame, finished: DataFrame, standings: DataFrame) ->
     table is played 20,000 times, in batches that run as separate tasks; the standard error is
     below 0.004. Results are the same on every run.
     """
-    open_matches = (matches.where(F.col("status").isin(OPEN) & F.col("homeTeamId").isNotNull()
-                                  & F.col("awayTeamId").isNotNull())
-                    .groupBy("matchId").agg(F.min(F.struct(*TABLE, "homeTeamId", "awayTeamId")).alias("m"))
-                    .select("matchId", "m.*"))
     key = F.to_json(F.struct(*TABLE), {"ignoreNullFields": "false"}).alias("table")
-    left = open_matches.select(key, *TABLE, "matchId", "homeTeamId", "awayTeamId")
+    left = open_matches(matches).select(key, *TABLE, "matchId", "homeTeamId", "awayTeamId")
     sides = left.select("table", *TABLE, F.explode(F.array("homeTeamId", "awayTeamId")).alias("teamId"),
                         F.lit(1).cast("long").alias("remaining"))
     lines = standings.select(key, *TABLE, "teamId", F.col("points").cast("long").alias("points"))

@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.dates import parse_date_range, parse_run_date
-from matchflow.operators import (fields, graph, history, lineups, live, model, quality, results, schedule, sketches,
-                                 standings)
+from matchflow.operators import (fields, graph, history, lineups, live, matchday, model, quality, results, schedule,
+                                 sketches, standings)
 from matchflow.operators.formatting import COMPETITION_COLUMNS, MATCH_COLUMNS, SEASON_COLUMNS, TEAM_COLUMNS
 from matchflow.operators.summary import ENRICHED_COLUMNS, SUMMARY_COLUMNS
 from matchflow.plans import formatted as fmt
-from matchflow.functions.json import is_json_object
+from matchflow.functions.json import encode, is_json_object
 from matchflow.functions.schemas import DOCUMENTED_KEYS
 from matchflow.functions.json import decode_fenced
 from matchflow.functions.schemas import TEAM_PAGE
-from matchflow.plans import daily, extraction, running
+from matchflow.plans import archive, daily, extraction, restatement, running
 from matchflow.session import lake_root, work_dir
 from matchflow.sinks import lake as lake_sink
 from matchflow.sinks import search
@@ -752,3 +752,74 @@ def players_used(spark: SparkSession, source_dir: str, table: str | None = None)
     table = table or f"{lake_root(spark)}/usage/football_data/players_daily"
     return lineups.players_used(spark.read.parquet(lake_sink.write_next_version(
         lineups.daily_players(_fielded(spark, source_dir)), table)))
+
+
+# Match days, restatements and the archive --------------------------------------------------
+
+
+def _match_states(spark, source_dir, run_date=None):
+    """Matches of one date (default: every landed date), decoded once and stored for jobs that use them twice."""
+    first, last = (run_date, run_date) if run_date is not None else run_date_range(spark, source_dir, "matches")
+    path = work_dir(spark, "matches")
+    (fmt.formatted_matches(spark, source_dir, first, last, fields=fmt.RESULT_MATCH_FIELDS)
+     .select("snapshot_date", "matchId", "competitionId", "group", "matchDay", "date", "status", "homeTeamId", "awayTeamId",
+             "scoreFullTime", "fetched_at", "response_id").write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def live_table(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Every league table with matches on its date, as it stands with the live scores.
+
+    The live feed is followed as a stream; with the same ``feed_state`` folder a later call reads
+    only what has arrived since.
+    """
+    work = feed_state or work_dir(spark, "live-table")
+    live_stream.score_state(_feed(spark, source_dir), f"{work}/state", f"{work}/checkpoint")
+    matches = _match_states(spark, source_dir)
+    return matchday.live_table(matches, results.finished_matches(matches),
+                               live_stream.read_state(spark, f"{work}/state", ["match_id"]))
+
+
+def _suspensions(spark, source_dir, matches):
+    sheets = history.usable_rows(read_responses(spark, source_dir, "lineups"), "lineups", ["id", "bookings"])
+    return matchday.suspensions(matches, sheets)
+
+
+def player_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players suspended on each date after a red card in their team's last match."""
+    first, last = run_date_range(spark, source_dir, "matches")
+    return _suspensions(spark, source_dir, fmt.formatted_matches(spark, source_dir, first, last, fields=fmt.RESULT_MATCH_FIELDS))
+
+
+def schedule_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each team's matches left on each date and the mean points per match of its opponents in them."""
+    matches = _match_states(spark, source_dir)
+    return matchday.schedule_strength(matches, results.league_table(results.finished_matches(matches)))
+
+
+def team_dossier(spark: SparkSession, source_dir: str, run_date=None, lake: str | None = None,
+                 index: str = "football_teams") -> DataFrame:
+    """One document per team, for a team page: attributes, standings, form, next matches, suspended players.
+
+    Kept as a table and published from it under the team's id, so that a later run replaces each document.
+    """
+    root = lake or lake_root(spark)
+    matches = _match_states(spark, source_dir, _run_date(spark, source_dir, run_date))
+    finished = results.finished_matches(matches)
+    rows = matchday.dossiers(team_latest(spark, source_dir), results.league_table(finished), results.team_form(finished),
+                             results.upcoming_fixtures(matches), _suspensions(spark, source_dir, matches))
+    written = spark.read.parquet(lake_sink.write_next_version(rows, f"{root}/usage/football_data/team_dossiers"))
+    search.publish(written.select(F.col("teamId").cast("string").alias("doc_id"), encode(F.struct(*written.columns)).alias("doc")),
+                   index, f"{root}/index")
+    return written
+
+
+def late_restatement(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Summaries that responses landed after their date changed, with the totals before and after."""
+    return restatement.restate(spark, source_dir, table or f"{lake_root(spark)}/usage/football_data/restated_competitions")
+
+
+def raw_archive(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive the raw zone with every distinct body stored once, and check that each date can be restored."""
+    folder = folder or f"{lake_root(spark)}/archive/football_data"
+    return archive.archive_report(spark, archive.add_to_archive(spark, source_dir, folder), folder)

@@ -37,6 +37,11 @@ def _file_names(spark, table: str, date) -> set[str]:
     return {f.getPath().getName() for f in fs.listStatus(path)} - {"_SUCCESS"} if fs.exists(path) else set()
 
 
+def has_date(spark, table: str, run_date) -> bool:
+    """Whether a date of a table has been written, with or without rows."""
+    return bool(_file_names(spark, table, parse_run_date(run_date)))
+
+
 def write_dates(df: DataFrame, table: str, dates=()) -> None:
     """Replace the dates present in ``df`` (dynamic partition overwrite).
 

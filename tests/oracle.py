@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -74,3 +75,22 @@ def _close(a, b, tol):
             return a is b
         return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
     return a == b
+
+
+def sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def json_objects(folder, table, text="body", where="status = 200", order="fetched_at, response_id"):
+    """Rows whose text is one JSON object, with it, in order."""
+    found = duckdb.sql(f"SELECT * FROM '{folder}/{table}.parquet' WHERE {where} ORDER BY {order}")
+    for values in found.fetchall():
+        row = dict(zip(found.columns, values))
+        if row.get("fetched_at"):
+            row["fetched_at"] = row["fetched_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        try:
+            row["doc"] = json.loads(row[text] or "")
+        except ValueError:
+            continue
+        if isinstance(row["doc"], dict):
+            yield row

@@ -2,41 +2,21 @@
 each against a row-by-row version over the odd tables."""
 
 import datetime as dt
-import json
 import unicodedata
 from collections import Counter, defaultdict
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from matchflow.operators import lineups, live, schedule
 from matchflow.operators.fields import field_types
 from matchflow.plans import jobs
-
-
-def _rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
-
-
-def _objects(folder, table, text="body", where="status = 200", order="fetched_at, response_id"):
-    """Rows whose text is one JSON object, with it, in order."""
-    found = duckdb.sql(f"SELECT * FROM '{folder}/{table}.parquet' WHERE {where} ORDER BY {order}")
-    for values in found.fetchall():
-        row = dict(zip(found.columns, values))
-        if row.get("fetched_at"):
-            row["fetched_at"] = row["fetched_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
-        try:
-            row["doc"] = json.loads(row[text] or "")
-        except ValueError:
-            continue
-        if isinstance(row["doc"], dict):
-            yield row
+from oracle import json_objects, sorted_rows
 
 
 def _versions(folder):
     """Every version of every match: (order, date filed, match element, competition id)."""
-    for row in _objects(folder, "match_responses"):
+    for row in json_objects(folder, "match_responses"):
         competition = (row["doc"].get("competition") or {}).get("id")
         for m in filter(None, row["doc"].get("matches") or []):
             if m.get("id") is not None:
@@ -94,10 +74,10 @@ def test_running_summary_follows_every_change(spark, odd_dir, scratch_dir):
         before = now
     table, dates = f"{scratch_dir}/running", sorted(filed)
     for until in (dates[len(dates) // 3], dates[len(dates) // 3], dates[len(dates) // 2]):  # the second adds nothing
-        part = _rows(jobs.running_summary(spark, odd_dir, table, until))
+        part = sorted_rows(jobs.running_summary(spark, odd_dir, table, until))
         assert part == sorted((e for e in expected if e[0] <= until), key=repr)
-    assert _rows(jobs.running_summary(spark, odd_dir, table)) == sorted(expected, key=repr)
-    assert _rows(jobs.running_summary(spark, odd_dir, table)) == sorted(expected, key=repr)
+    assert sorted_rows(jobs.running_summary(spark, odd_dir, table)) == sorted(expected, key=repr)
+    assert sorted_rows(jobs.running_summary(spark, odd_dir, table)) == sorted(expected, key=repr)
 
 
 def test_standing_before_kick_off(spark, odd_dir):
@@ -105,7 +85,7 @@ def test_standing_before_kick_off(spark, odd_dir):
         return (value is not None, value if value is not None else 0)
 
     lines = defaultdict(list)
-    for row in _objects(odd_dir, "standings_responses"):
+    for row in json_objects(odd_dir, "standings_responses"):
         competition = (row["doc"].get("competition") or {}).get("id")
         for s in filter(None, row["doc"].get("standings") or []):
             for t in filter(None, (s.get("table") or []) if s.get("type") == "TOTAL" else []):
@@ -123,7 +103,7 @@ def test_standing_before_kick_off(spark, odd_dir):
             known = [] if competition is None or team is None else [x for x in lines[competition, team] if x[3] < kick_off]
             sides += max(known)[1:] if known else (None, None, None)
         expected.append((match, *sides))
-    got = _rows(jobs.prematch_standing(spark, odd_dir))
+    got = sorted_rows(jobs.prematch_standing(spark, odd_dir))
     assert got == sorted(expected, key=repr) and any(r[1] is not None for r in got)
 
 
@@ -137,7 +117,7 @@ def test_nothing_published_at_kick_off_is_known_before(spark):
         "table: array<struct<team: struct<id: bigint>, playedGames: bigint, position: bigint, points: bigint>>>>>")
     matches = spark.createDataFrame([(1, 1, "2025-09-01T15:00:00Z", 7, 8), (2, 1, "soon", 7, 8)],
                                     "matchId bigint, competitionId bigint, date string, homeTeamId bigint, awayTeamId bigint")
-    assert _rows(schedule.prematch_standing(matches, tables)) == [(1, 8, 1, kick_off - dt.timedelta(hours=1), None, None, None)]
+    assert sorted_rows(schedule.prematch_standing(matches, tables)) == [(1, 8, 1, kick_off - dt.timedelta(hours=1), None, None, None)]
 
 
 @pytest.mark.parametrize("hours", [48, 200])
@@ -153,12 +133,12 @@ def test_congested_fixtures(spark, odd_dir, hours):
                 due[who].add((kick_off, match))
     expected = [(*who, a[1], b[1], (b[0] - a[0]) // dt.timedelta(minutes=1)) for who, matches in due.items()
                 for a in matches for b in matches if a < b and b[0] - a[0] < dt.timedelta(hours=hours)]
-    assert expected and _rows(jobs.fixture_congestion(spark, odd_dir, hours)) == sorted(expected, key=repr)
+    assert expected and sorted_rows(jobs.fixture_congestion(spark, odd_dir, hours)) == sorted(expected, key=repr)
 
 
 def _events(folder):
     first = {}
-    for row in _objects(folder, "live_messages", "value", "true", "received_at, msg_offset"):
+    for row in json_objects(folder, "live_messages", "value", "true", "received_at, msg_offset"):
         if row["doc"].get("event_id") is not None:
             first.setdefault(row["doc"]["event_id"], row["doc"])
     return first
@@ -179,7 +159,7 @@ def test_turnarounds(spark, odd_dir):
             leader = side or leader
         final = (leads[-1] > 0) - (leads[-1] < 0)
         expected.append((match, leads.count(0), changes, max(0, *(-final * lead for lead in leads))))
-    assert _rows(jobs.match_turnarounds(spark, odd_dir)) == sorted(expected, key=repr)
+    assert sorted_rows(jobs.match_turnarounds(spark, odd_dir)) == sorted(expected, key=repr)
 
 
 def test_a_comeback(spark):
@@ -187,7 +167,7 @@ def test_a_comeback(spark):
     goals = [(1, 0), (1, 1), (1, 2), (1, 3), (2, 3), (3, 3), (4, 3)]
     rows = [(f"e{i}", 5, "goal", f"t{i}", h, a) for i, (h, a) in enumerate(goals)][::-1]
     events = spark.createDataFrame(rows, "event_id string, match_id bigint, type string, ts string, score_home bigint, score_away bigint")
-    assert _rows(live.turnarounds(events)) == [(5, 2, 2, 2)]
+    assert sorted_rows(live.turnarounds(events)) == [(5, 2, 2, 2)]
 
 
 def _distance(a, b):
@@ -214,7 +194,7 @@ def test_scorers_are_found(spark, odd_dir):
             near = [(d, i) for i, name in teams.get(key, []) if (d := _distance(_plain(e["player"]), name)) <= 2]
             distance, player = min(near, default=(None, None))
             expected.append((event, *key, e["player"], player, distance))
-    assert _rows(jobs.scorer_identities(spark, odd_dir)) == sorted(expected, key=repr)
+    assert sorted_rows(jobs.scorer_identities(spark, odd_dir)) == sorted(expected, key=repr)
 
 
 def test_spelling_does_not_matter(spark):
@@ -252,12 +232,12 @@ def test_field_catalogue(spark, odd_dir):
     for dataset, table in (("catalogue", "catalogue"), ("competition", "competition"), ("standings", "standings"), ("matches", "match"),
                            ("teams", "team"), ("all_matches", "all_matches"), ("lineup", "lineup")):
         values, documents = Counter(), Counter()
-        for row in _objects(odd_dir, f"{table}_responses"):
+        for row in json_objects(odd_dir, f"{table}_responses"):
             found = Counter(walk(row["doc"], ""))
             values.update(found)
             documents.update(found.keys())
         expected += [(dataset, *key, n, documents[key]) for key, n in values.items()]
-    assert _rows(jobs.raw_field_catalogue(spark, odd_dir)) == sorted(expected, key=repr)
+    assert sorted_rows(jobs.raw_field_catalogue(spark, odd_dir)) == sorted(expected, key=repr)
 
 
 def test_repeated_names_and_nested_arrays_are_counted():
