@@ -113,6 +113,19 @@ def test_decontamination_tolerates_replaced_words(spark, docs, nothing):
     assert decontamination.find_contamination(nothing, benchmark).collect() == []
 
 
+@pytest.mark.parametrize("size", [4, 7, 8, 9, 12, 13])
+def test_short_benchmark_items(spark, size):
+    # Made-up items; each text repeats one with no, one or two words replaced.
+    item = [f"term{i}" for i in range(size)]
+    changes = [(), *((i,) for i in range(size)), *((i, j) for i in range(size) for j in range(i))]
+    texts = ["before it " + " ".join("other" if i in change else w for i, w in enumerate(item)) + " after" for change in changes]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    allowed = 2 if size >= 13 else 1 if size >= 8 else 0
+    leaks = decontamination.find_contamination(documents, benchmark).collect()
+    assert {r["doc_id"] for r in leaks} == {i for i, change in enumerate(changes) if len(change) <= allowed}
+
+
 def test_text_scores(docs, nothing):
     held = F.col("doc_id") % 4 == 1
     got = {r["doc_id"]: r for r in markov.score_texts(docs, held).collect()}
