@@ -98,10 +98,12 @@ def encode(col: Column, keep_nulls: bool = True) -> Column:
 
 def canonical(body: Column | str) -> Column:
     """A canonical text of a JSON value: member order, white space and escape style
-    do not matter, array order does."""
+    do not matter, array order does. Whole numbers below ten million count the same with an exponent."""
     body = F.col(body) if isinstance(body, str) else body
+    # Numbers with an exponent come back as 100.0; strings are matched first and kept.
+    plain = F.regexp_replace(F.to_json(F.try_parse_json(body)), r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|\.0(?=[,\]}]|$)', "$1")
     # Objects with a repeated key do not parse as variants; their text stands as is.
-    return F.coalesce(F.to_json(F.try_parse_json(body)), body)
+    return F.coalesce(plain, body)
 
 
 def decode_fenced(df, text: str, schema: T.StructType, out: str):
