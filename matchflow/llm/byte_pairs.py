@@ -207,7 +207,8 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: piece for piece, rank in ranks.items()}
         for batch in batches:
-            decoded = [b"".join(map(token.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in batch.column("ids")]
-            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, "decoded"])
+            for part in slices(batch, "ids", 1 << 20):
+                decoded = [b"".join(map(token.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in part.column("ids")]
+                yield pa.record_batch([*part.columns, pa.array(decoded, pa.binary())], names=[*part.schema.names, "decoded"])
 
     return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(run, "doc_id bigint, n_tokens bigint, ids binary, decoded binary")
