@@ -114,7 +114,7 @@ def _bundled(pattern: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _dealt(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The pieces of each bundle by part, with their numbers there."""
+    """The pieces of each bundle by part, with the steps between their numbers there, which ascend."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
@@ -126,7 +126,7 @@ def _dealt(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 ends = np.append(begin[1:], len(order))
                 yield pa.record_batch([
                     pa.array([batch.column("bundle")[i].as_py()] * len(filled), pa.int64()), pa.array(filled),
-                    pa.array([squeezed(order[a:b].astype(np.uint32)) for a, b in zip(begin, ends)], pa.binary()),
+                    pa.array([squeezed(np.diff(order[a:b], prepend=0).astype(np.uint32)) for a, b in zip(begin, ends)], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.append(begin, len(order)).astype(np.int32)), pieces.take(pa.array(order)))],
                     names=["bundle", "part", "places", "pieces"])
     return run
@@ -163,6 +163,7 @@ def _assembled(bundles: pa.Table, cells: pa.Table) -> pa.Table:
     codes = restored(bundles.column("codes")[0].as_buffer(), int(edges[-1]))
     read = [[restored(cells.column(c)[i].as_buffer(), cells.column(n)[i].as_py()) for i in range(len(cells))]
             for c, n in (("places", "pieces"), ("lengths", "pieces"), ("ids", "tokens"))]
+    read[0] = [np.cumsum(steps, dtype=np.uint32) for steps in read[0]]
     places, lengths, ids = (np.concatenate([np.zeros(0, np.uint32), *x]) for x in read)
     size, begin = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
     size[places], begin[places] = lengths, np.cumsum(lengths, dtype=np.int64) - lengths
