@@ -1,9 +1,11 @@
 """Landing one file per response, reading it back, and jobs that leave bodies alone. All rows are made up."""
 
+import datetime as dt
 import gzip
 import os
 
-from builders import response_rows
+from builders import response_rows, write_tables
+from matchflow.plans import jobs
 from matchflow.sinks import lake
 from pyspark.sql import functions as F
 
@@ -30,3 +32,13 @@ def test_each_slot_is_one_file_and_is_accounted_for(spark, scratch_dir):
     expected = {(r.resource_key, r.page, r.snapshot_date, r.body) for r in rows.collect()}
     for zone in (spark.read.schema(rows.schema).parquet(scratch_dir), lake.read_landed(spark, scratch_dir, "body string")):
         assert {(r.resource_key, r.page, r.snapshot_date, r.body) for r in zone.collect()} == expected
+
+
+def test_slots_without_a_usable_body_are_rejected_with_their_error(spark, scratch_dir):
+    day = dt.date(2025, 9, 1)
+    tables = {f"{t}_responses": response_rows([{"a": 1}]) for t in ("catalogue", "competition", "team")}
+    src = write_tables(spark, scratch_dir, {**tables, "match_responses": response_rows(["{cut off"])})
+    raw = os.path.join(scratch_dir, "raw")
+    report = {r.dataset: (r.attempts, r.last_status, r.landed_response_id) for r in jobs.extract_and_land(spark, src, raw).collect()}
+    assert report == {"catalogue": (1, 200, 1), "competition": (1, 200, 1), "teams": (1, 200, 1), "matches": (1, 200, None)}
+    assert [(r.dataset, r.snapshot_date) for r in spark.read.parquet(f"{raw}/rejected_slots").collect()] == [("matches", day)]
