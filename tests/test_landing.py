@@ -34,6 +34,14 @@ def test_each_slot_is_one_file_and_is_accounted_for(spark, scratch_dir):
         assert {(r.resource_key, r.page, r.snapshot_date, r.body) for r in zone.collect()} == expected
 
 
+def test_raw_files_are_compressed_and_unchanged(spark, scratch_dir):
+    rows = _responses(spark)
+    lake.land_files(rows, scratch_dir)
+    found = _files(scratch_dir)
+    assert sorted(gzip.open(f, "rt").read() for f in found) == sorted(r.body for r in rows.collect())
+    assert all(os.path.getsize(f) < 500 for f in found)
+
+
 def test_slots_without_a_usable_body_are_rejected_with_their_error(spark, scratch_dir):
     day = dt.date(2025, 9, 1)
     tables = {f"{t}_responses": response_rows([{"a": 1}]) for t in ("catalogue", "competition", "team")}
