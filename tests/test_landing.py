@@ -7,6 +7,7 @@ import os
 from builders import response_rows, write_tables
 from matchflow.plans import jobs
 from matchflow.sinks import lake
+from matchflow.sources.responses import SLOT, latest_first, standing
 from pyspark.sql import functions as F
 
 SCHEMA = ("response_id bigint, snapshot_date date, resource_key string, page int, file_name string, status int, "
@@ -42,6 +43,13 @@ def test_raw_files_are_compressed_and_unchanged(spark, scratch_dir):
     assert all(os.path.getsize(f) < 500 for f in found)
 
 
+def test_documents_are_dealt_by_slot_before_they_are_sorted(spark, scratch_dir):
+    src = write_tables(spark, scratch_dir, {"match_responses": response_rows([{"a": 1}, {"a": 2}])})
+    plan = standing(spark.read.parquet(f"{src}/match_responses.parquet"), SLOT, latest_first())
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert 0 < text.rindex("Sort [") < text.rindex("Exchange hashpartitioning")
+
+
 def test_slots_without_a_usable_body_are_rejected_with_their_error(spark, scratch_dir):
     day = dt.date(2025, 9, 1)
     tables = {f"{t}_responses": response_rows([{"a": 1}]) for t in ("catalogue", "competition", "team")}
