@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,38 +18,73 @@ class _Members(list):
 TYPES = {_Members: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
 
+class _Field:
+    """A path of the documents: per JSON type its values, its documents and the last of these."""
+
+    def __init__(self, path: str) -> None:
+        self.path, self.types, self.below = path, {}, {}
+
+
+class Fields:
+    """Counts how often each (path, type) occurs in JSON objects. Member names are joined by dots, and
+    elements of an array stand below its name and ``[]``.
+
+    Fields are found by their names from the field above, so that a value costs no new text.
+    """
+
+    def __init__(self) -> None:
+        self.paths, self.documents = {"": _Field("")}, 0
+
+    def _below(self, field: _Field, name: str | None) -> _Field:
+        path = field.path + "[]" if name is None else f"{field.path}.{name}" if field.path else name
+        found = field.below[name] = self.paths.setdefault(path, _Field(path))
+        return found
+
+    def add(self, document: str) -> None:
+        self.documents += 1
+        number, left = self.documents, [(self.paths[""], json.loads(document, object_pairs_hook=_Members))]
+        while left:
+            field, value = left.pop()
+            for name, v in value if type(value) is _Members else ((None, v) for v in value):
+                inner = field.below.get(name) or self._below(field, name)
+                kind = TYPES.get(type(v), "number")
+                counts = inner.types.get(kind)
+                if counts is None:
+                    counts = inner.types[kind] = [0, 0, 0]
+                counts[0] += 1
+                if counts[2] != number:
+                    counts[1] += 1
+                    counts[2] = number
+                if isinstance(v, list):
+                    left.append((inner, v))
+
+    def rows(self) -> list[tuple[str, str, int, int]]:
+        """(path, type, values, documents)"""
+        return [(f.path, kind, values, documents) for f in self.paths.values()
+                for kind, (values, documents, _) in f.types.items()]
+
+
 def field_types(document: str) -> Counter:
-    """How often each (path, type) occurs in a JSON object. Member names are joined by dots, and
-    elements of an array stand below its name and ``[]``."""
-    found, left = Counter(), [("", json.loads(document, object_pairs_hook=_Members))]
-    while left:
-        path, value = left.pop()
-        inner = ([(f"{path}.{name}" if path else name, v) for name, v in value] if isinstance(value, _Members)
-                 else [(path + "[]", v) for v in value] if isinstance(value, list) else [])
-        for below, v in inner:
-            found[below, TYPES.get(type(v), "number")] += 1
-            if isinstance(v, list):
-                left.append((below, v))
-    return found
+    """How often each (path, type) occurs in a JSON object."""
+    fields = Fields()
+    fields.add(document)
+    return Counter({(path, kind): values for path, kind, values, _ in fields.rows()})
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    values, documents = Counter(), Counter()
+    found = defaultdict(Fields)
     for batch in batches:
         for dataset, body in zip(*(c.to_pylist() for c in batch.columns)):
-            for (path, kind), n in field_types(body).items():
-                values[dataset, path, kind] += n
-                documents[dataset, path, kind] += 1
-        if len(values) > 100_000:  # documents whose member names differ without end
-            yield _rows(values, documents)
-            values, documents = Counter(), Counter()
-    yield _rows(values, documents)
-
-
-def _rows(values: Counter, documents: Counter) -> pa.RecordBatch:
-    keys = list(values)
-    return pa.record_batch([*(pa.array([k[i] for k in keys], pa.string()) for i in range(3)), pa.array([values[k] for k in keys], pa.int64()),
-                            pa.array([documents[k] for k in keys], pa.int64())], names=["dataset", "path", "type", "occurrences", "documents"])
+            found[dataset].add(body)
+            if len(found[dataset].paths) > 100_000:  # documents whose member names differ without end
+                yield _rows({dataset: found.pop(dataset)})
+    yield _rows(found)
+
+
+def _rows(found: dict[str, Fields]) -> pa.RecordBatch:
+    rows = [(dataset, *row) for dataset, fields in found.items() for row in fields.rows()]
+    names = ["dataset", "path", "type", "occurrences", "documents"]
+    return pa.record_batch([pa.array([r[i] for r in rows], pa.string() if i < 3 else pa.int64()) for i in range(5)], names=names)
 
 
 def field_catalogue(documents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import gzip
 import os
 
 from builders import response_rows, write_tables
+from matchflow.operators.fields import Fields
 from matchflow.plans import jobs
 from matchflow.sinks import lake
 from matchflow.sources.responses import SLOT, latest_first, standing
@@ -58,3 +59,10 @@ def test_slots_without_a_usable_body_are_rejected_with_their_error(spark, scratc
     report = {r.dataset: (r.attempts, r.last_status, r.landed_response_id) for r in jobs.extract_and_land(spark, src, raw).collect()}
     assert report == {"catalogue": (1, 200, 1), "competition": (1, 200, 1), "teams": (1, 200, 1), "matches": (1, 200, None)}
     assert [(r.dataset, r.snapshot_date) for r in spark.read.parquet(f"{raw}/rejected_slots").collect()] == [("matches", day)]
+
+
+def test_a_field_counts_once_per_document_under_all_spellings_of_its_path():
+    fields = Fields()
+    for _ in range(2):
+        fields.add('{"a.b": 1, "a": {"b": 2.5, "b": null}}')
+    assert sorted(fields.rows()) == [("a", "object", 2, 2), ("a.b", "null", 2, 2), ("a.b", "number", 4, 2)]
