@@ -34,6 +34,17 @@ def test_rerun_conflicts_compare_json_values(spark):
     assert got == {("A", 2, 1), ("B", 2, 2)}
 
 
+def test_only_repeated_slots_are_parsed(spark):
+    """Slots are told apart by their keys, missing ones included, before any body is read."""
+    day, t = dt.date(2025, 9, 1), dt.datetime(2025, 9, 1, 6)
+    rows = [(i, day, key, None, "x.json", 200, '{"x":1}', None, t) for i, key in enumerate(["A", None, None, "B"])]
+    found = quality.rerun_conflicts(spark.createDataFrame(rows, RESPONSE_SCHEMA).withColumn("dataset", F.lit("matches")))
+    assert [tuple(r)[2:] for r in found.collect()] == [(None, None, 2, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join LeftSemi" in line)
+    assert not any("from_json" in line for line in plan[join:])
+
+
 def test_latency_percentiles(spark, scratch_dir):
     t0 = dt.datetime(2025, 9, 1, 12, 0, 0)
     delays = [i * 0.5 for i in range(400)]
