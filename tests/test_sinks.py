@@ -38,6 +38,15 @@ def test_create_only_refuses_a_present_date(spark, scratch_dir):
     assert _counts(spark, table) == {D1: 3}
 
 
+def test_staged_rows_are_read_date_by_date(spark):
+    staged = lake.staged_by_date(_rows(spark, 3, D1).union(_rows(spark, 5, D2)))
+    one = staged.where(F.col("snapshot_date") == F.lit(D2))
+    assert staged.columns == ["x", "snapshot_date"] and one.count() == 5
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan  # other dates' files stay closed
+    assert lake.staged_by_date(_rows(spark, 0, D1)).count() == 0
+
+
 def test_replicated_write_reports_each_root(spark, scratch_dir):
     good = os.path.join(scratch_dir, "good")
     blocked = os.path.join(scratch_dir, "blocked")
