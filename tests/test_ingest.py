@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from builders import response_rows, write_tables
 from matchflow.functions.dates import parse_run_date, snapshot_date_of_path, snapshot_path
 from matchflow.plans import jobs
-from matchflow.sources import remote
+from matchflow.sources import files, remote
 
 
 def test_plan_requests_per_code_plus_teams(spark):
@@ -86,3 +86,16 @@ def test_every_recorded_answer_is_replayed(spark, sf0001):
     assert {r.dataset for r in answers} == {"competition", "standings", "matches"}
     assert all((r.response_id is None) == (r.error == "no recorded answer") for r in answers)
     assert any(r.dataset == "standings" and r.status == 200 for r in answers)
+
+
+def test_many_tasks_infer_the_schema_of_small_files(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.json").write_text('{"a":\n%s}' % ('{"b":1}' if i % 2 else '{"c":"x"}'))
+    (tmp_path / "cut.json").write_text('{"a":')  # cut off on purpose
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    found = files.scan_inferred(spark, str(tmp_path))
+    jobs = [tracker.getJobInfo(j) for j in set(tracker.getJobIdsForGroup(None)) - before]
+    assert max(tracker.getStageInfo(s).numTasks for j in jobs for s in j.stageIds) > 1
+    assert found.columns == ["file_name", "_corrupt_record", "a"] and found.schema["a"].dataType.names == ["b", "c"]
+    assert found.count() == 41 and found.where("a.b = 1 or a.c = 'x'").count() == 40
