@@ -86,10 +86,11 @@ def listing_differences(pages: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def open_matches(matches: DataFrame) -> DataFrame:
-    """Matches still to be played or finished, one per date and match id, where both teams are known."""
+    """Matches still to be played or finished, one per date (if there are dates) and match id, where both teams are known."""
+    keys = [c for c in ("snapshot_date", "matchId") if c in matches.columns]
     return (matches.where(F.col("status").isin(OPEN) & F.col("homeTeamId").isNotNull() & F.col("awayTeamId").isNotNull())
-            .groupBy("snapshot_date", "matchId").agg(F.min(F.struct(*TABLE, "homeTeamId", "awayTeamId")).alias("m"))
-            .select("snapshot_date", "matchId", "m.*"))
+            .groupBy(*keys).agg(F.min(F.struct(*TABLE, "homeTeamId", "awayTeamId")).alias("m"))
+            .select(*keys, "m.*"))
 
 
 def _play_out(table: pd.DataFrame) -> pd.DataFrame:
