@@ -95,6 +95,15 @@ class _Numbers(dict):
         return number
 
 
+def _by_frequency(codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``n`` pieces from the most frequent on, and ``codes`` as places in it. Most codes
+    are then small, which packs them into fewer bytes."""
+    order = np.argsort(-np.bincount(codes, minlength=n), kind="stable")
+    place = np.empty(n, np.uint32)
+    place[order] = np.arange(n, dtype=np.uint32)
+    return order, place[codes]
+
+
 def _bundled(pattern: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut, bundle = regex.compile(pattern).findall, TaskContext.get().partitionId() << 33
@@ -105,10 +114,11 @@ def _bundled(pattern: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 for text in part.column("text"):
                     codes.extend(map(numbers.__getitem__, cut(text.as_py() or "")))
                     edges.append(len(codes))
-                lists = (part.column("doc_id"), pa.array(edges, pa.int64()), pa.array(numbers, pa.string()))
+                order, places = _by_frequency(np.frombuffer(codes, np.uint32), len(numbers))
+                lists = (part.column("doc_id"), pa.array(edges, pa.int64()), pa.array(numbers, pa.string()).take(pa.array(order)))
                 yield pa.record_batch([
                     pa.array([bundle]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
-                    pa.array([squeezed(np.frombuffer(codes, np.uint32))])], names=["bundle", "docs", "edges", "pieces", "codes"])
+                    pa.array([squeezed(places)])], names=["bundle", "docs", "edges", "pieces", "codes"])
                 bundle += 1
     return run
 

@@ -35,3 +35,12 @@ def test_texts_encode_like_the_library_and_decode_to_themselves(spark, ranks, mo
 
 def test_no_texts(spark, ranks):
     assert byte_pairs.encode_texts(spark.createDataFrame([], SCHEMA), ranks).collect() == []
+
+
+def test_frequent_pieces_get_the_smallest_numbers(spark):
+    docs = spark.createDataFrame([(1, "rare first"), (2, "often" + " often" * 9), (3, None)], "doc_id bigint, text string").coalesce(1)
+    bundle = docs.mapInArrow(byte_pairs._bundled(byte_pairs.PATTERN), 
+        "bundle bigint, docs array<bigint>, edges array<bigint>, pieces array<string>, codes binary").first()
+    assert bundle["pieces"] == [" often", "rare", " first", "often"]
+    codes = byte_pairs.restored(byte_pairs.pa.py_buffer(bytes(bundle["codes"])), bundle["edges"][-1])
+    assert codes.tolist() == [1, 2, 3] + [0] * 9
