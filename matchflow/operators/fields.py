@@ -5,17 +5,14 @@ from __future__ import annotations
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-class _Members(list):
-    """The members of a JSON object as pairs, so that a repeated name is not lost."""
-
-
-TYPES = {_Members: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+# JSON types of parsed values. Objects are parsed to tuples of their members, so that a repeated name is not lost.
+TYPES = {tuple: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
 
 class _Field:
@@ -29,7 +26,7 @@ class Fields:
     """Counts how often each (path, type) occurs in JSON objects. Member names are joined by dots, and
     elements of an array stand below its name and ``[]``.
 
-    Fields are found by their names from the field above, so that a value costs no new text.
+    All values that a document has at a path are counted together, so that a single value costs little.
     """
 
     def __init__(self) -> None:
@@ -40,23 +37,31 @@ class Fields:
         found = field.below[name] = self.paths.setdefault(path, _Field(path))
         return found
 
+    def _count(self, field: _Field, kind: type, values: int) -> None:
+        counts = field.types.setdefault(TYPES.get(kind, "number"), [0, 0, 0])
+        counts[0] += values
+        if counts[2] != self.documents:
+            counts[1] += 1
+            counts[2] = self.documents
+
     def add(self, document: str) -> None:
         self.documents += 1
-        number, left = self.documents, [(self.paths[""], json.loads(document, object_pairs_hook=_Members))]
+        left = [(self.paths[""], tuple, [json.loads(document, object_pairs_hook=tuple)])]
         while left:
-            field, value = left.pop()
-            for name, v in value if type(value) is _Members else ((None, v) for v in value):
+            field, outer, containers = left.pop()  # all objects, or all arrays, that the document has there
+            if outer is tuple:
+                inside = defaultdict(list)
+                for name, value in chain.from_iterable(containers):
+                    inside[name].append(value)
+            else:
+                inside = {None: [*chain.from_iterable(containers)]}
+            for name, values in inside.items():
                 inner = field.below.get(name) or self._below(field, name)
-                kind = TYPES.get(type(v), "number")
-                counts = inner.types.get(kind)
-                if counts is None:
-                    counts = inner.types[kind] = [0, 0, 0]
-                counts[0] += 1
-                if counts[2] != number:
-                    counts[1] += 1
-                    counts[2] = number
-                if isinstance(v, list):
-                    left.append((inner, v))
+                kinds = [*map(type, values)]
+                for kind in set(kinds):
+                    self._count(inner, kind, kinds.count(kind))
+                    if kind is tuple or kind is list:
+                        left.append((inner, kind, [v for v in values if type(v) is kind]))
 
     def rows(self) -> list[tuple[str, str, int, int]]:
         """(path, type, values, documents)"""
@@ -74,8 +79,8 @@ def field_types(document: str) -> Counter:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = defaultdict(Fields)
     for batch in batches:
-        for dataset, body in zip(*(c.to_pylist() for c in batch.columns)):
-            found[dataset].add(body)
+        for dataset, body in zip(batch["dataset"].to_pylist(), batch["body"]):
+            found[dataset].add(body.as_py())
             if len(found[dataset].paths) > 100_000:  # documents whose member names differ without end
                 yield _rows({dataset: found.pop(dataset)})
     yield _rows(found)

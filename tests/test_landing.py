@@ -66,3 +66,13 @@ def test_a_field_counts_once_per_document_under_all_spellings_of_its_path():
     for _ in range(2):
         fields.add('{"a.b": 1, "a": {"b": 2.5, "b": null}}')
     assert sorted(fields.rows()) == [("a", "object", 2, 2), ("a.b", "null", 2, 2), ("a.b", "number", 4, 2)]
+
+
+def test_values_of_one_path_are_counted_in_one_step(monkeypatch):
+    steps, count = [], Fields._count
+    monkeypatch.setattr(Fields, "_count", lambda self, *args: steps.append(args[1:]) or count(self, *args))
+    fields = Fields()
+    fields.add('{"a": [%s], "b": [], "c": {}}' % ", ".join(['{"x": 1}', '{"x": null, "x": 2}', "[]"] * 100))
+    assert len(steps) == 7
+    assert sorted(fields.rows()) == [("a", "array", 1, 1), ("a[]", "array", 100, 1), ("a[]", "object", 200, 1), ("a[].x", "null", 100, 1),
+                                     ("a[].x", "number", 200, 1), ("b", "array", 1, 1), ("c", "object", 1, 1)]
