write_snapshot: compute the rows once for both writes

Symptom: Writing all dates and writing them again shuffled fourteen times as much as it read.
Evidence: On 91 MB of match pages 1254 MB were shuffled. Each of the two writes read, parsed and shuffled all documents anew (257 MB of texts, 308 MB of parsed documents, 62 MB of rows).
Fix: The formatted rows are stored once in the shared checkpoint folder, and both writes read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1674 -> 1210 s, shuffle 7.34 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.37 GB, longest task 54 -> 59 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9206 -> 5450 s, shuffle 43.97 -> 25.71 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 8.37 GB, longest task 80 -> 77 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1767 -> 1191 s, shuffle 7.34 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.37 GB, longest task 53 -> 56 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -73,6 +73,13 @@ def write_dates(df: DataFrame, table: str, dates=()) -> None:
         write_date(df.limit(0), table, d)
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder, for jobs that write all of it more than once."""
+    path = work_dir(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def staged_by_date(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored by date in the shared checkpoint folder, for jobs that take
     its dates one by one: each then reads the files of its own date only."""

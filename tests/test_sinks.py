@@ -38,6 +38,14 @@ def test_create_only_refuses_a_present_date(spark, scratch_dir):
     assert _counts(spark, table) == {D1: 3}
 
 
+def test_staged_rows_are_stored_once_and_unchanged(spark):
+    rows = spark.createDataFrame([(None, None), (D1, "a"), (D1, "a"), (D2, "")], "snapshot_date date, x string").repartition(3, "x")
+    staged = lake.staged(rows)
+    assert "Exchange" not in staged._jdf.queryExecution().executedPlan().toString()
+    assert sorted(staged.collect(), key=repr) == sorted(rows.collect(), key=repr)
+    assert lake.staged(rows.limit(0)).collect() == []
+
+
 def test_staged_rows_are_read_date_by_date(spark):
     staged = lake.staged_by_date(_rows(spark, 3, D1).union(_rows(spark, 5, D2)))
     one = staged.where(F.col("snapshot_date") == F.lit(D2))
