@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from builders import GOLDEN_COMPETITIONS, GOLDEN_MATCH_PAGES, GOLDEN_SUMMARY, response_rows, write_tables
 from matchflow.operators import standings
 from matchflow.plans import daily, extraction, jobs
+from matchflow.sinks import lake
 
 
 def _rows(df):
@@ -175,6 +176,26 @@ def test_extraction_accounts_for_every_request(spark, scratch_dir):
         "standings", "matches", "all_matches"}
 
 
+def test_extraction_moves_each_answer_once_and_lands_the_latest(spark, scratch_dir, monkeypatch):
+    day = "2025-09-01"
+    pages = response_rows([{"matches": [n]} for n in range(3)], day, key_of=lambda d, i: "AAA")
+    src = write_tables(spark, scratch_dir, {
+        "catalogue_responses": response_rows([{"competitions": [{"code": "AAA"}, {"code": None}]}], day),
+        "match_responses": [(i, r[1], k, None, *r[4:]) for i, (r, k) in enumerate(zip(pages, ["AAA", "AAA", None]), 1)],
+        **{f"{t}_responses": response_rows([], day) for t in ("competition", "standings", "team", "all_matches")}})
+    plans, write = [], lake._write_each
+    monkeypatch.setattr(lake, "_write_each", lambda rows, *args: plans.append(
+        rows._jdf.queryExecution().optimizedPlan().toString()) or write(rows, *args))
+    raw = os.path.join(scratch_dir, "raw")
+    report = {r.dataset: (r.attempts, r.pages, r.landed_pages) for r in jobs.daily_extraction(spark, src, raw).collect()}
+    assert report["matches"] == (2, 0, 0)  # answers without a page number are counted, not taken for pages
+    landed = lake.read_landed(spark, f"{raw}/answers", "response_id bigint").collect()
+    assert [(r.dataset, r.resource_key, r.page, r.response_id) for r in landed] == [("matches", "AAA", None, 2)]
+    assert len(plans) == 5
+    for plan in plans:  # above the join with the requests, texts are shuffled by page and not once more
+        assert plan[:plan.index("Join LeftSemi")].count("Repartition") == 1
+
+
 def test_lake_run_from_raw_files(spark, scratch_dir):
     pretty = [json.dumps(d, indent=2) for d in GOLDEN_COMPETITIONS]
     src = write_tables(spark, scratch_dir, {
