@@ -194,6 +194,7 @@ def test_extraction_moves_each_answer_once_and_lands_the_latest(spark, scratch_d
     assert len(plans) == 5
     for plan in plans:  # above the join with the requests, texts are shuffled by page and not once more
         assert plan[:plan.index("Join LeftSemi")].count("Repartition") == 1
+        assert "competitions" not in plan  # the catalogue is read once, not for each dataset
 
 
 def test_lake_run_from_raw_files(spark, scratch_dir):
